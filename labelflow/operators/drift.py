@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from labelflow.functions.columns import is_number
 from labelflow.functions.prefix import running_totals
-from labelflow.functions.summaries import bounded_broadcast
+from labelflow.functions.summaries import bounded_broadcast, small_rows
 
 # Chi-square critical values at significance 0.05 for 1..10 degrees of freedom (standard tables).
 CHI2_CRITICAL_05 = [3.841, 5.991, 7.815, 9.488, 11.070, 12.592, 14.067, 15.507, 16.919, 18.307]
@@ -262,3 +262,100 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("share_drifted", T.DoubleType()),
     T.StructField("dataset_drift", T.BooleanType()),
 ])
+
+
+def ks_from_sketches(reference: DataFrame, current: DataFrame, columns: Sequence[str], quantiles: int = 1000,
+                     accuracy: int = 10_000) -> DataFrame:
+    """Approximate KS statistic per feature from quantile sketches of each side.
+
+    Each side is summarised by ``quantiles`` approximate quantiles (a mergeable sketch per feature
+    and side, built with partial aggregation); the CDFs are read off the quantile arrays at the union
+    of their points. The error is about 2/quantiles + 1/accuracy whatever the data size.
+    """
+    spark = reference.sparkSession
+    long = long_sides(reference, current, columns)
+    probs = [(i + 1) / quantiles for i in range(quantiles)]
+    sk = long.groupBy("feature").agg(
+        F.sum((F.col("side") == SIDE_REF).cast("long")).alias("n_ref"),
+        F.sum((F.col("side") == SIDE_CUR).cast("long")).alias("n_cur"),
+        F.percentile_approx(F.when(F.col("side") == SIDE_REF, F.col("value")), probs, accuracy).alias("qr"),
+        F.percentile_approx(F.when(F.col("side") == SIDE_CUR, F.col("value")), probs, accuracy).alias("qc"),
+    )
+    q = F.lit(float(quantiles))
+
+    def cdf(arr: str, p):
+        return F.size(F.filter(F.col(arr), lambda x: x <= p)) / q
+
+    pts = F.array_union(F.col("qr"), F.col("qc"))
+    stat = F.array_max(F.transform(pts, lambda p: F.abs(cdf("qr", p) - cdf("qc", p))))
+    both = (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
+    out = feature_frame(spark, columns).join(sk, "feature", "left")
+    return out.orderBy("_pos").select(
+        "feature",
+        F.coalesce("n_ref", F.lit(0)).cast("bigint").alias("n_ref"),
+        F.coalesce("n_cur", F.lit(0)).cast("bigint").alias("n_cur"),
+        F.when(both, stat).cast("double").alias("statistic"),
+    )
+
+
+def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_periods: int = 20_000) -> DataFrame:
+    """KS of each period against all earlier periods, per column; the first period has no row.
+
+    Value counts are pivoted into one count per period (periods are few), prefix-summed over the
+    values with distributed running totals, and each period's statistic is evaluated only at its own
+    values (left and right limits), where the supremum of the CDF gap is attained. Work grows with
+    distinct values times periods, never with pairs of rows.
+    """
+    spark = df.sparkSession
+    dated = df.where(F.col(period).isNotNull())
+    dates = [r[0] for r in small_rows(dated.select(period).distinct().orderBy(period), max_periods, "periods")]
+    d = len(dates)
+    if d < 2:
+        return spark.createDataFrame([], f"{period} date, feature string, n_ref bigint, n_cur bigint, statistic double, p_value double")
+    idx_map = F.create_map(*[x for i, day in enumerate(dates) for x in (F.lit(day), F.lit(i))])
+    cast = dated.select(F.element_at(idx_map, F.col(period)).alias("_i"), *[F.col(c).cast("double").alias(c) for c in columns])
+    long = cast.unpivot(["_i"], list(columns), "feature", "value").where(is_number("value"))
+    counts = long.groupBy("feature", "value", "_i").agg(F.count(F.lit(1)).alias("n"))
+    wide = counts.groupBy("feature", "value").pivot("_i", list(range(d))).agg(F.first("n"))
+    cnt_cols = [f"c{i}" for i in range(d)]
+    wide = wide.select("feature", "value", *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(f"c{i}") for i in range(d)])
+    totals = small_rows(counts.groupBy("feature", "_i").agg(F.sum("n").alias("n")), len(columns) * d, "per-period totals")
+    per = {(r["feature"], r["_i"]): r["n"] for r in totals}
+    n_ref_arr, n_cur_arr = {}, {}
+    for f in columns:
+        run, refs, curs = 0, [], []
+        for i in range(d):
+            refs.append(run)
+            cur = per.get((f, i), 0)
+            curs.append(cur)
+            run += cur
+        n_ref_arr[f], n_cur_arr[f] = refs, curs
+    cum = running_totals(wide, ["feature"], ["value"], cnt_cols)
+    arr_cum = F.array(*[F.col(f"cum_{c}") for c in cnt_cols])
+    arr_own = F.array(*[F.col(c) for c in cnt_cols])
+    nref_map = F.create_map(*[x for f in columns for x in (F.lit(f), F.array(*[F.lit(v) for v in n_ref_arr[f]]))])
+    ncur_map = F.create_map(*[x for f in columns for x in (F.lit(f), F.array(*[F.lit(v) for v in n_cur_arr[f]]))])
+    pts = cum.select(
+        "feature", F.posexplode(arr_own).alias("_i", "_own"), arr_cum.alias("_cum"), arr_own.alias("_ownarr"),
+    ).where((F.col("_own") > 0) & (F.col("_i") > 0))
+
+    def prefix(arr: str):
+        return F.aggregate(F.slice(F.col(arr), 1, F.col("_i")), F.lit(0).cast("long"), lambda a, x: a + x)
+
+    ref_le = prefix("_cum")
+    ref_lt = ref_le - prefix("_ownarr")
+    cur_le = F.element_at(F.col("_cum"), F.col("_i") + 1)
+    cur_lt = cur_le - F.col("_own")
+    nr = F.element_at(F.element_at(nref_map, F.col("feature")), F.col("_i") + 1).cast("double")
+    nc = F.element_at(F.element_at(ncur_map, F.col("feature")), F.col("_i") + 1).cast("double")
+    gap = F.greatest(F.abs(ref_le / nr - cur_le / nc), F.abs(ref_lt / nr - cur_lt / nc))
+    stats = pts.where(nr > 0).groupBy("feature", "_i").agg(F.max(gap).alias("statistic"))
+    grid_rows = [(day, f, i, k, n_ref_arr[f][i], n_cur_arr[f][i]) for i, day in enumerate(dates) if i > 0
+                 for k, f in enumerate(columns)]
+    grid = spark.createDataFrame(grid_rows, f"{period} date, feature string, _i int, _k int, n_ref bigint, n_cur bigint")
+    out = grid.join(stats, ["feature", "_i"], "left")
+    stat = F.when((F.col("n_ref") > 0) & (F.col("n_cur") > 0), F.col("statistic"))
+    return out.orderBy(period, "_k").select(
+        period, "feature", "n_ref", "n_cur", stat.alias("statistic"),
+        ks_p_value(stat, F.col("n_ref").cast("double"), F.col("n_cur").cast("double")).alias("p_value"),
+    )

@@ -55,3 +55,51 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per feature, share drifted and the table verdict."""
     ref, cur = specimen.drift_sides(spark, data_dir)
     return drift.summarize(drift.drift_statistics(ref, cur, FEATURES))
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift summary stored as one nested row, replacing the previous report."""
+    from labelflow.config import new_work_dir
+    from labelflow.sources.versioned import VersionedTable
+
+    report = drift.report_row(drift_summary(spark, data_dir))
+    store = VersionedTable(spark, new_work_dir(spark, "drift_report"))
+    return store.read(store.overwrite(report))
+
+
+def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate KS per feature (history against the latest day) from quantile sketches."""
+    hist, day = specimen.own_feature_sides(spark, data_dir)
+    return drift.ks_from_sketches(hist, day, FEATURES)
+
+
+def daily_drift_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every labelled day after the first, KS of each feature against all earlier days."""
+    j = specimen.labelled(spark, data_dir)
+    feats = j.select("date", *[(F.col(m) * 2.0).alias(f) for m, f in zip(
+        ["sepal_length", "sepal_width", "petal_length", "petal_width"], FEATURES)])
+    return drift.daily_ks(feats, FEATURES)
+
+
+def monitoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and day: stored reports, readable ones, ones flagging drift, mean share drifted."""
+    from labelflow.sources import documents
+    from labelflow.sources.tables import read_table
+
+    return documents.monitoring_history(read_table(spark, data_dir, "profile_reports"))
+
+
+def profile_reports_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per stored report and feature."""
+    from labelflow.sources import documents
+    from labelflow.sources.tables import read_table
+
+    return documents.report_feature_rows(read_table(spark, data_dir, "profile_reports"))
+
+
+def drift_section_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data_drift member of each stored report, serialised alone, with its table verdict."""
+    from labelflow.sources import documents
+    from labelflow.sources.tables import read_table
+
+    return documents.drift_section(read_table(spark, data_dir, "profile_reports"))

@@ -63,10 +63,20 @@ def model_rows(j: DataFrame, feats: DataFrame, seed=SPLIT_SEED, share: int = TRA
     return hash_split(looked.withColumn("usable", F.coalesce(usable, F.lit(False))), seed, share)
 
 
-def train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+SNAPSHOT_COLUMNS = ["Id", "hour", "batch_id", "labelled_at", *FEATURES, "target", "split"]
+
+
+def row_id():
+    """A text id of a labelled row for per-row hashing (folds, bags): key, batch and label time."""
+    return F.concat_ws("|", F.col("Id"), F.col("hour").cast("string"), F.col("batch_id").cast("string"),
+                       F.unix_micros(F.col("labelled_at")).cast("string"))
+
+
+def train_test(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> DataFrame:
     """Usable history rows with their split: the training and test snapshots of a training run."""
-    rows = model_rows(labelled(spark, data_dir), features(spark, data_dir))
-    return rows.where("usable").select("Id", "hour", *FEATURES, "target", "split")
+    feats = feats if feats is not None else features(spark, data_dir)
+    rows = model_rows(labelled(spark, data_dir), feats)
+    return rows.where("usable").select(*SNAPSHOT_COLUMNS)
 
 
 def scoring_day(spark: SparkSession, data_dir: str) -> DataFrame:

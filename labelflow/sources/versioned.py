@@ -1,6 +1,6 @@
 """Versioned tables on plain Parquet in a shared folder.
 
-A ``VersionedTable`` keeps every write as a ``version=N`` partition and a commit log beside it.
+A ``VersionedTable`` keeps every write as a ``_table_version=N`` partition and a commit log beside it.
 An overwrite starts a new base; an append adds rows on top of the current version. Reading
 version ``v`` prunes to the partitions from the last overwrite up to ``v``, so old versions stay
 readable and never change. Only versions present in the log are visible; one writer at a time.
@@ -35,6 +35,9 @@ def now_utc() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
+VERSION_COLUMN = "_table_version"
+
+
 class VersionedTable:
     """A table whose every overwrite or append is a new, readable version."""
 
@@ -72,15 +75,16 @@ class VersionedTable:
             raise ValueError(f"version {v} does not exist at {self.path} (latest is {latest})")
         base = self._base_of(v)
         data = self.spark.read.parquet(self.data_path)
-        return data.where((F.col("version") >= base) & (F.col("version") <= v)).drop("version")
+        vc = F.col(VERSION_COLUMN)
+        return data.where((vc >= base) & (vc <= v)).drop(VERSION_COLUMN)
 
     def _commit(self, df: DataFrame, operation: str) -> int:
         latest = self.latest_version()
         v = 0 if latest is None else latest + 1
-        df.withColumn("version", F.lit(v).cast("bigint")).write.mode("append").partitionBy(
-            "version"
+        df.withColumn(VERSION_COLUMN, F.lit(v).cast("bigint")).write.mode("append").partitionBy(
+            VERSION_COLUMN
         ).parquet(self.data_path)
-        written = self.spark.read.parquet(self.data_path).where(F.col("version") == v).count()
+        written = self.spark.read.parquet(self.data_path).where(F.col(VERSION_COLUMN) == v).count()
         if operation == "append" and latest is not None:
             prev = self.history().where(F.col("version") == latest).first()["row_count"]
             written += prev
