@@ -265,27 +265,31 @@ class FeatureTable:
                 "_version", (F.col("rank") + F.lit(base)).cast("bigint")
             ).drop("rank")
         cols = [*keys, self.partition_col, oc, *[c for c in tagged.columns if c not in (*keys, self.partition_col, oc, "_version")], "_version"]
-        tagged.select(*cols).write.mode("append").partitionBy(self.partition_col).parquet(self.changes_path)
+        # rebalance: adaptive execution splits a hot date across tasks and packs small ones together,
+        # so a commit writes few files per date partition without sending a whole date to one task
+        tagged.select(*cols).hint("rebalance", self.partition_col).write.mode("append").partitionBy(
+            self.partition_col
+        ).parquet(self.changes_path)
 
         # commit log: rows brought and keys after each new version
-        written = spark.read.parquet(self.changes_path).where(F.col("_version") >= base)
+        changes = spark.read.parquet(self.changes_path)
+        written = changes.where(F.col("_version") >= base)
         per_version = written.groupBy("_version").agg(
             F.count(F.lit(1)).alias("rows_in"), F.max(oc).alias("batch_id")
         )
-        old_keys = (
-            spark.read.parquet(self.changes_path).where(F.col("_version") < base).select(*keys).distinct()
-            if latest is not None
-            else None
-        )
         first_seen = written.groupBy(*keys).agg(F.min("_version").alias("_first"))
-        if old_keys is not None:
+        if latest is not None:
+            old_keys = changes.where(F.col("_version") < base).select(*keys)
             first_seen = first_seen.join(old_keys, keys, "left_anti")
-            keys_before = old_keys.count()
+            keys_before = self.history().where(F.col("version") == latest).first()["keys_after"]
         else:
             keys_before = 0
         new_keys = first_seen.groupBy(F.col("_first").alias("_version")).agg(F.count(F.lit(1)).alias("new_keys"))
         commits = per_version.join(new_keys, "_version", "left").fillna(0, ["new_keys"])
-        commits = running_totals(commits, [], ["_version"], ["new_keys"])
+        if one_version:
+            commits = commits.withColumn("cum_new_keys", F.col("new_keys"))
+        else:
+            commits = running_totals(commits, [], ["_version"], ["new_keys"])
         ts = now_utc()
         log = commits.select(
             F.col("_version").cast("bigint").alias("version"),

@@ -164,7 +164,10 @@ def oob_accuracy(train: DataFrame, features: Sequence[str], label: str, row_id:
     votes = F.filter(
         F.array(*[F.when(F.col(f"_w{t}") == 0, F.col(f"_p{t}")) for t in range(num_trees)]), lambda x: x.isNotNull()
     )
-    counts = [F.size(F.filter(votes, lambda x, c=c: x == F.lit(float(c)))) for c in CLASSES]
+    def votes_for(c: int) -> Column:
+        return F.size(F.filter(votes, lambda x: x == F.lit(float(c))))
+
+    counts = [votes_for(c) for c in CLASSES]
     best = F.lit(float(CLASSES[0]))
     best_n = counts[0]
     for c, n in zip(CLASSES[1:], counts[1:]):

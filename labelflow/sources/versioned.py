@@ -9,10 +9,12 @@ readable and never change. Only versions present in the log are visible; one wri
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelflow.sources.schemas import VERSION_LOG
 
@@ -74,7 +76,10 @@ class VersionedTable:
         if v < 0 or v > latest:
             raise ValueError(f"version {v} does not exist at {self.path} (latest is {latest})")
         base = self._base_of(v)
-        data = self.spark.read.parquet(self.data_path)
+        data = read_if_exists(self.spark, self.data_path)
+        if data is None:
+            schema_json = self.history().where(F.col("version") == v).first()["schema"]
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
         vc = F.col(VERSION_COLUMN)
         return data.where((vc >= base) & (vc <= v)).drop(VERSION_COLUMN)
 
@@ -84,11 +89,14 @@ class VersionedTable:
         df.withColumn(VERSION_COLUMN, F.lit(v).cast("bigint")).write.mode("append").partitionBy(
             VERSION_COLUMN
         ).parquet(self.data_path)
-        written = self.spark.read.parquet(self.data_path).where(F.col(VERSION_COLUMN) == v).count()
+        stored = read_if_exists(self.spark, self.data_path)
+        written = 0 if stored is None else stored.where(F.col(VERSION_COLUMN) == v).count()
         if operation == "append" and latest is not None:
             prev = self.history().where(F.col("version") == latest).first()["row_count"]
             written += prev
-        log_row = self.spark.createDataFrame([(v, operation, int(written), now_utc())], VERSION_LOG)
+        log_row = self.spark.createDataFrame(
+            [(v, operation, int(written), now_utc(), df.schema.json())], VERSION_LOG
+        )
         log_row.coalesce(1).write.mode("append").parquet(self.log_path)
         return v
 

@@ -25,11 +25,25 @@ def _trigger(writer, once: bool, every: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
 
 
+def _as_directory(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A stream source must be a folder: a single file is watched through its folder and name."""
+    files = spark.read.parquet(path).inputFiles()
+    stripped = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(stripped.split("://")[-1]):
+        folder, name = stripped.rsplit("/", 1)
+        return folder, name
+    return path, None
+
+
 def read_log_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The appended log as a stream with a declared schema (new files are picked up per trigger)."""
+    folder, name = _as_directory(spark, path)
     reader = spark.readStream.schema(schema).format("parquet")
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path)
+    return reader.load(folder)
 
 
 def score_stream(
