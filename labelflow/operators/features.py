@@ -210,6 +210,17 @@ class FeatureTable:
         return None if log is None else log.agg(F.max("version")).first()[0]
 
     # -- reads ----------------------------------------------------------------------------------
+    def _changes(self, schema=None) -> DataFrame:
+        """All committed change rows; an empty frame when no commit stored a row yet."""
+        changes = read_if_exists(self.spark, self.changes_path)
+        if changes is not None:
+            return changes
+        if schema is None:
+            from labelflow.sources.schemas import FEATURE_TABLE
+            from pyspark.sql import types as T
+            schema = T.StructType([*FEATURE_TABLE.fields, T.StructField("_version", T.LongType())])
+        return self.spark.createDataFrame([], schema)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version (default latest): per key, the newest row among commits <= v."""
         latest = self.latest_version()
@@ -218,7 +229,7 @@ class FeatureTable:
         v = latest if version is None else int(version)
         if v < 0 or v > latest:
             raise ValueError(f"version {v} does not exist (latest is {latest})")
-        changes = self.spark.read.parquet(self.changes_path).where(F.col("_version") <= v)
+        changes = self._changes().where(F.col("_version") <= v)
         merged = merge_latest(changes, self.keys, [self.order_col, "_version"])
         return merged.drop("_version")
 
@@ -257,26 +268,29 @@ class FeatureTable:
         valid = rows.where(keys_present(keys))
         if one_version:
             tagged = valid.withColumn("_version", F.lit(base).cast("bigint"))
+            versions = rows.agg(F.max(oc).alias(oc)).select(F.lit(base).cast("bigint").alias("_version"), oc)
         else:
-            # one version per distinct batch, in ascending order; the rank table has one row per
-            # batch and is broadcast only when its checked size allows
-            ranks = bounded_broadcast(dense_rank_values(valid, oc), 2_000_000, "batch ranks")
+            # one version per distinct batch (even one whose rows all lack a key), ascending; the
+            # rank table has one row per batch and is broadcast only when its checked size allows
+            ranks = bounded_broadcast(dense_rank_values(rows, oc), 2_000_000, "batch ranks")
             tagged = valid.join(ranks, oc).withColumn(
                 "_version", (F.col("rank") + F.lit(base)).cast("bigint")
             ).drop("rank")
+            versions = ranks.select((F.col("rank") + F.lit(base)).cast("bigint").alias("_version"), oc)
         cols = [*keys, self.partition_col, oc, *[c for c in tagged.columns if c not in (*keys, self.partition_col, oc, "_version")], "_version"]
         # rebalance: adaptive execution splits a hot date across tasks and packs small ones together,
         # so a commit writes few files per date partition without sending a whole date to one task
-        tagged.select(*cols).hint("rebalance", self.partition_col).write.mode("append").partitionBy(
+        out = tagged.select(*cols)
+        out.hint("rebalance", self.partition_col).write.mode("append").partitionBy(
             self.partition_col
         ).parquet(self.changes_path)
 
         # commit log: rows brought and keys after each new version
-        changes = spark.read.parquet(self.changes_path)
+        changes = self._changes(out.schema)
         written = changes.where(F.col("_version") >= base)
-        per_version = written.groupBy("_version").agg(
-            F.count(F.lit(1)).alias("rows_in"), F.max(oc).alias("batch_id")
-        )
+        per_version = versions.withColumnRenamed(oc, "batch_id").join(
+            written.groupBy("_version").agg(F.count(F.lit(1)).alias("rows_in")), "_version", "left"
+        ).fillna(0, ["rows_in"])
         first_seen = written.groupBy(*keys).agg(F.min("_version").alias("_first"))
         if latest is not None:
             old_keys = changes.where(F.col("_version") < base).select(*keys)

@@ -87,3 +87,8 @@ def test_small(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_medium(spark, medium_dir, name):
     assert_same(QUERIES[name](spark, medium_dir), duck(medium_dir), SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_odd(spark, odd_dir, name):
+    assert_same(QUERIES[name](spark, odd_dir), duck(odd_dir), SQL[name])
