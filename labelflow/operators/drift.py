@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelflow.config import materialize
 from labelflow.functions.columns import is_number
 from labelflow.functions.prefix import running_totals
 from labelflow.functions.summaries import bounded_broadcast, small_rows
@@ -47,6 +48,18 @@ def long_sides(reference: DataFrame, current: DataFrame, columns: Sequence[str])
     return one(reference, SIDE_REF).unionByName(one(current, SIDE_CUR))
 
 
+def value_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, value, n_r, n_c): rows per distinct value on each side, checkpointed once.
+
+    Every statistic is computed from this table, whose size is the number of distinct values, so the
+    inputs (and the joins behind them) are scanned a single time.
+    """
+    long = long_sides(reference, current, columns)
+    is_ref = (F.col("side") == SIDE_REF).cast("long")
+    is_cur = (F.col("side") == SIDE_CUR).cast("long")
+    return materialize(long.groupBy("feature", "value").agg(F.sum(is_ref).alias("n_r"), F.sum(is_cur).alias("n_c")))
+
+
 def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     """Asymptotic two-sample KS p-value: 2 * sum (-1)^(j-1) exp(-2 j^2 x^2), x = D sqrt(nm/(n+m))."""
     x = d * F.sqrt(F.try_divide(n * m, n + m))
@@ -111,17 +124,19 @@ def drift_statistics(reference: DataFrame, current: DataFrame, columns: Sequence
     side has no values.
     """
     spark = reference.sparkSession
-    long = long_sides(reference, current, columns)
-    is_ref = (F.col("side") == SIDE_REF).cast("long")
-    is_cur = (F.col("side") == SIDE_CUR).cast("long")
-
-    counts = long.groupBy("feature", "value").agg(F.sum(is_ref).alias("n_r"), F.sum(is_cur).alias("n_c"))
-    totals = long.groupBy("feature").agg(
-        F.sum(is_ref).alias("n_ref"),
-        F.sum(is_cur).alias("n_cur"),
-        F.stddev_pop(F.when(F.col("side") == SIDE_REF, F.col("value"))).alias("ref_std"),
+    counts = value_counts(reference, current, columns)
+    mean = counts.groupBy("feature").agg(
+        F.sum("n_r").alias("n_ref"), F.sum("n_c").alias("n_cur"),
+        F.try_divide(F.sum(F.col("n_r") * F.col("value")), F.sum("n_r").cast("double")).alias("_mean"),
+    )
+    # population standard deviation of the reference side, two passes over the value counts
+    var = counts.join(F.broadcast(mean), "feature").groupBy("feature").agg(
+        F.try_divide(F.sum(F.col("n_r") * F.pow(F.col("value") - F.col("_mean"), 2)), F.first("n_ref").cast("double")).alias("_var")
+    )
+    totals = bounded_broadcast(
+        mean.join(var, "feature").select("feature", "n_ref", "n_cur", F.sqrt("_var").alias("ref_std")),
+        10_000, "per-feature totals",
     )
-    totals = bounded_broadcast(totals, 10_000, "per-feature totals")
 
     cdf = running_totals(counts, ["feature"], ["value"], ["n_r", "n_c"], next_value=True).join(totals, "feature")
     n_ref, n_cur = F.col("n_ref"), F.col("n_cur")
@@ -218,8 +233,8 @@ def summarize(
 def histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Per feature and side, counts in ``bins`` equal bins over the joint range; zero bins included."""
     spark = reference.sparkSession
-    long = long_sides(reference, current, columns)
-    rng = bounded_broadcast(long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")), 10_000, "feature ranges")
+    counts = value_counts(reference, current, columns)
+    rng = bounded_broadcast(counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")), 10_000, "feature ranges")
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col("value") - F.col("lo")) / w).cast("int")
     # nudge the float estimate so that lo + b*w <= v < lo + (b+1)*w holds exactly
@@ -227,7 +242,10 @@ def histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str],
         F.col("value") >= F.col("lo") + (raw_bin + 1) * w, raw_bin + 1
     ).otherwise(raw_bin)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(F.least(F.lit(bins - 1), F.greatest(F.lit(0), b)))
-    counts = long.join(rng, "feature").groupBy("feature", "side", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    binned = counts.join(rng, "feature").groupBy("feature", b.alias("bin")).agg(
+        F.sum("n_r").alias(SIDE_REF), F.sum("n_c").alias(SIDE_CUR)
+    )
+    counts = binned.unpivot(["feature", "bin"], [SIDE_REF, SIDE_CUR], "side", "n")
     grid = (
         feature_frame(spark, columns)
         .select("*", F.posexplode(F.array(F.lit(SIDE_REF), F.lit(SIDE_CUR))).alias("_sp", "side"))
@@ -315,7 +333,7 @@ def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_pe
     idx_map = F.create_map(*[x for i, day in enumerate(dates) for x in (F.lit(day), F.lit(i))])
     cast = dated.select(F.element_at(idx_map, F.col(period)).alias("_i"), *[F.col(c).cast("double").alias(c) for c in columns])
     long = cast.unpivot(["_i"], list(columns), "feature", "value").where(is_number("value"))
-    counts = long.groupBy("feature", "value", "_i").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(long.groupBy("feature", "value", "_i").agg(F.count(F.lit(1)).alias("n")))
     wide = counts.groupBy("feature", "value").pivot("_i", list(range(d))).agg(F.first("n"))
     cnt_cols = [f"c{i}" for i in range(d)]
     wide = wide.select("feature", "value", *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(f"c{i}") for i in range(d)])

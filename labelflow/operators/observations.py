@@ -41,21 +41,35 @@ def latest_period(df: DataFrame, period: str = "date") -> Column:
     return df.select(F.max(period)).scalar()
 
 
-def flag_latest(df: DataFrame, period: str = "date", name: str = "is_latest") -> DataFrame:
+def latest_joined_period(raw: DataFrame, labels: DataFrame, keys: Sequence[str] = KEYS, period: str = "date") -> Column:
+    """The latest period of the label join without forming its pairs.
+
+    Raw rows are reduced to the largest period per key (partial aggregation) and kept when the
+    key has a label (semi join on the distinct label keys); the result equals the maximum over the
+    joined rows, as a scalar subquery.
+    """
+    keys = list(keys)
+    per_key = raw.groupBy(*keys).agg(F.max(period).alias("_p"))
+    labelled_keys = labels.select(*keys).distinct()
+    return per_key.join(labelled_keys, keys, "left_semi").select(F.max("_p")).scalar()
+
+
+def flag_latest(df: DataFrame, period: str = "date", name: str = "is_latest", latest: Column | None = None) -> DataFrame:
     """Add a boolean that is true on rows of the latest period; a null period gives false."""
-    latest = latest_period(df, period)
+    latest = latest if latest is not None else latest_period(df, period)
     return df.withColumn(name, F.coalesce(F.col(period) == latest, F.lit(False)))
 
 
-def history_slice(df: DataFrame, period: str = "date") -> DataFrame:
+def history_slice(df: DataFrame, period: str = "date", latest: Column | None = None) -> DataFrame:
     """Rows before the latest period, and rows without a period."""
-    latest = latest_period(df, period)
+    latest = latest if latest is not None else latest_period(df, period)
     return df.where((F.col(period) < latest) | F.col(period).isNull())
 
 
-def latest_slice(df: DataFrame, period: str = "date") -> DataFrame:
+def latest_slice(df: DataFrame, period: str = "date", latest: Column | None = None) -> DataFrame:
     """Rows of the latest period only."""
-    return df.where(F.col(period) == latest_period(df, period))
+    latest = latest if latest is not None else latest_period(df, period)
+    return df.where(F.col(period) == latest)
 
 
 def latest_hour_slice(df: DataFrame, period: str = "date", sub_period: str = "hour") -> DataFrame:

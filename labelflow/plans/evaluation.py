@@ -49,7 +49,7 @@ def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class of the training history: n_c and weight n / (k * n_c)."""
-    hist = obs.history_slice(specimen.labelled(spark, data_dir)).where(F.col("target").isin(CLASSES))
+    hist = obs.history_slice(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir)).where(F.col("target").isin(CLASSES))
     return metrics.balanced_class_weights(hist, "target")
 
 

@@ -66,6 +66,6 @@ def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled history with looked-up features; date, batch, raw measures and times excluded."""
-    hist = obs.history_slice(specimen.labelled(spark, data_dir)).select("Id", "hour", "target")
+    hist = obs.history_slice(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir)).select("Id", "hour", "target")
     out = _lookup(hist, specimen.features(spark, data_dir), FEATURES)
     return out.select("Id", "hour", *FEATURES, "target")

@@ -154,7 +154,7 @@ def train(spark: SparkSession, data_dir: str, store: Store, name: str = DEFAULT_
     dated = j.where(F.col("date").isNotNull()).agg(F.countDistinct("date")).first()[0]
     if dated < 2:
         raise ValueError("a single labelled date leaves no history to train on")
-    rows = materialize(specimen.model_rows(j, table))
+    rows = materialize(specimen.model_rows(j, table, latest=specimen.latest_date(spark, data_dir)))
     counts = rows.agg(
         F.sum(F.when(F.col("usable") & (F.col("split") == "train"), 1).otherwise(0)).alias("train"),
         F.sum(F.when(F.col("usable") & (F.col("split") == "test"), 1).otherwise(0)).alias("test"),
@@ -318,7 +318,7 @@ def score_and_monitor(store: Store, data_dir: str, name: str = DEFAULT_MODEL, st
     snapshot = VersionedTable(spark, lineage["train_dataset_path"]).read(lineage["train_dataset_version"])
     table = store.features().read()
     j = specimen.labelled(spark, data_dir)
-    day = obs.latest_slice(j).select("Id", "hour", "date", "batch_id", "target")
+    day = obs.latest_slice(j, latest=specimen.latest_date(spark, data_dir)).select("Id", "hour", "date", "batch_id", "target")
     looked = feature_lookup(day, table, spec["features"])
     scored = models.predict(model, looked, spec["features"]).select(
         "Id", "hour", "date", "batch_id", "target", *FEATURES, "prediction"

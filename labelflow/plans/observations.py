@@ -32,19 +32,19 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest date among labelled rows: the cut between history and the scoring day."""
-    return specimen.labelled(spark, data_dir).agg(F.max("date").alias("latest_date"))
+    return spark.range(1).select(specimen.latest_date(spark, data_dir).alias("latest_date"))
 
 
 def flag_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return obs.flag_latest(specimen.labelled(spark, data_dir))
+    return obs.flag_latest(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir))
 
 
 def history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return obs.history_slice(specimen.labelled(spark, data_dir))
+    return obs.history_slice(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir))
 
 
 def latest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return obs.latest_slice(specimen.labelled(spark, data_dir))
+    return obs.latest_slice(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir))
 
 
 def latest_hour_slice(spark: SparkSession, data_dir: str) -> DataFrame:

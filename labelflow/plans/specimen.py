@@ -38,6 +38,11 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.join_labels(raw(spark, data_dir), labels(spark, data_dir))
 
 
+def latest_date(spark: SparkSession, data_dir: str):
+    """L, the latest non-null date of J, as a scalar subquery that never forms J's pairs."""
+    return obs.latest_joined_period(raw(spark, data_dir), labels(spark, data_dir))
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after all raw batches, one row per (Id, hour)."""
     return merged_features(raw(spark, data_dir))
@@ -51,13 +56,13 @@ def hash_split(df: DataFrame, seed=SPLIT_SEED, share: int = TRAIN_SHARE) -> Data
     )
 
 
-def model_rows(j: DataFrame, feats: DataFrame, seed=SPLIT_SEED, share: int = TRAIN_SHARE) -> DataFrame:
+def model_rows(j: DataFrame, feats: DataFrame, seed=SPLIT_SEED, share: int = TRAIN_SHARE, latest=None) -> DataFrame:
     """History rows of J with looked-up features, a hit flag, a 'usable' flag and the hash split.
 
     A row is usable for a model when its key was found in the feature table and its target is a
     known class; the others are dropped (and counted) by the training jobs.
     """
-    hist = obs.history_slice(j).select("Id", "hour", "date", "batch_id", "target", "labelled_at")
+    hist = obs.history_slice(j, latest=latest).select("Id", "hour", "date", "batch_id", "target", "labelled_at")
     looked = feature_lookup(hist, feats, FEATURES, hit_column="_hit")
     usable = F.col("_hit") & F.col("target").isin(CLASSES)
     return hash_split(looked.withColumn("usable", F.coalesce(usable, F.lit(False))), seed, share)
@@ -75,14 +80,14 @@ def row_id():
 def train_test(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> DataFrame:
     """Usable history rows with their split: the training and test snapshots of a training run."""
     feats = feats if feats is not None else features(spark, data_dir)
-    rows = model_rows(labelled(spark, data_dir), feats)
+    rows = model_rows(labelled(spark, data_dir), feats, latest=latest_date(spark, data_dir))
     return rows.where("usable").select(*SNAPSHOT_COLUMNS)
 
 
 def scoring_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """J rows of the latest day, with looked-up features (null on a miss)."""
     j = labelled(spark, data_dir)
-    day = obs.latest_slice(j)
+    day = obs.latest_slice(j, latest=latest_date(spark, data_dir))
     return feature_lookup(day, features(spark, data_dir), FEATURES)
 
 
@@ -97,6 +102,7 @@ def own_feature_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     j = labelled(spark, data_dir)
     feats = [(F.col(m) * 2.0).alias(f) for m, f in zip(
         ["sepal_length", "sepal_width", "petal_length", "petal_width"], FEATURES)]
-    hist = obs.history_slice(j).select(*feats)
-    day = obs.latest_slice(j).select(*feats)
+    latest = latest_date(spark, data_dir)
+    hist = obs.history_slice(j, latest=latest).select(*feats)
+    day = obs.latest_slice(j, latest=latest).select(*feats)
     return hist, day
