@@ -83,16 +83,18 @@ def keys_present(keys: Sequence[str]):
     return cond
 
 
-def merge_latest(
-    rows: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[str] = ("batch_id",)
-) -> DataFrame:
-    """Per key, the row with the largest order value; rows with a null key part are left out."""
+def merge_latest(rows: DataFrame, keys: Sequence[str] = KEYS, order: str = "batch_id") -> DataFrame:
+    """Per key, the row with the largest order value; rows with a null key part are left out.
+
+    One ``max_by`` per column over a single numeric order keeps every aggregation buffer
+    fixed-width, so the merge runs as a hash aggregate with map-side partial aggregation rather
+    than sorting all rows. Rows of a key with equal order values must be equal (a batch id names
+    one content), which the upsert enforces inside each batch.
+    """
     keys = list(keys)
     rest = [c for c in rows.columns if c not in keys]
     valid = rows.where(keys_present(keys))
-    order_key = F.struct(*[F.col(o) for o in order])
-    merged = valid.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), order_key).alias("_r"))
-    return merged.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    return valid.groupBy(*keys).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in rest])
 
 
 def feature_rows(raw: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def feature_rows(raw: DataFrame) -> DataFrame:
 
 def merged_features(raw: DataFrame) -> DataFrame:
     """The feature table after every raw batch was upserted in batch order: later batches win."""
-    return merge_latest(feature_rows(raw), KEYS, ["batch_id"])
+    return merge_latest(feature_rows(raw), KEYS, "batch_id")
 
 
 def key_violations(batch: DataFrame, keys: Sequence[str] = KEYS, values: Sequence[str] | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ class FeatureTable:
         if v < 0 or v > latest:
             raise ValueError(f"version {v} does not exist (latest is {latest})")
         changes = self._changes().where(F.col("_version") <= v)
-        merged = merge_latest(changes, self.keys, [self.order_col, "_version"])
+        merged = merge_latest(changes, self.keys, self.order_col or "_version")
         return merged.drop("_version")
 
     # -- writes ---------------------------------------------------------------------------------

@@ -31,9 +31,9 @@ def stage_is(col: str, stage: str) -> Column:
 # -- run log -------------------------------------------------------------------------------------
 def latest_items(events: DataFrame) -> DataFrame:
     """Per (run_id, kind, key): metric and tag of the row with the largest seq."""
-    last = F.max_by(F.struct("metric", "tag"), F.col("seq"))
-    return events.groupBy("run_id", "kind", "key").agg(last.alias("_v")).select(
-        "run_id", "kind", "key", F.col("_v.metric").alias("metric"), F.col("_v.tag").alias("tag")
+    # one max_by per column keeps the buffers fixed-width (hash aggregation); seq is unique per run
+    return events.groupBy("run_id", "kind", "key").agg(
+        F.max_by("metric", "seq").alias("metric"), F.max_by("tag", "seq").alias("tag")
     )
 
 
@@ -90,9 +90,9 @@ def latest_version(versions: DataFrame, stage: str | None = None) -> DataFrame:
     v = registered_versions(versions).where(F.col("version").isNotNull())
     if stage is not None:
         v = v.where(stage_is("current_stage", stage))
-    cols = ["version", "current_stage", "run_id", "source", "status"]
-    top = v.groupBy("name").agg(F.max_by(F.struct(*cols), F.col("version")).alias("_r"))
-    return top.select("name", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    cols = ["current_stage", "run_id", "source", "status"]
+    top = v.groupBy("name").agg(F.max("version").alias("version"), *[F.max_by(c, "version").alias(c) for c in cols])
+    return top.select("name", "version", *cols)
 
 
 def validation_gate(versions: DataFrame, events: DataFrame, key: str = "accuracy_TEST",
