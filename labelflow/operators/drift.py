@@ -38,25 +38,30 @@ def feature_frame(spark, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, _pos int")
 
 
-def long_sides(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(feature, side, value) rows for both sides; nulls and NaN are dropped per feature."""
+def long_sides(reference: DataFrame, current: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """(feature, side, value, w) rows for both sides; nulls and NaN are dropped per feature.
+
+    ``weight`` names a column that says how many rows each input row stands for (1 when absent),
+    so callers can pre-aggregate repeated rows before the data is unpivoted and shuffled.
+    """
     def one(df: DataFrame, side: str) -> DataFrame:
-        cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-        long = cast.unpivot([], list(columns), "feature", "value")
-        return long.where(is_number("value")).withColumn("side", F.lit(side))
+        w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+        cast = df.select(w.alias("_w"), *[F.col(c).cast("double").alias(c) for c in columns])
+        long = cast.unpivot(["_w"], list(columns), "feature", "value")
+        return long.where(is_number("value") & (F.col("_w") > 0)).withColumn("side", F.lit(side))
 
     return one(reference, SIDE_REF).unionByName(one(current, SIDE_CUR))
 
 
-def value_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """(feature, value, n_r, n_c): rows per distinct value on each side, checkpointed once.
 
     Every statistic is computed from this table, whose size is the number of distinct values, so the
     inputs (and the joins behind them) are scanned a single time.
     """
-    long = long_sides(reference, current, columns)
-    is_ref = (F.col("side") == SIDE_REF).cast("long")
-    is_cur = (F.col("side") == SIDE_CUR).cast("long")
+    long = long_sides(reference, current, columns, weight)
+    is_ref = F.when(F.col("side") == SIDE_REF, F.col("_w")).otherwise(F.lit(0))
+    is_cur = F.when(F.col("side") == SIDE_CUR, F.col("_w")).otherwise(F.lit(0))
     return materialize(long.groupBy("feature", "value").agg(F.sum(is_ref).alias("n_r"), F.sum(is_cur).alias("n_c")))
 
 
@@ -116,7 +121,7 @@ def chi2_critical(df: Column) -> Column:
     return out
 
 
-def drift_statistics(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+def drift_statistics(reference: DataFrame, current: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Every two-sample statistic per column in one plan.
 
     Columns: feature, n_ref, n_cur, ref_distinct, ref_std, ks_statistic, ks_p_value,
@@ -124,7 +129,7 @@ def drift_statistics(reference: DataFrame, current: DataFrame, columns: Sequence
     side has no values.
     """
     spark = reference.sparkSession
-    counts = value_counts(reference, current, columns)
+    counts = value_counts(reference, current, columns, weight)
     mean = counts.groupBy("feature").agg(
         F.sum("n_r").alias("n_ref"), F.sum("n_c").alias("n_cur"),
         F.try_divide(F.sum(F.col("n_r") * F.col("value")), F.sum("n_r").cast("double")).alias("_mean"),
@@ -230,10 +235,11 @@ def summarize(
     ).orderBy("_pos").drop("_pos")
 
 
-def histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+def histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 10,
+               weight: str | None = None) -> DataFrame:
     """Per feature and side, counts in ``bins`` equal bins over the joint range; zero bins included."""
     spark = reference.sparkSession
-    counts = value_counts(reference, current, columns)
+    counts = value_counts(reference, current, columns, weight)
     rng = bounded_broadcast(counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")), 10_000, "feature ranges")
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col("value") - F.col("lo")) / w).cast("int")
@@ -316,7 +322,8 @@ def ks_from_sketches(reference: DataFrame, current: DataFrame, columns: Sequence
     )
 
 
-def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_periods: int = 20_000) -> DataFrame:
+def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_periods: int = 20_000,
+             weight: str | None = None) -> DataFrame:
     """KS of each period against all earlier periods, per column; the first period has no row.
 
     Value counts are pivoted into one count per period (periods are few), prefix-summed over the
@@ -331,9 +338,11 @@ def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_pe
     if d < 2:
         return spark.createDataFrame([], f"{period} date, feature string, n_ref bigint, n_cur bigint, statistic double, p_value double")
     idx_map = F.create_map(*[x for i, day in enumerate(dates) for x in (F.lit(day), F.lit(i))])
-    cast = dated.select(F.element_at(idx_map, F.col(period)).alias("_i"), *[F.col(c).cast("double").alias(c) for c in columns])
-    long = cast.unpivot(["_i"], list(columns), "feature", "value").where(is_number("value"))
-    counts = materialize(long.groupBy("feature", "value", "_i").agg(F.count(F.lit(1)).alias("n")))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    cast = dated.select(F.element_at(idx_map, F.col(period)).alias("_i"), w.alias("_w"),
+                        *[F.col(c).cast("double").alias(c) for c in columns])
+    long = cast.unpivot(["_i", "_w"], list(columns), "feature", "value").where(is_number("value") & (F.col("_w") > 0))
+    counts = materialize(long.groupBy("feature", "value", "_i").agg(F.sum("_w").alias("n")))
     wide = counts.groupBy("feature", "value").pivot("_i", list(range(d))).agg(F.first("n"))
     cnt_cols = [f"c{i}" for i in range(d)]
     wide = wide.select("feature", "value", *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(f"c{i}") for i in range(d)])

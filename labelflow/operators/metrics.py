@@ -21,11 +21,15 @@ def _cell(i: int, j: int) -> str:
 
 
 def confusion_cells(df: DataFrame, label: str = "target", prediction: str = "prediction",
-                    classes: Sequence[int] = CLASSES) -> DataFrame:
-    """One row of k*k counts c_i_j: rows with label i predicted as j (zero when none)."""
+                    classes: Sequence[int] = CLASSES, weight: str | None = None) -> DataFrame:
+    """One row of k*k counts c_i_j: rows with label i predicted as j (zero when none).
+
+    With ``weight``, each input row counts as that many rows (pre-aggregated input).
+    """
     t, p = F.col(label), F.col(prediction)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     return df.agg(*[
-        F.coalesce(F.sum(F.when((t == i) & (p == j), 1).otherwise(0)), F.lit(0)).cast("bigint").alias(_cell(i, j))
+        F.coalesce(F.sum(F.when((t == i) & (p == j), w).otherwise(0)), F.lit(0)).cast("bigint").alias(_cell(i, j))
         for i in classes for j in classes
     ])
 
@@ -64,11 +68,12 @@ def confusion_pivot(cells: DataFrame, classes: Sequence[int] = CLASSES, names: d
     )
 
 
-def accuracy(df: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
-    """n, correct and accuracy = correct / n (null when n = 0)."""
+def accuracy(df: DataFrame, label: str = "target", prediction: str = "prediction", weight: str | None = None) -> DataFrame:
+    """n, correct and accuracy = correct / n (null when n = 0); ``weight`` counts pre-aggregated rows."""
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     agg = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum((F.col(label) == F.col(prediction)).cast("long")), F.lit(0)).alias("correct"),
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col(label) == F.col(prediction), w).otherwise(0)), F.lit(0)).alias("correct"),
     )
     return agg.select(
         F.col("n").cast("bigint"), F.col("correct").cast("bigint"),
@@ -101,9 +106,10 @@ def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def balanced_class_weights(df: DataFrame, label: str = "target") -> DataFrame:
+def balanced_class_weights(df: DataFrame, label: str = "target", weight: str | None = None) -> DataFrame:
     """Per class present: n_c and weight = n / (k * n_c), so each class carries equal total weight."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    counts = df.groupBy(label).agg(F.sum(w).alias("n_c")).where(F.col("n_c") > 0)
     # a window over the k per-class rows only
     w = Window.partitionBy()
     n = F.sum("n_c").over(w)

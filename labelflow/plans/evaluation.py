@@ -23,12 +23,22 @@ def rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.withColumn("prediction", threshold_rule("petal_length"))
 
 
+def rule_scored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """S as counts: (target, prediction, w) per key, both sides reduced per key before the join."""
+    raw = specimen.raw(spark, data_dir).where(is_number("petal_length"))
+    predicted = raw.groupBy("Id", "hour", threshold_rule("petal_length").alias("prediction")).agg(
+        F.count(F.lit(1)).alias("n_r"))
+    labelled = specimen.label_counts(spark, data_dir, by_target=True, classes_only=True)
+    return predicted.join(labelled, ["Id", "hour"]).select(
+        "target", "prediction", (F.col("n_r") * F.col("n_lab")).alias("w"))
+
+
 def _cells(spark, data_dir) -> DataFrame:
-    return metrics.confusion_cells(rule_scored(spark, data_dir), "target", "prediction")
+    return metrics.confusion_cells(rule_scored_counts(spark, data_dir), "target", "prediction", weight="w")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.accuracy(rule_scored(spark, data_dir), "target", "prediction")
+    return metrics.accuracy(rule_scored_counts(spark, data_dir), "target", "prediction", weight="w")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +59,9 @@ def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class of the training history: n_c and weight n / (k * n_c)."""
-    hist = obs.history_slice(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir)).where(F.col("target").isin(CLASSES))
-    return metrics.balanced_class_weights(hist, "target")
+    rows = specimen.weighted_labelled(spark, data_dir, by_target=True, classes_only=True)
+    hist = obs.history_slice(rows, latest=specimen.latest_date(spark, data_dir))
+    return metrics.balanced_class_weights(hist, "target", weight="n_lab")
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:

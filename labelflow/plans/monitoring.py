@@ -13,7 +13,7 @@ from labelflow.plans import specimen
 def latest_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Has the latest day drifted from the history a model would train on? One row per feature."""
     hist, day = specimen.own_feature_sides(spark, data_dir)
-    stats = drift.drift_statistics(hist, day, FEATURES)
+    stats = drift.drift_statistics(hist, day, FEATURES, weight="w")
     verdict = drift.summarize(stats).select("feature", "drifted")
     return stats.join(verdict, "feature").orderBy("_pos").select(
         "feature", "n_ref", "n_cur", "ks_statistic", "ks_p_value", "wasserstein_normed", "drifted"
@@ -23,7 +23,7 @@ def latest_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample KS statistic and p-value per feature, training rows against the scored day."""
     ref, cur = specimen.drift_sides(spark, data_dir)
-    stats = drift.drift_statistics(ref, cur, FEATURES)
+    stats = drift.drift_statistics(ref, cur, FEATURES, weight="w")
     return stats.orderBy("_pos").select(
         "feature", "n_ref", "n_cur", F.col("ks_statistic").alias("statistic"), F.col("ks_p_value").alias("p_value")
     )
@@ -32,7 +32,7 @@ def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wasserstein distance per feature, raw and normed by the training side's standard deviation."""
     ref, cur = specimen.drift_sides(spark, data_dir)
-    stats = drift.drift_statistics(ref, cur, FEATURES)
+    stats = drift.drift_statistics(ref, cur, FEATURES, weight="w")
     return stats.orderBy("_pos").select(
         "feature", F.col("wasserstein").alias("distance"), F.col("wasserstein_normed").alias("normed")
     )
@@ -41,20 +41,20 @@ def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square and Jensen-Shannon distance for the few-valued columns target and hour."""
     ref, cur = specimen.drift_sides(spark, data_dir)
-    stats = drift.drift_statistics(ref, cur, ["target", "hour"])
+    stats = drift.drift_statistics(ref, cur, ["target", "hour"], weight="w")
     return stats.orderBy("_pos").select("feature", "chi_square", F.col("chi_df").alias("df"), "js_distance")
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin distribution per feature and side over shared edges."""
     ref, cur = specimen.drift_sides(spark, data_dir)
-    return drift.histograms(ref, cur, FEATURES)
+    return drift.histograms(ref, cur, FEATURES, weight="w")
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per feature, share drifted and the table verdict."""
     ref, cur = specimen.drift_sides(spark, data_dir)
-    return drift.summarize(drift.drift_statistics(ref, cur, FEATURES))
+    return drift.summarize(drift.drift_statistics(ref, cur, FEATURES, weight="w"))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +69,16 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate KS per feature (history against the latest day) from quantile sketches."""
-    hist, day = specimen.own_feature_sides(spark, data_dir)
+    hist, day = specimen.own_feature_sides(spark, data_dir, weighted=False)
     return drift.ks_from_sketches(hist, day, FEATURES)
 
 
 def daily_drift_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every labelled day after the first, KS of each feature against all earlier days."""
-    j = specimen.labelled(spark, data_dir)
-    feats = j.select("date", *[(F.col(m) * 2.0).alias(f) for m, f in zip(
+    j = specimen.weighted_labelled(spark, data_dir)
+    feats = j.select("date", "n_lab", *[(F.col(m) * 2.0).alias(f) for m, f in zip(
         ["sepal_length", "sepal_width", "petal_length", "petal_width"], FEATURES)])
-    return drift.daily_ks(feats, FEATURES)
+    return drift.daily_ks(feats, FEATURES, weight="n_lab")
 
 
 def monitoring_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,24 @@ def latest_date(spark: SparkSession, data_dir: str):
     return obs.latest_joined_period(raw(spark, data_dir), labels(spark, data_dir))
 
 
+def label_counts(spark: SparkSession, data_dir: str, by_target: bool = False, classes_only: bool = False) -> DataFrame:
+    """Labels per key (and per target): how many J rows each raw row stands for."""
+    lab = labels(spark, data_dir)
+    if classes_only:
+        lab = lab.where(F.col("target").isin(CLASSES))
+    cols = ["Id", "hour", *(["target"] if by_target else [])]
+    return lab.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_lab"))
+
+
+def weighted_labelled(spark: SparkSession, data_dir: str, by_target: bool = False, classes_only: bool = False) -> DataFrame:
+    """J without its pairs: each raw row once (per label target if asked) with weight n_lab.
+
+    Aggregates over J equal aggregates over these rows weighted by ``n_lab``; the label side is
+    reduced per key before the join, so a key with many labels is one row, not a product.
+    """
+    return raw(spark, data_dir).join(label_counts(spark, data_dir, by_target, classes_only), ["Id", "hour"])
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after all raw batches, one row per (Id, hour)."""
     return merged_features(raw(spark, data_dir))
@@ -92,17 +110,37 @@ def scoring_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(reference, current): a model's training rows against the scored latest day."""
-    reference = train_test(spark, data_dir).where(F.col("split") == "train")
-    return reference, scoring_day(spark, data_dir)
+    """(reference, current): a model's training rows against the scored latest day, weighted.
 
+    Both sides are reduced to one row per (key, target) with a weight ``w`` = raw rows of the
+    period times labels of that target; their features come from the feature table by key. This
+    equals the J rows of each side without forming J's pairs.
+    """
+    latest = latest_date(spark, data_dir)
+    hist = (F.col("date") < latest) | F.col("date").isNull()
+    day = F.col("date") == latest
+    per_key = raw(spark, data_dir).groupBy("Id", "hour").agg(
+        F.sum(F.when(hist, 1).otherwise(0)).alias("n_hist"), F.sum(F.when(day, 1).otherwise(0)).alias("n_day")
+    )
+    keyed = per_key.join(label_counts(spark, data_dir, by_target=True), ["Id", "hour"])
+    feats = features(spark, data_dir).select("Id", "hour", *FEATURES)
+    train = F.pmod(seeded_hash(SPLIT_SEED, "Id", "hour"), F.lit(10000)) < TRAIN_SHARE
+    reference = keyed.where(F.col("target").isin(CLASSES) & train).join(feats, ["Id", "hour"]).withColumn(
+        "w", F.col("n_hist") * F.col("n_lab"))
+    current = keyed.join(feats, ["Id", "hour"], "left").withColumn("w", F.col("n_day") * F.col("n_lab"))
+    return reference, current
 
-def own_feature_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(history, latest day) of J with each row's own doubled measurements as features (no lookup)."""
-    j = labelled(spark, data_dir)
+
+def own_feature_sides(spark: SparkSession, data_dir: str, weighted: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(history, latest day) of J with each row's own doubled measurements as features (no lookup).
+
+    Weighted (default): raw rows with ``n_lab``, the number of their labels, as weight ``w``.
+    """
     feats = [(F.col(m) * 2.0).alias(f) for m, f in zip(
         ["sepal_length", "sepal_width", "petal_length", "petal_width"], FEATURES)]
     latest = latest_date(spark, data_dir)
-    hist = obs.history_slice(j, latest=latest).select(*feats)
-    day = obs.latest_slice(j, latest=latest).select(*feats)
+    j = weighted_labelled(spark, data_dir) if weighted else labelled(spark, data_dir)
+    w = [F.col("n_lab").alias("w")] if weighted else []
+    hist = obs.history_slice(j, latest=latest).select(*feats, *w)
+    day = obs.latest_slice(j, latest=latest).select(*feats, *w)
     return hist, day
