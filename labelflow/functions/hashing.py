@@ -37,9 +37,15 @@ def hash_normal(seed, *cols) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
+def fast_uniform(seed, *cols) -> Column:
+    """A uniform draw in (0, 1) from xxhash64 of the seed and columns: cheap, repeatable, not SQL-portable."""
+    h = F.xxhash64(F.lit(str(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    return (F.pmod(h, F.lit(HASH_RANGE)).cast("double") + F.lit(0.5)) / F.lit(float(HASH_RANGE))
+
+
 def hash_poisson1(seed, *cols, max_count: int = 12) -> Column:
     """A Poisson(1) count by inverting its CDF at a hash uniform (bootstrap bag weights)."""
-    u = hash_uniform(seed, *cols)
+    u = fast_uniform(seed, *cols)
     cdf, term = 0.0, math.exp(-1.0)
     expr = F.lit(max_count)
     bounds = []

@@ -18,6 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -323,13 +325,15 @@ def ks_from_sketches(reference: DataFrame, current: DataFrame, columns: Sequence
 
 
 def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_periods: int = 20_000,
-             weight: str | None = None) -> DataFrame:
+             weight: str | None = None, buckets: int = 64) -> DataFrame:
     """KS of each period against all earlier periods, per column; the first period has no row.
 
-    Value counts are pivoted into one count per period (periods are few), prefix-summed over the
-    values with distributed running totals, and each period's statistic is evaluated only at its own
-    values (left and right limits), where the supremum of the CDF gap is attained. Work grows with
-    distinct values times periods, never with pairs of rows.
+    Rows are counted per (column, value, period) once. Values are cut into buckets at approximate
+    quantiles; the per-bucket totals (columns x buckets x periods numbers) give each bucket its
+    offsets, and inside a bucket one vectorised pass builds the (values x periods) cumulative
+    counts. Each period's statistic is evaluated only at its own values (left and right limits),
+    where the supremum of the CDF gap is attained. Work grows with distinct values times periods,
+    never with pairs of rows, and no task holds more than one bucket.
     """
     spark = df.sparkSession
     dated = df.where(F.col(period).isNotNull())
@@ -343,9 +347,6 @@ def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_pe
                         *[F.col(c).cast("double").alias(c) for c in columns])
     long = cast.unpivot(["_i", "_w"], list(columns), "feature", "value").where(is_number("value") & (F.col("_w") > 0))
     counts = materialize(long.groupBy("feature", "value", "_i").agg(F.sum("_w").alias("n")))
-    wide = counts.groupBy("feature", "value").pivot("_i", list(range(d))).agg(F.first("n"))
-    cnt_cols = [f"c{i}" for i in range(d)]
-    wide = wide.select("feature", "value", *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(f"c{i}") for i in range(d)])
     totals = small_rows(counts.groupBy("feature", "_i").agg(F.sum("n").alias("n")), len(columns) * d, "per-period totals")
     per = {(r["feature"], r["_i"]): r["n"] for r in totals}
     n_ref_arr, n_cur_arr = {}, {}
@@ -357,26 +358,45 @@ def daily_ks(df: DataFrame, columns: Sequence[str], period: str = "date", max_pe
             curs.append(cur)
             run += cur
         n_ref_arr[f], n_cur_arr[f] = refs, curs
-    cum = running_totals(wide, ["feature"], ["value"], cnt_cols)
-    arr_cum = F.array(*[F.col(f"cum_{c}") for c in cnt_cols])
-    arr_own = F.array(*[F.col(c) for c in cnt_cols])
-    nref_map = F.create_map(*[x for f in columns for x in (F.lit(f), F.array(*[F.lit(v) for v in n_ref_arr[f]]))])
-    ncur_map = F.create_map(*[x for f in columns for x in (F.lit(f), F.array(*[F.lit(v) for v in n_cur_arr[f]]))])
-    pts = cum.select(
-        "feature", F.posexplode(arr_own).alias("_i", "_own"), arr_cum.alias("_cum"), arr_own.alias("_ownarr"),
-    ).where((F.col("_own") > 0) & (F.col("_i") > 0))
-
-    def prefix(arr: str):
-        return F.aggregate(F.slice(F.col(arr), 1, F.col("_i")), F.lit(0).cast("long"), lambda a, x: a + x)
-
-    ref_le = prefix("_cum")
-    ref_lt = ref_le - prefix("_ownarr")
-    cur_le = F.element_at(F.col("_cum"), F.col("_i") + 1)
-    cur_lt = cur_le - F.col("_own")
-    nr = F.element_at(F.element_at(nref_map, F.col("feature")), F.col("_i") + 1).cast("double")
-    nc = F.element_at(F.element_at(ncur_map, F.col("feature")), F.col("_i") + 1).cast("double")
-    gap = F.greatest(F.abs(ref_le / nr - cur_le / nc), F.abs(ref_lt / nr - cur_lt / nc))
-    stats = pts.where(nr > 0).groupBy("feature", "_i").agg(F.max(gap).alias("statistic"))
+
+    # value buckets per feature at approximate quantiles; each bucket is one task's work
+    probs = [k / buckets for k in range(1, buckets)]
+    cuts = {r["feature"]: list(r["c"]) for r in small_rows(
+        counts.groupBy("feature").agg(F.percentile_approx("value", probs, 10_000).alias("c")), len(columns), "cuts")}
+    cut_map = F.create_map(*[x for f, c in cuts.items() for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in c]))])
+    tagged = counts.withColumn("_b", F.size(F.filter(F.element_at(cut_map, F.col("feature")), lambda c: c < F.col("value"))))
+    # per (feature, bucket) totals for each period: offsets of every bucket, a small table
+    btot = small_rows(tagged.groupBy("feature", "_b", "_i").agg(F.sum("n").alias("n")), len(columns) * buckets * d, "bucket totals")
+    bucket_grid = {}
+    for r in btot:
+        bucket_grid.setdefault(r["feature"], np.zeros((buckets, d), dtype=np.int64))[r["_b"], r["_i"]] += r["n"]
+    offsets = {f: np.vstack([np.zeros((1, d), dtype=np.int64), np.cumsum(g, axis=0)[:-1]]) for f, g in bucket_grid.items()}
+    nref = {f: np.asarray(v, dtype=float) for f, v in n_ref_arr.items()}
+    ncur = {f: np.asarray(v, dtype=float) for f, v in n_cur_arr.items()}
+
+    def bucket_gaps(pdf):
+        import pandas as pd
+
+        f, b = pdf["feature"].iloc[0], int(pdf["_b"].iloc[0])
+        vals, pos = np.unique(pdf["value"].to_numpy(), return_inverse=True)
+        own = np.zeros((len(vals), d), dtype=np.int64)
+        np.add.at(own, (pos, pdf["_i"].to_numpy()), pdf["n"].to_numpy())
+        cum = np.cumsum(own, axis=0) + offsets[f][b]          # rows <= v, per period
+        below = cum - own                                      # rows < v, per period
+        ref_le = np.cumsum(cum, axis=1) - cum                  # earlier periods only
+        ref_lt = np.cumsum(below, axis=1) - below
+        nr, nc = nref[f], ncur[f]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gap = np.maximum(np.abs(ref_le / nr - cum / nc), np.abs(ref_lt / nr - below / nc))
+        gap[(own == 0) | ~np.isfinite(gap)] = -1.0
+        gap[:, 0] = -1.0
+        best = gap.max(axis=0)
+        keep = np.nonzero(best >= 0)[0]
+        return pd.DataFrame({"feature": f, "_i": keep.astype("int32"), "statistic": best[keep]})
+
+    stats = tagged.groupBy("feature", "_b").applyInPandas(
+        bucket_gaps, "feature string, _i int, statistic double"
+    ).groupBy("feature", "_i").agg(F.max("statistic").alias("statistic"))
     grid_rows = [(day, f, i, k, n_ref_arr[f][i], n_cur_arr[f][i]) for i, day in enumerate(dates) if i > 0
                  for k, f in enumerate(columns)]
     grid = spark.createDataFrame(grid_rows, f"{period} date, feature string, _i int, _k int, n_ref bigint, n_cur bigint")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelflow.config import materialize
+from labelflow.config import ensure_checkpoint_dir, materialize
 from labelflow.functions.columns import CLASSES, is_number
 from labelflow.functions.hashing import hash_poisson1, seeded_hash
 from labelflow.functions.prefix import running_totals
@@ -55,9 +55,10 @@ def fit_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
 def forest(max_depth: int = 10, num_trees: int = 30, impurity: str = "gini", seed: int = 21,
            subset: str = "sqrt", weight_col: str | None = None) -> RandomForestClassifier:
+    # cached node ids and a larger statistics buffer let deep trees take fewer passes over the data
     rf = RandomForestClassifier(
         featuresCol=VECTOR, labelCol=LABEL, maxDepth=max_depth, numTrees=num_trees,
-        impurity=impurity, featureSubsetStrategy=subset, seed=seed,
+        impurity=impurity, featureSubsetStrategy=subset, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
     )
     if weight_col:
         rf.setWeightCol(weight_col)
@@ -72,6 +73,7 @@ def pipeline(features: Sequence[str], rf: RandomForestClassifier) -> Pipeline:
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "target", max_depth: int = 10,
                num_trees: int = 30, impurity: str = "gini", seed: int = 21) -> PipelineModel:
     """Fit a multiclass random forest on the complete rows of ``train``."""
+    ensure_checkpoint_dir(train.sparkSession)
     data = fit_rows(train, features, label)
     return pipeline(features, forest(max_depth, num_trees, impurity, seed)).fit(data)
 
@@ -98,7 +100,7 @@ def grid_settings(grid: dict | None = None) -> list[tuple[int, int, str]]:
 
 
 def grid_search(train: DataFrame, features: Sequence[str], label: str, row_id: Column, grid: dict | None = None,
-                folds: int = 5, seed: int = 21, parallelism: int = 4):
+                folds: int = 5, seed: int = 21, parallelism: int = 8):
     """Cross-validated accuracy per setting, the best marked (ties to the earlier), best refitted.
 
     Returns (results DataFrame, best PipelineModel, best setting).
@@ -136,7 +138,7 @@ def grid_search(train: DataFrame, features: Sequence[str], label: str, row_id: C
 
 
 def oob_accuracy(train: DataFrame, features: Sequence[str], label: str, row_id: Column, num_trees: int = 30,
-                 max_depth: int = 10, impurity: str = "gini", seed: int = 21, parallelism: int = 4) -> DataFrame:
+                 max_depth: int = 10, impurity: str = "gini", seed: int = 21, parallelism: int = 8) -> DataFrame:
     """Out-of-bag accuracy of a bagged forest grown tree by tree on Poisson(1) bootstrap weights.
 
     Each row's bag counts come from seeded hashes of its id, so the bags are repeatable; a row is
@@ -152,6 +154,7 @@ def oob_accuracy(train: DataFrame, features: Sequence[str], label: str, row_id:
         rf = RandomForestClassifier(
             featuresCol=VECTOR, labelCol=LABEL, maxDepth=max_depth, numTrees=1, impurity=impurity,
             featureSubsetStrategy="sqrt", bootstrap=False, subsamplingRate=1.0, seed=seed + t,
+            cacheNodeIds=True, maxMemoryInMB=1024,
             weightCol=f"_w{t}", predictionCol=f"_p{t}", rawPredictionCol=f"_raw{t}", probabilityCol=f"_prob{t}",
         )
         return rf.fit(vec.where(F.col(f"_w{t}") > 0))
