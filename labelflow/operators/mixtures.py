@@ -155,3 +155,23 @@ def synthesize(spark: SparkSession, catalogue: DataFrame, target_class="all", n:
         *[F.element_at("sample", i + 1).alias(m) for i, m in enumerate(measures)],
         F.col("label").cast("int").alias("target"),
     )
+
+
+def weighted_draw(spark: SparkSession, weights: DataFrame, n: int, seed: int = 7, category: str = "category",
+                  weight: str = "weight", max_categories: int = 100_000) -> DataFrame:
+    """Draw n categories with replacement in proportion to their weights: (draw, category).
+
+    The cumulative weights (one row per category) are broadcast after a size check; each draw is a
+    seeded hash uniform looked up in them, so the same seed gives the same draws on any cluster.
+    """
+    rows = small_rows(weights.where(F.col(weight) > 0).orderBy(category).select(category, weight), max_categories, "categories")
+    total = float(sum(r[weight] for r in rows))
+    table, cum = [], 0.0
+    for k, r in enumerate(rows):
+        lo = cum
+        cum += r[weight] / total
+        table.append((r[category], lo, 1.0 if k == len(rows) - 1 else cum))
+    cats = spark.createDataFrame(table, weights.select(category).schema.add("lo", "double").add("hi", "double"))
+    cats = bounded_broadcast(cats, max_categories, "categories")
+    draws = spark.range(n).withColumnRenamed("id", "draw").withColumn("_u", hash_uniform(f"{seed}:draw", "draw"))
+    return draws.join(cats, (draws._u >= cats.lo) & (draws._u < cats.hi)).select("draw", category)

@@ -72,10 +72,15 @@ def latest_slice(df: DataFrame, period: str = "date", latest: Column | None = No
     return df.where(F.col(period) == latest)
 
 
-def latest_hour_slice(df: DataFrame, period: str = "date", sub_period: str = "hour") -> DataFrame:
-    """Rows of the last (period, sub-period) pair, compared by period first; null periods ignored."""
+def latest_hour_slice(df: DataFrame, period: str = "date", sub_period: str = "hour", source: DataFrame | None = None) -> DataFrame:
+    """Rows of the last (period, sub-period) pair, compared by period first; null periods ignored.
+
+    ``source`` may give a smaller frame with the same (period, sub-period) maximum (for the label
+    join: raw rows reduced per key and kept when labelled), so the cut never forms the join's pairs.
+    """
+    base = source if source is not None else df
     top = (
-        df.where(F.col(period).isNotNull())
+        base.where(F.col(period).isNotNull())
         .select(F.max(F.struct(F.col(period).alias("p"), F.col(sub_period).alias("s"))).alias("m"))
     )
     p = top.select("m.p").scalar()
@@ -83,6 +88,13 @@ def latest_hour_slice(df: DataFrame, period: str = "date", sub_period: str = "ho
     return df.where((F.col(period) == p) & (F.col(sub_period) == s))
 
 
+def labelled_keys_periods(raw: DataFrame, labels: DataFrame, keys: Sequence[str] = KEYS, period: str = "date") -> DataFrame:
+    """Distinct (key, period) of raw rows whose key has a label: the periods the label join holds."""
+    keys = list(keys)
+    per = raw.select(*keys, period).where(F.col(period).isNotNull()).distinct()
+    return per.join(labels.select(*keys).distinct(), keys, "left_semi")
+
+
 def split_raw_labels(
     labelled: DataFrame, measures: Sequence[str] = MEASURES, label: str = "target"
 ) -> DataFrame:

@@ -48,7 +48,8 @@ def latest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_hour_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return obs.latest_hour_slice(specimen.labelled(spark, data_dir))
+    source = obs.labelled_keys_periods(specimen.raw(spark, data_dir), specimen.labels(spark, data_dir))
+    return obs.latest_hour_slice(specimen.labelled(spark, data_dir), source=source)
 
 
 def split_raw_labels(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:

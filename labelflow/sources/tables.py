@@ -49,3 +49,30 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def create_schema(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
+    """Create a catalog schema (database) if absent and describe it."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}`{where}")
+    return spark.sql(f"DESCRIBE SCHEMA EXTENDED `{name}`")
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def save_as_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None,
+                  path: str | None = None) -> None:
+    """Save a frame as a named catalog table (external when a path is given)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Give source columns usable names; names not in the frame are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})

@@ -268,3 +268,22 @@ def test_register_new_runs_numbers_after_existing(spark):
     ], RUN_EVENTS)
     got = {(r.name, r.version, r.run_id) for r in registry.register_new_runs(ev, mv).collect()}
     assert got == {("m", 11, "a"), ("m", 12, "b"), ("m", 13, "c"), ("new", 1, "z")}
+
+
+def test_weighted_draw_and_helpers(spark, tmp_path):
+    from labelflow.operators.mixtures import weighted_draw
+    from labelflow.sources.documents import read_json_documents
+    from labelflow.sources.tables import rename_columns
+
+    w = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 0.0)], "category string, weight double")
+    draws = weighted_draw(spark, w, 4000, seed=1)
+    counts = {r.category: r["count"] for r in draws.groupBy("category").count().collect()}
+    assert sum(counts.values()) == 4000 and "c" not in counts
+    assert 0.2 < counts["a"] / 4000 < 0.3
+    again = {tuple(r) for r in weighted_draw(spark, w.repartition(3), 4000, seed=1).collect()}
+    assert again == {tuple(r) for r in draws.collect()}
+    (tmp_path / "a.json").write_text('{"storage": {"format": "parquet"}}')
+    (tmp_path / "b.json").write_text('{"broken": ')  # made-up broken document for the test
+    docs = {r.path.rsplit("/", 1)[-1]: r.doc for r in read_json_documents(spark, str(tmp_path / "*.json")).collect()}
+    assert docs["b.json"] is None and docs["a.json"] is not None
+    assert rename_columns(w, {"weight": "w", "nope": "x"}).columns == ["category", "w"]
