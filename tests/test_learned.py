@@ -153,3 +153,85 @@ def test_incremental_scoring_bag_equals_raw(spark, medium_dir):
     got = out.drop("prediction")
     assert got.count() == raw.count()
     assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
+
+
+def test_run_log_against_brute_force(spark, odd_dir):
+    from labelflow.plans import registry as plans_registry
+
+    events = spark.read.parquet(f"{odd_dir}/run_events.parquet").toPandas()
+    want = {}
+    for run_id, g in events.sort_values("seq").groupby("run_id"):
+        m, p, t = {}, {}, {}
+        for r in g.itertuples():
+            if r.kind == "metric":
+                m[r.key] = r.metric
+            elif r.kind == "param":
+                p[r.key] = r.tag
+            elif r.kind == "tag":
+                t[r.key] = r.tag
+        want[run_id] = (g.experiment.iloc[0], m, p, t, len(g))
+    got = plans_registry.run_log(spark, odd_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        exp, m, p, t, n = want[r.run_id]
+        assert (r.experiment, r.params, r.tags, r.n_events) == (exp, p, t, n)
+        assert set(r.metrics) == set(m)
+        for k, v in m.items():
+            a = r.metrics[k]
+            assert (a is None and (v is None or math.isnan(v))) or (a is not None and (math.isnan(a) and math.isnan(v) or a == v))
+
+
+def test_mixture_sample_laws(spark, medium_dir):
+    mix = catalog.class_mixture_fit(spark, medium_dir)
+    from labelflow.operators.mixtures import sample_mixtures
+
+    n = 400
+    drawn = sample_mixtures(spark, mix, n, seed=11)
+    again = sample_mixtures(spark, mix.repartition(5), n, seed=11)
+    assert drawn.count() == 3 * n
+    assert sorted(map(str, drawn.collect())) == sorted(map(str, again.collect()))
+    params = mix.collect()
+    for label in (0, 1, 2):
+        comps = [r for r in params if r.label == label]
+        w = np.array([r.weight for r in comps])
+        mu = np.array([r.mean for r in comps])
+        mean = (w[:, None] * mu).sum(0)
+        second = sum(wk * (np.array(r.cov) + np.outer(m, m)) for wk, r, m in zip(w, comps, mu))
+        var = np.diag(second) - mean ** 2
+        rows = np.array([r.sample for r in drawn.where(F.col("label") == label).collect()])
+        assert len(rows) == n
+        assert np.all(np.abs(rows.mean(0) - mean) <= 5 * np.sqrt(var / n))
+        used = {r.component for r in drawn.where(F.col("label") == label).select("component").distinct().collect()}
+        assert all(comps[c].weight > 0 for c in used)
+
+
+def test_synthesized_means_near_catalogue(spark, medium_dir):
+    n = 200
+    out = catalog.synthesize_labeled(spark, medium_dir, n=n).toPandas()
+    cat = spark.read.parquet(f"{medium_dir}/specimen_catalog.parquet").toPandas()
+    cols = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
+    cat = cat[cat.label.isin([0.0, 1.0, 2.0])].dropna(subset=cols)
+    for c in (0, 1, 2):
+        ref = cat[cat.label == c][cols]
+        got = out[out.target == c][cols]
+        assert len(got) == n
+        assert np.all(np.abs(got.mean() - ref.mean()) <= 5 * ref.std(ddof=0) / math.sqrt(n))
+
+
+def test_drift_section_round_trip(spark, medium_dir):
+    import json
+
+    got = {r.report_id: r for r in monitoring.drift_section_extract(spark, medium_dir).collect()}
+    bodies = spark.read.parquet(f"{medium_dir}/profile_reports.parquet").collect()
+    for b in bodies:
+        try:
+            doc = json.loads(b.body) if b.body is not None else None
+        except ValueError:
+            doc = None
+        member = doc.get("data_drift") if isinstance(doc, dict) else None
+        r = got[b.report_id]
+        if member is None:
+            assert r.section is None
+        else:
+            assert json.loads(r.section) == member
+            assert r.dataset_drift == member["data"]["metrics"].get("dataset_drift")
