@@ -12,6 +12,7 @@ task.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from labelflow.functions.columns import FEATURES, MEASURES, clean_number, scaled
 from labelflow.functions.prefix import dense_rank_values, running_totals
 from labelflow.functions.summaries import bounded_broadcast
 from labelflow.sources.schemas import COMMIT_LOG
-from labelflow.sources.versioned import now_utc, read_if_exists
+from labelflow.sources.versioned import COMMIT_COLUMN, logged_rows, now_utc, read_if_exists
 
 KEYS = ["Id", "hour"]
 
@@ -220,7 +221,8 @@ class FeatureTable:
         if schema is None:
             from labelflow.sources.schemas import FEATURE_TABLE
             from pyspark.sql import types as T
-            schema = T.StructType([*FEATURE_TABLE.fields, T.StructField("_version", T.LongType())])
+            schema = T.StructType([*FEATURE_TABLE.fields, T.StructField("_version", T.LongType()),
+                                   T.StructField(COMMIT_COLUMN, T.StringType())])
         return self.spark.createDataFrame([], schema)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -231,7 +233,10 @@ class FeatureTable:
         v = latest if version is None else int(version)
         if v < 0 or v > latest:
             raise ValueError(f"version {v} does not exist (latest is {latest})")
-        changes = self._changes().where(F.col("_version") <= v)
+        if v < 0 or v > latest:
+            raise ValueError(f"version {v} does not exist (latest is {latest})")
+        log = self.history().where(F.col("version") <= v)
+        changes = logged_rows(self._changes().where(F.col("_version") <= v), log)
         merged = merge_latest(changes, self.keys, self.order_col or "_version")
         return merged.drop("_version")
 
@@ -267,6 +272,7 @@ class FeatureTable:
         keys, oc = self.keys, self.order_col
         latest = self.latest_version()
         base = 0 if latest is None else latest + 1
+        commit = uuid.uuid4().hex
         valid = rows.where(keys_present(keys))
         if one_version:
             tagged = valid.withColumn("_version", F.lit(base).cast("bigint"))
@@ -282,20 +288,20 @@ class FeatureTable:
         cols = [*keys, self.partition_col, oc, *[c for c in tagged.columns if c not in (*keys, self.partition_col, oc, "_version")], "_version"]
         # rebalance: adaptive execution splits a hot date across tasks and packs small ones together,
         # so a commit writes few files per date partition without sending a whole date to one task
-        out = tagged.select(*cols)
+        out = tagged.select(*cols).withColumn(COMMIT_COLUMN, F.lit(commit))
         out.hint("rebalance", self.partition_col).write.mode("append").partitionBy(
             self.partition_col
         ).parquet(self.changes_path)
 
         # commit log: rows brought and keys after each new version
         changes = self._changes(out.schema)
-        written = changes.where(F.col("_version") >= base)
+        written = changes.where((F.col("_version") >= base) & (F.col(COMMIT_COLUMN) == commit))
         per_version = versions.withColumnRenamed(oc, "batch_id").join(
             written.groupBy("_version").agg(F.count(F.lit(1)).alias("rows_in")), "_version", "left"
         ).fillna(0, ["rows_in"])
         first_seen = written.groupBy(*keys).agg(F.min("_version").alias("_first"))
         if latest is not None:
-            old_keys = changes.where(F.col("_version") < base).select(*keys)
+            old_keys = logged_rows(changes.where(F.col("_version") < base), self.history()).select(*keys)
             first_seen = first_seen.join(old_keys, keys, "left_anti")
             keys_before = self.history().where(F.col("version") == latest).first()["keys_after"]
         else:
@@ -314,6 +320,7 @@ class FeatureTable:
             F.col("rows_in").cast("bigint").alias("rows_in"),
             (F.col("cum_new_keys") + F.lit(keys_before)).cast("bigint").alias("keys_after"),
             F.lit(ts).cast("timestamp").alias("committed_at"),
+            F.lit(commit).alias("commit_id"),
         )
         log.write.mode("append").parquet(self.commits_path)
         if latest is None:

@@ -12,6 +12,7 @@ from labelflow.operators.features import FeatureTable, feature_lookup as _lookup
 from labelflow.plans import specimen
 
 TABLE_COLUMNS = ["Id", "hour", "date", "batch_id", *FEATURES]
+HISTORY_COLUMNS = ["version", "batch_id", "operation", "rows_in", "keys_after", "committed_at"]
 DESCRIPTION = "Scaled specimen features keyed by (Id, hour), partitioned by ingest date"
 
 
@@ -29,7 +30,7 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table's commits, newest first, when every raw batch is one upsert."""
-    return build_feature_table(spark, data_dir).history()
+    return build_feature_table(spark, data_dir).history().select(*HISTORY_COLUMNS)
 
 
 def feature_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

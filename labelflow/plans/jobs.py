@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.config import materialize, new_work_dir
-from labelflow.functions.columns import CLASSES, FEATURES, MEASURES, decode_label
+from labelflow.functions.columns import FEATURES, MEASURES, decode_label
 from labelflow.operators import drift, metrics, models, registry, splits
 from labelflow.operators import observations as obs
 from labelflow.operators.features import FeatureTable, feature_lookup, feature_rows, key_violations, keys_present
 from labelflow.plans import specimen
 from labelflow.plans.features import DESCRIPTION
-from labelflow.sources.schemas import MODEL_VERSIONS, RUN_EVENTS
+from labelflow.sources.schemas import MODEL_VERSIONS
 from labelflow.sources.tables import read_table
 from labelflow.sources.versioned import VersionedTable, now_utc
 

@@ -14,7 +14,7 @@ from labelflow.operators.features import scaled_features as _scaled
 from labelflow.plans import specimen
 from labelflow.sources import validation
 from labelflow.sources.schemas import OBSERVATION_LABELS, RAW_OBSERVATIONS
-from labelflow.sources.tables import read_table, row_counts, table_path, union_by_name
+from labelflow.sources.tables import row_counts, table_path, union_by_name
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

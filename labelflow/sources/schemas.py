@@ -37,11 +37,12 @@ JOB_CONFIGS = _struct(("conf_id", _L), ("env", _S), ("job", _S), ("body", _S))
 
 FEATURE_TABLE = _struct(("Id", _S), ("hour", _I), ("date", _DT), ("batch_id", _L), *FEATURE_FIELDS)
 VERSION_LOG = _struct(
-    ("version", _L), ("operation", _S), ("row_count", _L), ("committed_at", _TS), ("schema", _S)
+    ("version", _L), ("operation", _S), ("row_count", _L), ("committed_at", _TS), ("schema", _S),
+    ("commit_id", _S),
 )
 COMMIT_LOG = _struct(
     ("version", _L), ("batch_id", _L), ("operation", _S), ("rows_in", _L), ("keys_after", _L),
-    ("committed_at", _TS),
+    ("committed_at", _TS), ("commit_id", _S),
 )
 
 TABLES = {

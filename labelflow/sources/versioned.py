@@ -1,6 +1,9 @@
 """Versioned tables on plain Parquet in a shared folder.
 
 A ``VersionedTable`` keeps every write as a ``_table_version=N`` partition and a commit log beside it.
+Rows carry the id of the write that made them and readers keep only ids found in the log, so
+files of a write that failed before its log line are never read, even if a later write reuses
+the version number.
 An overwrite starts a new base; an append adds rows on top of the current version. Reading
 version ``v`` prunes to the partitions from the last overwrite up to ``v``, so old versions stay
 readable and never change. Only versions present in the log are visible; one writer at a time.
@@ -10,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +42,17 @@ def now_utc() -> _dt.datetime:
 
 
 VERSION_COLUMN = "_table_version"
+COMMIT_COLUMN = "_commit"
+
+
+def logged_rows(data: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows whose write id is in the log.
+
+    The log has one line per write operation, so its size follows the number of writes, not the
+    data; its distinct ids are broadcast to a semi join.
+    """
+    ids = log.select(F.col("commit_id").alias(COMMIT_COLUMN)).distinct()
+    return data.join(F.broadcast(ids), COMMIT_COLUMN, "left_semi").drop(COMMIT_COLUMN)
 
 
 class VersionedTable:
@@ -81,21 +96,24 @@ class VersionedTable:
             schema_json = self.history().where(F.col("version") == v).first()["schema"]
             return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
         vc = F.col(VERSION_COLUMN)
-        return data.where((vc >= base) & (vc <= v)).drop(VERSION_COLUMN)
+        log = self.history().where((F.col("version") >= base) & (F.col("version") <= v))
+        return logged_rows(data.where((vc >= base) & (vc <= v)), log).drop(VERSION_COLUMN)
 
     def _commit(self, df: DataFrame, operation: str) -> int:
         latest = self.latest_version()
         v = 0 if latest is None else latest + 1
-        df.withColumn(VERSION_COLUMN, F.lit(v).cast("bigint")).write.mode("append").partitionBy(
-            VERSION_COLUMN
-        ).parquet(self.data_path)
+        commit = uuid.uuid4().hex
+        df.withColumn(COMMIT_COLUMN, F.lit(commit)).withColumn(VERSION_COLUMN, F.lit(v).cast("bigint")).write.mode(
+            "append"
+        ).partitionBy(VERSION_COLUMN).parquet(self.data_path)
         stored = read_if_exists(self.spark, self.data_path)
-        written = 0 if stored is None else stored.where(F.col(VERSION_COLUMN) == v).count()
+        written = 0 if stored is None else stored.where(
+            (F.col(VERSION_COLUMN) == v) & (F.col(COMMIT_COLUMN) == commit)).count()
         if operation == "append" and latest is not None:
             prev = self.history().where(F.col("version") == latest).first()["row_count"]
             written += prev
         log_row = self.spark.createDataFrame(
-            [(v, operation, int(written), now_utc(), df.schema.json())], VERSION_LOG
+            [(v, operation, int(written), now_utc(), df.schema.json(), commit)], VERSION_LOG
         )
         log_row.coalesce(1).write.mode("append").parquet(self.log_path)
         return v

@@ -287,3 +287,26 @@ def test_weighted_draw_and_helpers(spark, tmp_path):
     docs = {r.path.rsplit("/", 1)[-1]: r.doc for r in read_json_documents(spark, str(tmp_path / "*.json")).collect()}
     assert docs["b.json"] is None and docs["a.json"] is not None
     assert rename_columns(w, {"weight": "w", "nope": "x"}).columns == ["category", "w"]
+
+
+def test_rows_of_an_unlogged_write_are_never_read(spark, tmp_path):
+    import uuid
+
+    from labelflow.sources.versioned import VersionedTable
+
+    table = FeatureTable(spark, str(tmp_path / "ft"))
+    table.upsert(feature_rows(spark.createDataFrame([raw_row("a", 1, D1, 10, 1.0)], RAW_OBSERVATIONS)))
+    # a write that stored rows as version 1 and failed before its log line
+    orphan = feature_rows(spark.createDataFrame([raw_row("z", 1, D1, 99, 5.0)], RAW_OBSERVATIONS))
+    orphan.withColumn("_version", F.lit(1).cast("bigint")).withColumn("_commit", F.lit(uuid.uuid4().hex)).write.mode(
+        "append").partitionBy("date").parquet(table.changes_path)
+    table.upsert(feature_rows(spark.createDataFrame([raw_row("b", 1, D1, 20, 2.0)], RAW_OBSERVATIONS)))
+    assert sorted(r.Id for r in table.read().collect()) == ["a", "b"]
+    assert [r.keys_after for r in table.history().collect()] == [2, 1]
+
+    vt = VersionedTable(spark, str(tmp_path / "vt"))
+    vt.overwrite(spark.createDataFrame([(1,)], "x int"))
+    spark.createDataFrame([(7, "lost")], "x int, _commit string").write.mode("append").parquet(f"{vt.data_path}/_table_version=1")
+    vt.append(spark.createDataFrame([(2,)], "x int"))
+    assert sorted(r.x for r in vt.read().collect()) == [1, 2]
+    assert sorted(r.x for r in vt.read(0).collect()) == [1]
