@@ -310,3 +310,21 @@ def test_rows_of_an_unlogged_write_are_never_read(spark, tmp_path):
     vt.append(spark.createDataFrame([(2,)], "x int"))
     assert sorted(r.x for r in vt.read().collect()) == [1, 2]
     assert sorted(r.x for r in vt.read(0).collect()) == [1]
+
+
+def test_unit_anomalies_flag_a_millimetre_batch(spark):
+    from labelflow.plans.quality import unit_anomalies
+
+    rnd = random.Random(4)
+    rows = []
+    for b in (1, 2, 3):
+        scale = 10.0 if b == 2 else 1.0
+        for i in range(200):
+            v = round(rnd.uniform(1.0, 7.0) * scale, 2)
+            rows.append((f"k{b}-{i}", v, v / 2, v, v / 3, D1, 1, b, None))
+    rows.append(("k-bad", -1.0, float("nan"), None, 0.0, D1, 1, 1, None))  # sentinel, NaN, null, zero
+    out = {r.batch_id: r for r in unit_anomalies(spark.createDataFrame(rows, RAW_OBSERVATIONS)).collect()}
+    assert out[2].millimetres and not out[1].millimetres and not out[3].millimetres
+    assert out[1].n_rows == 201
+    # the millimetre batch is a third of these rows, which lifts the log-wide median a little
+    assert 5 < out[2].ratio_sepal_length < 12
