@@ -382,11 +382,25 @@ stats AS (SELECT s.*, s.w / greatest(coalesce(s.sd, 0), 0.001) AS wn,
           FROM stats0 s)"""
 
 
+# Abramowitz-Stegun erfc and the closed-form chi-square upper tail for 1..4 degrees of freedom
+
+
+def erfc_sql(z: str) -> str:
+    t = f"(1.0 / (1.0 + 0.3275911 * ({z})))"
+    return (f"({t} * (0.254829592 + {t} * (-0.284496736 + {t} * (1.421413741 + {t} * (-1.453152027 + {t} * 1.061405429))))"
+            f" * exp(-({z}) * ({z})))")
+
+
+CHI_P = f"""CASE chi_df
+    WHEN 1 THEN {erfc_sql('sqrt(chi / 2)')}
+    WHEN 2 THEN exp(-chi / 2)
+    WHEN 3 THEN {erfc_sql('sqrt(chi / 2)')} + sqrt(2 * chi / pi()) * exp(-chi / 2)
+    WHEN 4 THEN exp(-chi / 2) * (1 + chi / 2) END"""
 CHI_CRIT = "CASE chi_df WHEN 1 THEN 3.841 WHEN 2 THEN 5.991 WHEN 3 THEN 7.815 WHEN 4 THEN 9.488 WHEN 5 THEN 11.070 END"
 SUMMARY = f""", verdict AS (SELECT feature, pos,
    CASE WHEN n_ref <= 1000 AND nd <= 5 THEN 'chi_square' WHEN n_ref <= 1000 THEN 'ks' WHEN nd <= 5 THEN 'jensen_shannon' ELSE 'wasserstein' END AS test,
    CASE WHEN n_ref <= 1000 AND nd <= 5 THEN chi WHEN n_ref <= 1000 THEN ks WHEN nd <= 5 THEN js ELSE wn END AS statistic,
-   CASE WHEN n_ref <= 1000 AND nd > 5 THEN p END AS p_ks,
+   CASE WHEN n_ref <= 1000 AND nd <= 5 THEN {CHI_P} WHEN n_ref <= 1000 THEN p END AS p_ks,
    coalesce(CASE WHEN n_ref <= 1000 AND nd <= 5 THEN chi > {CHI_CRIT} WHEN n_ref <= 1000 THEN p < 0.05 WHEN nd <= 5 THEN js >= 0.1 ELSE wn >= 0.1 END, false) AS drifted
    FROM stats)"""
 

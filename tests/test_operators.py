@@ -328,3 +328,24 @@ def test_unit_anomalies_flag_a_millimetre_batch(spark):
     assert out[1].n_rows == 201
     # the millimetre batch is a third of these rows, which lifts the log-wide median a little
     assert 5 < out[2].ratio_sepal_length < 12
+
+
+@pytest.mark.parametrize("values", [([1, 2, 3], [1, 2, 3, 3]), (list(range(40)), list(range(10, 60)))])
+def test_small_sample_verdicts_match_sql(spark, values):
+    import duckdb
+
+    from labelflow.plans.sql import SUMMARY, _drift_stats
+
+    rnd = random.Random(2)
+    ref = [(float(rnd.choice(values[0])), float(rnd.choice([1, 2]))) for _ in range(300)]
+    cur = [(float(rnd.choice(values[1])), float(rnd.choice([1, 2, 2, 2, 2]))) for _ in range(200)]
+    r = spark.createDataFrame(ref, "a double, b double")
+    c = spark.createDataFrame(cur, "a double, b double")
+    got = {x.feature: (x.test, round(x.statistic, 9), x.p_value and round(x.p_value, 7), x.drifted)
+           for x in drift.summarize(drift.drift_statistics(r, c, ["a", "b"])).collect()}
+    con = duckdb.connect()
+    con.execute("CREATE TABLE ref AS SELECT * FROM (VALUES " + ",".join(f"({a},{b})" for a, b in ref) + ") t(a, b)")
+    con.execute("CREATE TABLE cur AS SELECT * FROM (VALUES " + ",".join(f"({a},{b})" for a, b in cur) + ") t(a, b)")
+    sql = "WITH " + _drift_stats(["a", "b"]) + SUMMARY + " SELECT feature, test, statistic, p_ks, drifted FROM verdict"
+    want = {x[0]: (x[1], round(x[2], 9), x[3] and round(x[3], 7), x[4]) for x in con.execute(sql).fetchall()}
+    assert got == want
