@@ -185,6 +185,8 @@ class FeatureTable:
         self.changes_path = f"{self.path}/changes"
         self.commits_path = f"{self.path}/_commits"
         self.meta_path = f"{self.path}/_meta"
+        self.snapshots_path = f"{self.path}/snapshots"
+        self.snapshot_log_path = f"{self.path}/_snapshots"
 
     # -- metadata -------------------------------------------------------------------------------
     def exists(self) -> bool:
@@ -225,21 +227,50 @@ class FeatureTable:
                                    T.StructField(COMMIT_COLUMN, T.StringType())])
         return self.spark.createDataFrame([], schema)
 
+    def _snapshot_at_or_below(self, v: int) -> tuple[int, str] | None:
+        log = read_if_exists(self.spark, self.snapshot_log_path, "version bigint, path string")
+        if log is None:
+            return None
+        row = log.where(F.col("version") <= v).orderBy(F.desc("version")).first()
+        return None if row is None else (row["version"], row["path"])
+
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version (default latest): per key, the newest row among commits <= v."""
+        """The table as of a version (default latest): per key, the newest row among commits <= v.
+
+        Reading starts from the newest compacted snapshot at or below v, so only commits after it
+        are merged.
+        """
         latest = self.latest_version()
         if latest is None:
             raise ValueError(f"feature table at {self.path} does not exist")
         v = latest if version is None else int(version)
         if v < 0 or v > latest:
             raise ValueError(f"version {v} does not exist (latest is {latest})")
-        if v < 0 or v > latest:
-            raise ValueError(f"version {v} does not exist (latest is {latest})")
-        log = self.history().where(F.col("version") <= v)
-        changes = logged_rows(self._changes().where(F.col("_version") <= v), log)
+        snap = self._snapshot_at_or_below(v)
+        start = -1 if snap is None else snap[0]
+        log = self.history().where((F.col("version") > start) & (F.col("version") <= v))
+        recent = (F.col("_version") > start) & (F.col("_version") <= v)
+        changes = logged_rows(self._changes().where(recent), log)
+        if snap is not None:
+            base = self.spark.read.parquet(snap[1]).withColumn("_version", F.lit(start).cast("bigint"))
+            changes = base.unionByName(changes)
         merged = merge_latest(changes, self.keys, self.order_col or "_version")
         return merged.drop("_version")
 
+    def compact(self, version: int | None = None) -> int:
+        """Write the merged table at a version (default latest) as a snapshot; returns that version.
+
+        Later reads at or above it merge only the commits after it; older versions stay readable
+        from the change log. Nothing is deleted.
+        """
+        v = self.latest_version() if version is None else int(version)
+        path = f"{self.snapshots_path}/v{v}-{uuid.uuid4().hex[:8]}"
+        self.read(v).hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(
+            self.partition_col).parquet(path)
+        self.spark.createDataFrame([(v, path)], "version bigint, path string").write.mode("append").parquet(
+            self.snapshot_log_path)
+        return v
+
     # -- writes ---------------------------------------------------------------------------------
     def create(self, batch: DataFrame) -> DataFrame:
         """Create the table from one batch after the key check; returns the violations (empty if clean).
@@ -301,7 +332,7 @@ class FeatureTable:
         ).fillna(0, ["rows_in"])
         first_seen = written.groupBy(*keys).agg(F.min("_version").alias("_first"))
         if latest is not None:
-            old_keys = logged_rows(changes.where(F.col("_version") < base), self.history()).select(*keys)
+            old_keys = self.read(latest).select(*keys)
             first_seen = first_seen.join(old_keys, keys, "left_anti")
             keys_before = self.history().where(F.col("version") == latest).first()["keys_after"]
         else:

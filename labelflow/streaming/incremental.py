@@ -87,12 +87,18 @@ def ingest_stream(
     once: bool = True,
     every: str = "30 minutes",
     max_files: int | None = None,
+    compact_every: int = 48,
 ):
-    """Upsert each arriving micro-batch of raw rows into the feature table by key."""
+    """Upsert each arriving micro-batch of raw rows into the feature table by key.
+
+    Every ``compact_every`` commits the table is compacted, so reads merge a bounded tail.
+    """
     stream = read_log_stream(spark, source, schema, max_files)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(feature_rows(batch), check_keys=False)
+        version = table.upsert(feature_rows(batch), check_keys=False)
+        if compact_every and version and version % compact_every == 0:
+            table.compact(version)
 
     return _trigger(
         stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), once, every

@@ -349,3 +349,19 @@ def test_small_sample_verdicts_match_sql(spark, values):
     sql = "WITH " + _drift_stats(["a", "b"]) + SUMMARY + " SELECT feature, test, statistic, p_ks, drifted FROM verdict"
     want = {x[0]: (x[1], round(x[2], 9), x[3] and round(x[3], 7), x[4]) for x in con.execute(sql).fetchall()}
     assert got == want
+
+
+def test_compaction_keeps_every_version(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path / "ft"))
+    rows = spark.createDataFrame([
+        raw_row("a", 1, D1, 10, 1.0), raw_row("b", 1, D1, 10, 2.0), raw_row("a", 1, D2, 20, 3.0),
+        raw_row("c", 2, D2, 30, 4.0), raw_row("b", 1, D3, 40, 5.0),
+    ], RAW_OBSERVATIONS)
+    table.apply_batches(feature_rows(rows))
+    before = {v: sorted(map(tuple, table.read(v).collect())) for v in range(4)}
+    table.compact(2)
+    table.upsert(feature_rows(spark.createDataFrame([raw_row("d", 3, D3, 50, 6.0)], RAW_OBSERVATIONS)))
+    for v in range(4):
+        assert sorted(map(tuple, table.read(v).collect())) == before[v]
+    assert sorted(r.Id for r in table.read().collect()) == ["a", "b", "c", "d"]
+    assert table.history().first().keys_after == 4
