@@ -54,12 +54,18 @@ def running_totals(
     data = df if group_cols else df.withColumn("_grp", F.lit(0))
 
     probs = [i / buckets for i in range(1, buckets)]
-    splits = data.groupBy(*g).agg(
-        F.percentile_approx(F.col(bucket_col).cast("double"), probs, 10_000).alias("_splits")
-    )
-    tagged = data.join(bounded_broadcast(splits, max_groups, "quantile cuts per group"), g).withColumn(
-        "_b", _bucket_expr(F.col(bucket_col).cast("double"), F.col("_splits"))
-    ).drop("_splits")
+    cuts = F.percentile_approx(F.col(bucket_col).cast("double"), probs, 10_000)
+    value = F.col(bucket_col).cast("double")
+    if group_cols:
+        splits = data.groupBy(*g).agg(cuts.alias("_splits"))
+        tagged = data.join(bounded_broadcast(splits, max_groups, "quantile cuts per group"), g).withColumn(
+            "_b", _bucket_expr(value, F.col("_splits"))
+        ).drop("_splits")
+    else:
+        # one group: its buckets - 1 cut points are brought back as literals, no join at all
+        points = data.select(cuts).first()[0] or []
+        lits = F.array(*[F.lit(float(x)) for x in points]) if points else F.array().cast("array<double>")
+        tagged = data.withColumn("_b", _bucket_expr(value, lits))
 
     totals = tagged.groupBy(*g, "_b").agg(
         *[agg(v).alias(f"_t_{v}") for v in value_cols],

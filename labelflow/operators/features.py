@@ -61,14 +61,15 @@ def minmax_features(
 
     The fit is a one-row aggregate joined back as a scalar subquery; nulls and NaN pass through.
     """
-    fit = df.agg(
+    fit = df.agg(F.struct(
         *[F.min(clean_number(m)).alias(f"{m}__min") for m in measures],
         *[F.max(clean_number(m)).alias(f"{m}__max") for m in measures],
-    )
+    ).alias("fit"))
+    params = fit.select("fit").scalar()  # one subquery, reused for every bound
     cols = []
     for m, f in zip(measures, features):
-        lo = fit.select(f"{m}__min").scalar()
-        hi = fit.select(f"{m}__max").scalar()
+        lo = params.getField(f"{m}__min")
+        hi = params.getField(f"{m}__max")
         x = F.col(m)
         span = hi - lo
         val = F.when(F.isnan(x), x).when(span == 0, F.lit(0.0)).otherwise(F.try_divide(x - lo, span))

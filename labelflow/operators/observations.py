@@ -83,9 +83,8 @@ def latest_hour_slice(df: DataFrame, period: str = "date", sub_period: str = "ho
         base.where(F.col(period).isNotNull())
         .select(F.max(F.struct(F.col(period).alias("p"), F.col(sub_period).alias("s"))).alias("m"))
     )
-    p = top.select("m.p").scalar()
-    s = top.select("m.s").scalar()
-    return df.where((F.col(period) == p) & (F.col(sub_period) == s))
+    m = top.select("m").scalar()  # one subquery, reused for both parts
+    return df.where((F.col(period) == m.getField("p")) & (F.col(sub_period) == m.getField("s")))
 
 
 def labelled_keys_periods(raw: DataFrame, labels: DataFrame, keys: Sequence[str] = KEYS, period: str = "date") -> DataFrame:

@@ -22,12 +22,13 @@ def unit_anomalies(raw: DataFrame, measures=MEASURES, low: float = 5.0, high: fl
     the wrong unit (millimetres instead of centimetres). Medians are quantile sketches built with
     partial aggregation, so a batch holding a large share of the rows never sits in one task.
     """
-    overall = raw.agg(*[F.percentile_approx(_positive(m), 0.5, accuracy).alias(m) for m in measures])
+    overall = raw.agg(F.struct(*[F.percentile_approx(_positive(m), 0.5, accuracy).alias(m) for m in measures]).alias("o"))
+    medians = overall.select("o").scalar()
     per_batch = raw.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.percentile_approx(_positive(m), 0.5, accuracy).alias(f"_med_{m}") for m in measures],
     )
-    ratios = [F.try_divide(F.col(f"_med_{m}"), overall.select(m).scalar()).alias(f"ratio_{m}") for m in measures]
+    ratios = [F.try_divide(F.col(f"_med_{m}"), medians.getField(m)).alias(f"ratio_{m}") for m in measures]
     out = per_batch.select("batch_id", F.col("n_rows").cast("bigint"), *ratios)
     in_range = sum(
         (F.coalesce((F.col(f"ratio_{m}") >= low) & (F.col(f"ratio_{m}") <= high), F.lit(False))).cast("int")
