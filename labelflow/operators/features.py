@@ -201,7 +201,7 @@ class FeatureTable:
             "description": self.description,
         }
         self.spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "overwrite"
+            "ignore"
         ).text(self.meta_path)
 
     def history(self) -> DataFrame:
@@ -266,7 +266,7 @@ class FeatureTable:
         """
         v = self.latest_version() if version is None else int(version)
         path = f"{self.snapshots_path}/v{v}-{uuid.uuid4().hex[:8]}"
-        self.read(v).hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(
+        self.read(v).hint("rebalance", self.partition_col).write.mode("errorifexists").partitionBy(
             self.partition_col).parquet(path)
         self.spark.createDataFrame([(v, path)], "version bigint, path string").write.mode("append").parquet(
             self.snapshot_log_path)

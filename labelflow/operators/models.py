@@ -195,13 +195,16 @@ def oob_accuracy(train: DataFrame, features: Sequence[str], label: str, row_id:
 
 # -- packaging -----------------------------------------------------------------------------------
 def save_package(model: PipelineModel, path: str, spec: dict, input_schema: T.StructType, example: DataFrame) -> None:
-    """Save the model with its feature lookups, input schema and an input example beside it."""
+    """Save the model with its feature lookups, input schema and an input example beside it.
+
+    The folder must be new: nothing already there is replaced.
+    """
     spark = example.sparkSession
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     meta = dict(spec)
     meta["input_schema"] = json.loads(input_schema.json())
-    spark.createDataFrame([(json.dumps(meta),)], "spec string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
-    example.limit(5).coalesce(1).write.mode("overwrite").json(f"{path}/input_example")
+    spark.createDataFrame([(json.dumps(meta),)], "spec string").coalesce(1).write.mode("errorifexists").text(f"{path}/spec")
+    example.limit(5).coalesce(1).write.mode("errorifexists").json(f"{path}/input_example")
 
 
 def load_package(spark, path: str) -> tuple[PipelineModel, dict]:

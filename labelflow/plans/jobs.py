@@ -125,7 +125,7 @@ def job_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, new_work_dir(spark, "job_data_prep"))
     for name, parts in [("train_val", ["train", "val"]), ("train", ["train"]), ("val", ["val"]), ("test", ["test"])]:
         store.dataset(name).overwrite(out.where(F.col("split").isin(parts)).drop("split"))
-    spark.createDataFrame([(int(dropped),)], "dropped_rows bigint").write.mode("overwrite").parquet(f"{store.root}/dropped")
+    spark.createDataFrame([(int(dropped),)], "dropped_rows bigint").write.mode("errorifexists").parquet(f"{store.root}/dropped")
     return out
 
 
@@ -170,7 +170,7 @@ def train(spark: SparkSession, data_dir: str, store: Store, name: str = DEFAULT_
     results, model, best = models.grid_search(train_rows, FEATURES, "target", F.col("_rid"), grid, seed=seed)
     run_id = uuid.uuid4().hex
     run_dir = f"{store.root}/artifacts/{run_id}"
-    results.write.mode("overwrite").parquet(f"{run_dir}/cv_results")
+    results.write.mode("errorifexists").parquet(f"{run_dir}/cv_results")
     spec = {
         "feature_lookups": [{"table": feats.path, "feature_names": FEATURES, "lookup_key": ["Id", "hour"]}],
         "label": "target",
@@ -244,7 +244,7 @@ def validate_and_promote(store: Store, test_rows: DataFrame, model, names: list[
     metrics.confusion_normalized(cells).select(
         "true_class", decode_label("true_class").alias("true_species"),
         "predicted_class", decode_label("predicted_class").alias("predicted_species"), "share",
-    ).write.mode("overwrite").parquet(f"{report}/confusion_normalized")
+    ).write.mode("errorifexists").parquet(f"{report}/confusion_normalized")
     passed = acc is not None and acc >= threshold
     verdict = "passed" if passed else "failed"
     gated = cand.select(

@@ -68,9 +68,15 @@ def job_config_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_job(spark: SparkSession, output_path: str, output_format: str = "parquet", n: int = 1000) -> DataFrame:
-    """Write ids 0..n-1 in a format to a path, replacing earlier output; returns the read-back."""
-    spark.range(n).write.mode("overwrite").format(output_format).save(output_path)
-    return spark.read.format(output_format).load(output_path).select(F.col("id").cast("bigint"))
+    """Write ids 0..n-1 in a format as the new version at a path; returns the read-back.
+
+    A new run replaces the output as the latest version; earlier runs stay readable and no file
+    is deleted.
+    """
+    from labelflow.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, output_path, fmt=output_format)
+    return table.read(table.overwrite(spark.range(n))).select(F.col("id").cast("bigint"))
 
 
 def sample_range_job(spark: SparkSession, data_dir: str, env: str = "dev", job: str = "ingest") -> DataFrame:

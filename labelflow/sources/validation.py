@@ -45,7 +45,14 @@ def annotate(df: DataFrame, rules: list[tuple[str, Column]], name: str = "reason
 
 
 def write_split(annotated: DataFrame, valid_path: str, quarantine_path: str, name: str = "reason") -> DataFrame:
-    """Write valid rows and the quarantine (with reasons); return the counts per reason."""
-    annotated.where(F.col(name).isNull()).drop(name).write.mode("overwrite").parquet(valid_path)
-    annotated.where(F.col(name).isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    """Write valid rows and the quarantine (with reasons) as new versions; return counts per reason.
+
+    Each load is a new version of both tables, so earlier loads stay readable and nothing is
+    deleted.
+    """
+    from labelflow.sources.versioned import VersionedTable
+
+    spark = annotated.sparkSession
+    VersionedTable(spark, valid_path).overwrite(annotated.where(F.col(name).isNull()).drop(name))
+    VersionedTable(spark, quarantine_path).overwrite(annotated.where(F.col(name).isNotNull()))
     return annotated.groupBy(name).agg(F.count(F.lit(1)).alias("rows"))

@@ -58,8 +58,9 @@ def logged_rows(data: DataFrame, log: DataFrame) -> DataFrame:
 class VersionedTable:
     """A table whose every overwrite or append is a new, readable version."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
+        self.fmt = fmt
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
         self.log_path = f"{self.path}/_log"
@@ -77,6 +78,17 @@ class VersionedTable:
             return None
         return log.agg(F.max("version")).first()[0]
 
+    def _schema_at(self, v: int):
+        """The stored schema of a version (with the write id and version columns), or None."""
+        if self.fmt == "parquet":
+            return None
+        row = self.history().where(F.col("version") == v).first()
+        if row is None or row["schema"] is None:
+            return None
+        base = T.StructType.fromJson(json.loads(row["schema"]))
+        return T.StructType([*base.fields, T.StructField(COMMIT_COLUMN, T.StringType()),
+                             T.StructField(VERSION_COLUMN, T.LongType())])
+
     def _base_of(self, version: int) -> int:
         log = self.history().where(F.col("version") <= version)
         row = log.where(F.col("operation") == "overwrite").agg(F.max("version")).first()
@@ -91,7 +103,7 @@ class VersionedTable:
         if v < 0 or v > latest:
             raise ValueError(f"version {v} does not exist at {self.path} (latest is {latest})")
         base = self._base_of(v)
-        data = read_if_exists(self.spark, self.data_path)
+        data = read_if_exists(self.spark, self.data_path, self._schema_at(v), fmt=self.fmt)
         if data is None:
             schema_json = self.history().where(F.col("version") == v).first()["schema"]
             return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
@@ -105,8 +117,10 @@ class VersionedTable:
         commit = uuid.uuid4().hex
         df.withColumn(COMMIT_COLUMN, F.lit(commit)).withColumn(VERSION_COLUMN, F.lit(v).cast("bigint")).write.mode(
             "append"
-        ).partitionBy(VERSION_COLUMN).parquet(self.data_path)
-        stored = read_if_exists(self.spark, self.data_path)
+        ).partitionBy(VERSION_COLUMN).format(self.fmt).save(self.data_path)
+        schema = T.StructType([*df.schema.fields, T.StructField(COMMIT_COLUMN, T.StringType()),
+                               T.StructField(VERSION_COLUMN, T.LongType())])
+        stored = read_if_exists(self.spark, self.data_path, schema, fmt=self.fmt)
         written = 0 if stored is None else stored.where(
             (F.col(VERSION_COLUMN) == v) & (F.col(COMMIT_COLUMN) == commit)).count()
         if operation == "append" and latest is not None:

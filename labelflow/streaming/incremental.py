@@ -1,8 +1,9 @@
 """Incremental jobs over an appended Parquet log read as a stream.
 
 The log is read with its declared schema; each micro-batch goes through ``foreachBatch``.
-Scoring writes each micro-batch into its own ``batch=<id>`` folder (overwritten if the batch is
-retried), so a restart from the checkpoint neither loses nor repeats a row. Feature ingest upserts
+Scoring writes each micro-batch once into its own ``batch=<id>`` folder (a retried batch that was
+already written is kept as it is), so a restart from the checkpoint neither loses nor repeats a
+row. Feature ingest upserts
 each micro-batch into the feature table, whose merge keeps the row of the largest batch id per key,
 so a late or replayed file never overrides newer data. Triggers run on a schedule (every 30
 minutes by default) or once on demand (``availableNow``).
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from labelflow.functions.columns import FEATURES, MEASURES, scaled
 from labelflow.operators import models
 from labelflow.operators.features import FeatureTable, feature_rows
+from labelflow.sources.versioned import read_if_exists
 
 
 def _trigger(writer, once: bool, every: str):
@@ -69,8 +71,10 @@ def score_stream(
         rows = batch.select(
             "Id", "hour", "date", "batch_id", *[scaled(m).alias(f) for m, f in zip(measures, features)]
         )
-        scored = models.predict(model, rows, names)
-        scored.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        target = f"{output}/batch={batch_id}"
+        if read_if_exists(spark, target) is not None:
+            return  # a retried batch that was already written: keep the first result
+        models.predict(model, rows, names).write.mode("errorifexists").parquet(target)
 
     query = _trigger(
         stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), once, every
