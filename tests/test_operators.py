@@ -365,3 +365,19 @@ def test_compaction_keeps_every_version(spark, tmp_path):
         assert sorted(map(tuple, table.read(v).collect())) == before[v]
     assert sorted(r.Id for r in table.read().collect()) == ["a", "b", "c", "d"]
     assert table.history().first().keys_after == 4
+
+
+def test_ingest_rejects_conflicting_keys_and_writes_nothing(spark, tmp_path):
+    from labelflow.plans.jobs import Store, ingest_batch
+
+    store = Store(spark, str(tmp_path / "store"))
+    bad = spark.createDataFrame([raw_row("a", 1, D1, 5, 1.0), raw_row("a", 1, D1, 5, 2.0)], RAW_OBSERVATIONS)
+    labels = spark.createDataFrame([("a", 1, 0)], "Id string, hour int, target int")
+    with pytest.raises(ValueError):
+        ingest_batch(store, bad, labels)
+    assert store.features().latest_version() is None and store.dataset("raw_log").latest_version() is None
+    good = spark.createDataFrame([raw_row("a", 1, D1, 5, 1.0), raw_row("a", 1, D1, 5, 1.0)], RAW_OBSERVATIONS)
+    assert ingest_batch(store, good, labels) == 0
+    assert ingest_batch(store, good, labels) == 1  # the same batch again: a new version, same table
+    assert [r.sl_norm for r in store.features().read().collect()] == [2.0]
+    assert store.dataset("raw_log").read().count() == 4
