@@ -285,18 +285,6 @@ def validate_and_promote(store: Store, test_rows: DataFrame, model, names: list[
     )
 
 
-def job_validate_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every model's newest unstaged version on the rebuilt test snapshot and promote.
-
-    The registry export carries no model files, so the forest that the training job would produce
-    from these tables is fitted once and scores every candidate's test snapshot.
-    """
-    store = Store(spark, new_work_dir(spark, "job_validate_promote")).seed_from(data_dir)
-    snap = materialize(specimen.train_test(spark, data_dir))
-    model = models.fit_forest(snap.where(F.col("split") == "train"), FEATURES, "target")
-    return validate_and_promote(store, snap.where(F.col("split") == "test"), model)
-
-
 # -- scoring and monitoring ------------------------------------------------------------------------
 def resolve_model(store: Store, name: str, stage: str | None = None):
     """The newest version of a name (optionally within a stage): (version row, model, spec)."""
@@ -331,38 +319,7 @@ def score_and_monitor(store: Store, data_dir: str, name: str = DEFAULT_MODEL, st
     return result
 
 
-def job_score_monitor(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL, stage: str | None = None) -> DataFrame:
-    """Score the latest day with the newest version of a model and report drift against its snapshot.
-
-    The model is trained and registered first (one forest setting) so that the newest version has
-    a package and a recorded training snapshot.
-    """
-    store = Store(spark, new_work_dir(spark, "job_score_monitor")).seed_from(data_dir)
-    train(spark, data_dir, store, name, grid={"max_depth": [10], "num_trees": [30], "impurity": ["gini"]})
-    return score_and_monitor(store, data_dir, name, stage)
-
-
 # -- streaming -------------------------------------------------------------------------------------
-def incremental_scoring(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
-    """Score the raw log as a stream, each row once, with the model version current at each trigger."""
-    from labelflow.sources.schemas import RAW_OBSERVATIONS
-    from labelflow.sources.tables import table_path
-    from labelflow.streaming.incremental import read_scored, score_stream
-
-    store = Store(spark, new_work_dir(spark, "incremental_scoring")).seed_from(data_dir)
-    train(spark, data_dir, store, name, grid={"max_depth": [10], "num_trees": [30], "impurity": ["gini"]})
-
-    def current_model():
-        _, model, spec = resolve_model(store, name)
-        return model, spec["features"]
-
-    output = f"{store.root}/scored_stream"
-    query = score_stream(spark, table_path(data_dir, "raw_observations"), RAW_OBSERVATIONS, output,
-                         f"{store.root}/_checkpoints/scoring", current_model, once=True)
-    query.awaitTermination()
-    return read_scored(spark, output).select("Id", "hour", "date", "batch_id", *FEATURES, "prediction")
-
-
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature table current from the raw log read as a stream."""
     from labelflow.sources.schemas import RAW_OBSERVATIONS
