@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import chat, mixing, pii, quality_model, quality_rules, url_filter
+from labelflow.llm import bpe, chat, minhash, mixing, pii, quality_model, quality_rules, url_filter
 from labelflow.llm.staging import staged
 
 
@@ -111,3 +112,21 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     hostile = spark.createDataFrame(HOSTILE_CHAT, turns.schema)
     # the examples of a conversation stay together and in order, so reading them back needs no shuffle
     return chat.reply_examples(turns.unionByName(hostile)).mapInPandas(_read_back, CHAT_DIGESTS)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: the number of tokens and digests of ids and text.
+
+    ``tokenizer_file`` defaults to the byte-level tokenizer in the folder that TOKENIZER_DIR names.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    codec = bpe.build_codec(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.decode(bpe.encode(docs, codec), codec).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their two-word shingles, with one kept of each group."""
+    return minhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=2, percent=80)
