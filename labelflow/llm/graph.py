@@ -26,13 +26,12 @@ def components(edges: DataFrame) -> DataFrame:
     edges = staged(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") == F.col("b")).alias("loop"))
         .where("not loop").drop("loop").distinct(), "edges")
-    mark = None
     while True:
-        # a is always the larger end; the sums tell whether a round has changed anything
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or not now[0]:
+        # finished when every node hangs on one other node, which hangs on none
+        loose = edges.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
+        loose = loose.join(edges.select(F.col("a").alias("b")), "b", "left_semi").union(loose.where("n > 1").select("b", "a", "n"))
+        if not loose.limit(1).count():
             break
-        mark = now
         edges = staged(_star(_star(edges, True), False), "edges")
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.toDF("node", "component").union(roots.select("node", F.col("node").alias("component")))

@@ -10,11 +10,10 @@ the threshold, and groups are the connected components of the links.
 2. Equal sets are one class from here on, so exact copies never form pairs.
 3. Bands of the sketch are buckets. With 30 bands of 5, a pair at 0.8 misses every common bucket
    with a probability below 0.00001.
-4. Buckets are resolved by hubs. A hub is compared with all members that are not yet in its component and
-   then leaves the bucket, which closes when its members are one component. A large group of near copies
-   thus takes a few comparisons for each member. What is still outside a bucket's main component after two
-   rounds is compared with all its members, in blocks, so no pair that could join two components goes
-   untested.
+4. Each class is first compared with one hub, a member of most of its buckets. That joins nearly all of a
+   large group of near copies at one comparison for each. What is then outside a bucket's main component
+   is compared with all members of the bucket, in blocks of bounded size, so no pair that could join two
+   components goes untested.
 5. A link counts only if the full sets confirm it.
 
 Texts that are null or have no words have no shingles and link with nothing. Rows without a doc_id take
@@ -36,8 +35,8 @@ from labelflow.llm.staging import staged
 
 SHINGLE, PERCENT = 5, 80
 BANDS, BAND_ROWS = 30, 5
-#: Hubs of a bucket in each round, and shingles in a block of sets that are compared at once.
-HUBS, BLOCK_ITEMS = (1, 4), 300_000
+#: Shingles in a block of sets that are compared at once.
+BLOCK_ITEMS = 300_000
 _ONE = np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -159,26 +158,13 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
         "cls", F.coalesce("component", "label").alias("label")), "labels")
 
 
-def _by_hubs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Compares hubs of each open bucket with its other components; returns what stays open, and new labels."""
-    known = members.join(labels, "cls")
-    chosen = F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64("cls", F.lit(hubs + i)), "cls", "label")) for i in range(hubs)]))
-    buckets = staged(
-        known.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), chosen.alias("hubs"))
-        .where("low != high").select("key", F.explode("hubs").alias("hub"))
-        .select("key", F.col("hub.cls").alias("hub"), F.col("hub.label").alias("hub_label")), "hubs")
-    pairs = staged(
-        known.join(buckets, "key").where("label != hub_label")
-        .groupBy(F.greatest("cls", "hub").alias("a"), F.least("cls", "hub").alias("b")).agg(F.count("*").alias("shared")), "pairs")
-    # the most promising pair of each class goes first: most others are then in one component already
-    best = staged(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")), "best")
-    labels = _relabel(labels, staged(_confirmed(best, sets, percent), "links"))
-    a, b = (labels.select(F.col("cls").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
-    rest = pairs.select("a", "b").join(best, ["a", "b"], "left_anti").join(a, "a").join(b, "b").where("la != lb")
-    labels = _relabel(labels, staged(_confirmed(rest.select("a", "b"), sets, percent), "links"))
-    spent = buckets.select("key", F.col("hub").alias("cls"))
-    return staged(members.join(buckets, "key", "left_semi").join(spent, ["key", "cls"], "left_anti"), "members"), labels
+def _by_hubs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compares each class with the hub that it shares most buckets with; returns new labels."""
+    hubs = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("cls"), "cls")).alias("hub"))
+    shared = members.join(staged(hubs.select("key", F.col("hub.cls").alias("hub")), "hubs"), "key").where("cls != hub")
+    pairs = shared.groupBy("cls", "hub").agg(F.count("*").alias("n"))
+    best = pairs.groupBy(F.col("cls").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
+    return _relabel(labels, _confirmed(staged(best, "pairs"), sets, percent))
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -242,8 +228,7 @@ def _by_blocks(members: DataFrame, labels: DataFrame, sets: DataFrame, percent:
 def _resolve(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the classes in buckets (key, cls): cls and label."""
     labels = staged(members.select("cls").distinct().withColumn("label", F.col("cls")), "labels")
-    for hubs in HUBS:
-        members, labels = _by_hubs(members, labels, sets, percent, hubs)
+    labels = _by_hubs(members, labels, sets, percent)
     return staged(_by_blocks(members, labels, sets, percent), "labels")
 
 
@@ -258,7 +243,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", *, shingle: int = SHING
         rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
         .withColumn("cls", F.monotonically_increasing_id()), "classes")
     entries = classes.select("cls", F.explode("bands").alias("key"))
-    shared = staged(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "buckets")
+    # near copies meet in many bands: of the buckets with equal members one is enough
+    filled = entries.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("cls")).alias("who")).where("n > 1")
+    shared = staged(filled.groupBy("n", "who").agg(F.min("key").alias("key")).select("key"), "buckets")
     members = staged(entries.join(shared, "key", "left_semi"), "members")
     wanted = staged(classes.join(members.select("cls").distinct(), "cls", "left_semi").select("cls", "digest", "first_id"), "wanted")
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("cls", "digest", "text")

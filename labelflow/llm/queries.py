@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import bpe, chat, minhash, mixing, pii, quality_model, quality_rules, url_filter
+from labelflow.llm import bpe, chat, minhash, mixing, pii, quality_model, quality_rules, url_filter, vectors
 from labelflow.llm.staging import staged
 
 
@@ -130,3 +130,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles, with one kept of each group."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=2, percent=80)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, with one kept of each group."""
+    return vectors.similar_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)
