@@ -146,7 +146,8 @@ def drift_statistics(reference: DataFrame, current: DataFrame, columns: Sequence
     )
 
     cdf = running_totals(counts, ["feature"], ["value"], ["n_r", "n_c"], next_value=True).join(totals, "feature")
-    n_ref, n_cur = F.col("n_ref"), F.col("n_cur")
+    # null, not zero, where a side is empty: its statistics are then null as well
+    n_ref, n_cur = F.nullif("n_ref", F.lit(0)), F.nullif("n_cur", F.lit(0))
     f_r = F.col("cum_n_r") / n_ref
     f_c = F.col("cum_n_c") / n_cur
     gap = F.abs(f_r - f_c)
@@ -186,7 +187,7 @@ def drift_statistics(reference: DataFrame, current: DataFrame, columns: Sequence
     )
     return out.select(
         "*",
-        ks_p_value(F.col("ks_statistic"), F.col("n_ref").cast("double"), F.col("n_cur").cast("double")).alias("ks_p_value"),
+        ks_p_value(F.col("ks_statistic"), *[F.nullif(n, F.lit(0)).cast("double") for n in ("n_ref", "n_cur")]).alias("ks_p_value"),
         (F.col("wasserstein") / F.greatest(F.coalesce(F.col("ref_std"), F.lit(0.0)), F.lit(0.001))).alias("wasserstein_normed"),
     )
 

@@ -276,14 +276,14 @@ class FeatureTable:
     def create(self, batch: DataFrame) -> DataFrame:
         """Create the table from one batch after the key check; returns the violations (empty if clean).
 
-        A batch with any violating key creates nothing.
+        A batch with any violating key creates nothing. Exact repeats count in the check and are stored once.
         """
         if self.exists():
             raise ValueError(f"feature table at {self.path} already exists")
         violations = key_violations(batch, self.keys)
         if violations.limit(1).count() > 0:
             return violations
-        self.apply_batches(batch)
+        self.apply_batches(batch.dropDuplicates())
         return violations
 
     def upsert(self, batch: DataFrame, check_keys: bool = True) -> int:

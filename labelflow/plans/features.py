@@ -56,7 +56,7 @@ def feature_table_create(spark: SparkSession, data_dir: str, batch_id: int | Non
     b = batch_id if batch_id is not None else raw.agg(F.min("batch_id")).first()[0]
     batch = feature_rows(raw.where(F.col("batch_id") == F.lit(b)))
     table = FeatureTable(spark, new_work_dir(spark, "feature_table_create"), description=DESCRIPTION)
-    return table.create(batch.dropDuplicates())
+    return table.create(batch)
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

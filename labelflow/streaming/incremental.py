@@ -1,25 +1,28 @@
 """Incremental jobs over an appended Parquet log read as a stream.
 
 The log is read with its declared schema; each micro-batch goes through ``foreachBatch``.
-Scoring writes each micro-batch once into its own ``batch=<id>`` folder (a retried batch that was
-already written is kept as it is), so a restart from the checkpoint neither loses nor repeats a
-row. Feature ingest upserts
-each micro-batch into the feature table, whose merge keeps the row of the largest batch id per key,
+Scoring writes each attempt at a micro-batch into a folder of its own and then logs that folder. Readers
+take logged folders only, and a batch that is in the log is not scored again, so an interrupted write or
+a restart from the checkpoint neither loses nor repeats a row. Feature ingest upserts each micro-batch into the feature table, whose merge keeps the row of the largest batch id per key,
 so a late or replayed file never overrides newer data. Triggers run on a schedule (every 30
 minutes by default) or once on demand (``availableNow``).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelflow.functions.columns import FEATURES, MEASURES, scaled
 from labelflow.operators import models
 from labelflow.operators.features import FeatureTable, feature_rows
-from labelflow.sources.versioned import read_if_exists
+
+#: The log of a scoring stream: one row per finished batch.
+WRITTEN = "batch bigint, folder string"
 
 
 def _trigger(writer, once: bool, every: str):
@@ -65,16 +68,19 @@ def score_stream(
     promoted version takes over at the next trigger.
     """
     stream = read_log_stream(spark, source, schema)
+    log = f"{output}/log"
+    spark.createDataFrame([], WRITTEN).coalesce(1).write.mode("append").parquet(log)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if spark.read.schema(WRITTEN).parquet(log).where(F.col("batch") == batch_id).count():
+            return  # a retried batch that was already written: keep the first result
         model, names = resolve_model()
         rows = batch.select(
             "Id", "hour", "date", "batch_id", *[scaled(m).alias(f) for m, f in zip(measures, features)]
         )
-        target = f"{output}/batch={batch_id}"
-        if read_if_exists(spark, target) is not None:
-            return  # a retried batch that was already written: keep the first result
-        models.predict(model, rows, names).write.mode("errorifexists").parquet(target)
+        folder = f"rows/{batch_id}-{uuid.uuid4().hex[:12]}"
+        models.predict(model, rows, names).write.parquet(f"{output}/{folder}")
+        spark.createDataFrame([(batch_id, folder)], WRITTEN).coalesce(1).write.mode("append").parquet(log)
 
     query = _trigger(
         stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), once, every
@@ -110,5 +116,6 @@ def ingest_stream(
 
 
 def read_scored(spark: SparkSession, output: str) -> DataFrame:
-    """Everything the scoring stream has written, without the batch folder column."""
-    return spark.read.parquet(output).drop("batch")
+    """Everything that the scoring stream has written in full."""
+    written = spark.read.schema(WRITTEN).parquet(f"{output}/log").groupBy("batch").agg(F.min("folder").alias("folder"))
+    return spark.read.parquet(*[f"{output}/{r.folder}" for r in written.collect()])

@@ -182,6 +182,9 @@ def test_incremental_scoring_bag_equals_raw(spark, medium_dir, tmp_path):
         return model, spec["features"]
 
     src = f"{medium_dir}/raw_observations.parquet"
+    # what an interrupted attempt at the first batch leaves: some rows, no log entry, a temporary folder
+    spark.read.parquet(src).limit(1).write.parquet(str(tmp_path / "out/rows/0-interrupted"))
+    (tmp_path / "out/log/_temporary/0").mkdir(parents=True)
     q = score_stream(spark, src, RAW_OBSERVATIONS, str(tmp_path / "out"), str(tmp_path / "ck"), current_model)
     q.awaitTermination()
     out = read_scored(spark, str(tmp_path / "out"))

@@ -381,3 +381,17 @@ def test_ingest_rejects_conflicting_keys_and_writes_nothing(spark, tmp_path):
     assert ingest_batch(store, good, labels) == 1  # the same batch again: a new version, same table
     assert [r.sl_norm for r in store.features().read().collect()] == [2.0]
     assert store.dataset("raw_log").read().count() == 4
+
+
+def test_drift_statistics_of_an_empty_side_are_null(spark):
+    full = spark.createDataFrame([(1.0, 2.0), (2.0, None)], "a double, b double")
+    part = spark.createDataFrame([(None, 1.0)], "a double, b double")
+    for reference, current in ((full, part), (part, full), (full, full.limit(0)), (full.limit(0), full), (full.limit(0), full.limit(0))):
+        rows = {r.feature: r for r in drift.drift_statistics(reference, current, ["a", "b"]).collect()}
+        assert set(rows) == {"a", "b"}
+        assert rows["a"].ks_statistic is rows["a"].ks_p_value is rows["a"].wasserstein is rows["a"].chi_square is None
+
+
+def test_create_counts_exact_repeats_in_its_key_check(spark, tmp_path):
+    rows = spark.createDataFrame([("k", 1, 1.0), ("k", 1, 1.0), ("k", 1, 2.0)], "Id string, hour int, sl_norm double")
+    assert [r["rows"] for r in key_violations(rows, ["Id", "hour"]).collect()] == [3]
