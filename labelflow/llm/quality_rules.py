@@ -134,6 +134,9 @@ def judge(docs: DataFrame, text: str = "text", *, rules: Sequence[Rule] = RULES,
 
     ``kept`` is false where ``base_failed`` is true; otherwise it is the verdict of ``rules``.
     """
+    # Spark would move a filter on the verdict below the measures and repeat their work at every mention
+    # of one; it leaves a column that depends on a row's place where it is.
+    here = F.monotonically_increasing_id() >= 0
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return measure(docs, text).withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & compile_rules(rules))
+        "kept", ~F.col("base_failed") & compile_rules(rules) & here)

@@ -38,6 +38,7 @@ def test_verdicts(spark):
     got = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.base_failed, r.kept) for r in got.collect()) == [
         (0, False, True), (1, False, True), (1, False, True), (2, True, False), (3, False, False), (4, True, False)]
+    assert got.where("kept").select("doc_id", "text").count() == 3
     assert quality_rules.judge(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
