@@ -3,9 +3,10 @@
 Texts are runs of five-word shingles (A-Z lower-cased). A document is cut into windows of ``WINDOW`` shingles,
 each starting half a window after the last; a template is cut into segments that always fit one of them.
 A band is the smallest shingle of a window or segment under one of ``BANDS`` orders. Where a window holds a
-segment of three shingles, each band agrees with a probability of 3/8, so the segment is missed with one
-of 0.00001. Templates that are met this way are then confirmed on whole texts: the document must
-contain at least ``percent`` of the template's shingles.
+segment of three shingles, each band agrees with a probability of 3/4; a statement of one shingle lies
+in two windows and agrees in one of them in about two bands out of five. Twelve bands find either with more than
+0.99. Templates that are met this way are then confirmed on whole texts: the document must contain at
+least ``percent`` of the template's shingles.
 
 Everything runs as built-in expressions in one pass over the documents. The bands of the templates
 are one small array that every task compares with; its size is that of the template table.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from labelflow.llm.text import lower_ascii, words
 
-SHINGLE, WINDOW, BANDS = 5, 8, 24
+SHINGLE, WINDOW, BANDS = 5, 4, 12
 
 
 def _shingles(hashes: str) -> Column:
