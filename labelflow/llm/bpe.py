@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Counted words to add to the lexicon, and words that a worker remembers besides.
-LEXICON_WORDS, MEMO_WORDS = 100_000, 1_000_000
+LEXICON_WORDS, MEMO_WORDS = 100_000, 400_000
 #: Bytes of a word up to which a plain search for the next merge is faster than a queue.
 SHORT_WORD = 32
 
@@ -232,8 +232,9 @@ class Codec:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _codec(name: str) -> Codec:
+@lru_cache(maxsize=1)
+def shared_codec(name: str) -> Codec:
+    """The codec that ``share_codec`` handed out, opened once in each Python worker."""
     return Codec(SparkFiles.get(name))
 
 
@@ -295,7 +296,7 @@ def share_codec(spark: SparkSession, data: bytes) -> str:
 def encode(docs: DataFrame, codec: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Adds the ids of each text."""
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([_codec(codec).encode(t) for t in texts], dtype=object)
+        return pd.Series([shared_codec(codec).encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(ids, F.pandas_udf(run, "array<int>")(F.col(text)))
 
@@ -303,6 +304,6 @@ def encode(docs: DataFrame, codec: str, text: str = "text", ids: str = "ids") ->
 def decode(docs: DataFrame, codec: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Adds the text of each row's ids."""
     def run(rows: pd.Series) -> pd.Series:
-        return pd.Series([_codec(codec).decode(r) for r in rows], dtype=object)
+        return pd.Series([shared_codec(codec).decode(r) for r in rows], dtype=object)
 
     return docs.withColumn(text, F.pandas_udf(run, "string")(F.col(ids)))

@@ -121,10 +121,21 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     codec = bpe.build_codec(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(docs, codec), codec).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def round_trips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # ids live for one text at a time: only digests leave the worker
+        tokens = bpe.shared_codec(codec)
+        for batch in batches:
+            rows = []
+            for text in batch.text:
+                ids = tokens.encode(text).tolist()
+                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(tokens.decode(ids).encode()).hexdigest()))
+            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            out.insert(0, "doc_id", batch.doc_id.astype("Int64").to_numpy())
+            yield out
+
+    return docs.mapInPandas(round_trips, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
