@@ -1,12 +1,11 @@
 """License texts in documents, found by MinHash bands over overlapping windows.
 
-Texts are runs of five-word shingles (A-Z lower-cased). A document is cut into windows of ``WINDOW`` shingles,
-each starting half a window after the last; a template is cut into segments that always fit one of them.
-A band is the smallest shingle of a window or segment under one of ``BANDS`` orders. Where a window holds a
-segment of three shingles, each band agrees with a probability of 3/4; a statement of one shingle lies
-in two windows and agrees in one of them in about two bands out of five. Twelve bands find either with more than
-0.99. Templates that are met this way are then confirmed on whole texts: the document must contain at
-least ``percent`` of the template's shingles.
+Texts are runs of five-word shingles (lower-cased). A window is three neighbouring shingles, and one starts
+at every shingle. Each of ``ORDERS`` random orders gives two bands of a window: its smallest and its largest
+shingle. Where a window lies inside a template all bands agree. A statement of a single shingle lies in three
+windows and is missed by one order with a probability of 1/15, so three orders find it with more than 0.999.
+Templates that are met this way are then confirmed on whole texts: the document must contain at least
+``percent`` of the template's shingles.
 
 Everything runs as built-in expressions in one pass over the documents. The bands of the templates
 are one small array that every task compares with; its size is that of the template table.
@@ -17,33 +16,46 @@ Repeated rows match one by one. A document may match several templates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.text import lower_ascii, words
+from labelflow.llm.text import words
+
+SHINGLE, ORDERS = 5, 3
 
-SHINGLE, WINDOW, BANDS = 5, 4, 12
 
+def _with_next(items: str, other: str, by: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combines each element with the one ``by`` places further on in ``other``, or with null behind its end."""
+    ahead = F.slice(other, F.lit(by + 1), F.greatest(F.size(other), F.lit(1)))
+    return F.zip_with(items, ahead, combine)
 
-def _shingles(hashes: str) -> Column:
-    count = F.greatest(F.size(hashes) - (SHINGLE - 1), F.lit(0))
-    return F.transform(F.slice(hashes, F.lit(1), count),
-                       lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, SHINGLE)]))
 
+def _with_bands(texts: DataFrame, text: str) -> DataFrame:
+    """Adds ``_items`` (shingles in order) and ``_bands`` (of all windows)."""
+    def both(x, y):
+        return F.xxhash64(x, y)
 
-def _with_bands(texts: DataFrame, text: str, length: int, step: int) -> DataFrame:
-    """Adds ``_items`` (shingles in order) and ``_bands`` of all runs of ``length`` shingles, ``step`` apart."""
-    def bands(start):
-        # least() passes over the nulls behind the last shingle
-        part = [F.get("_items", start - 1 + i) for i in range(length)]
-        return F.array(*[
-            F.xxhash64(F.lit(k), F.least(*[x.bitwiseXOR(F.xxhash64(F.lit(f"order {k}"))) for x in part])) for k in range(BANDS)])
+    def order(k):
+        return F.transform("_edged", lambda x: x.bitwiseXOR(F.xxhash64(F.lit(f"order {k}"))))
 
-    starts = F.when(F.size("_items") > 0, F.sequence(F.lit(1), F.size("_items"), F.lit(step)))
+    # least() and greatest() pass over nulls, so the windows at both ends of a text are shorter ones
+    picks = {"low": lambda x, y: F.least(x, y), "high": lambda x, y: F.greatest(x, y)}
+    pairs = {f"_{end}{k}": _with_next(f"_order{k}", f"_order{k}", 1, pick) for k in range(ORDERS) for end, pick in picks.items()}
+    bands = [_with_next(f"_{end}{k}", f"_{end}{k}", 1, pick) for k in range(ORDERS) for end, pick in picks.items()]
+    edge = F.array(F.lit(None).cast("bigint"), F.lit(None).cast("bigint"))
     return (
-        texts.withColumn("_hashes", F.transform(words(lower_ascii(F.col(text))), lambda w: F.xxhash64(w)))
-        .withColumn("_items", _shingles("_hashes")).drop("_hashes")
-        .withColumn("_bands", F.flatten(F.transform(starts, bands)))
+        texts.withColumn("_words", F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)))
+        .withColumn("_twos", _with_next("_words", "_words", 1, both))
+        .withColumn("_fours", _with_next("_twos", "_twos", 2, both))
+        .withColumn("_items", F.slice(_with_next("_fours", "_words", 4, both), F.lit(1),
+                                      F.greatest(F.size("_words") - (SHINGLE - 1), F.lit(0))))
+        .withColumn("_edged", F.concat(edge, "_items"))
+        .withColumns({f"_order{k}": order(k) for k in range(ORDERS)})
+        .withColumns(pairs)
+        .withColumn("_bands", F.concat(*bands))
+        .select(*texts.columns, "_items", "_bands")
     )
 
 
@@ -52,12 +64,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, text: str = "text", *,
 
     ``templates`` has the columns license and text.
     """
-    # a segment of at most half a window and one shingle lies within one of the windows
-    known = _with_bands(templates.select("license", F.col("text").alias("_text")), "_text", WINDOW // 2 + 1, WINDOW // 2 + 1)
+    known = _with_bands(templates.select("license", F.col("text").alias("_text")), "_text").select(
+        "license", F.array_distinct("_items").alias("_wanted"), F.array_compact(F.array_distinct("_bands")).alias("_bands"))
     bands = known.agg(F.array_distinct(F.flatten(F.collect_list("_bands")))).scalar()
-    seen = _with_bands(docs.select("doc_id", text), text, WINDOW, WINDOW // 2).select(
-        "doc_id", "_items", F.array_intersect("_bands", bands).alias("_met"))
-    entries = known.select("license", F.array_distinct("_items").alias("_wanted"), F.explode(F.array_distinct("_bands")).alias("_band"))
+    seen = _with_bands(docs.select("doc_id", text), text).select("doc_id", "_items", F.array_intersect("_bands", bands).alias("_met"))
+    entries = known.select("license", "_wanted", F.explode("_bands").alias("_band"))
     met = (
         seen.withColumn("_row", F.monotonically_increasing_id()).withColumn("_band", F.explode("_met"))
         .join(entries, "_band").withColumn("contained", 100 * F.size(F.array_intersect("_wanted", "_items")) / F.size("_wanted"))
