@@ -73,6 +73,11 @@ def new_run_events(run_id: str, experiment: str, items: list[tuple[str, str, obj
     return spark.createDataFrame(rows, RUN_EVENTS)
 
 
+def search_items(results: DataFrame) -> list[tuple[str, str, float]]:
+    """Items to log for a grid search: one metric per setting, of which there are few."""
+    return [("metric", f"cv_accuracy/{r.max_depth}/{r.num_trees}/{r.impurity}", r.cv_accuracy) for r in results.collect()]
+
+
 # -- version table -------------------------------------------------------------------------------
 def registered_versions(versions: DataFrame) -> DataFrame:
     """Version rows once per (name, version) (listed-twice rows are copies), version as BIGINT."""
@@ -130,10 +135,10 @@ def register_new_runs(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Every run not yet in the version table becomes the next version of its model, stage None.
 
     Per model, new runs are numbered after the largest existing version in order of their first
-    logged time (ties by run_id).
+    logged time (ties by run_id); runs without any logged time come last.
     """
     runs = events.groupBy("run_id").agg(
-        F.min("experiment").alias("experiment"), F.unix_micros(F.min("logged_at")).alias("_first")
+        F.min("experiment").alias("experiment"), F.coalesce(F.unix_micros(F.min("logged_at")), F.lit(1 << 62)).alias("_first")
     )
     known = versions.select("run_id").distinct()
     new = runs.join(known, "run_id", "left_anti").withColumn("name", model_name_of(F.col("experiment")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelflow.config import materialize, new_work_dir
@@ -66,6 +66,19 @@ class Store:
         last = self.events().where(F.col("run_id") == run_id).agg(F.max("seq")).first()[0] or 0
         self.runs.append(registry.new_run_events(run_id, experiment, items, last + 1, self.spark))
 
+    def log_items(self, items: DataFrame) -> None:
+        """Append items (run_id, name, kind, key, metric, tag) to their runs, after each run's last logged seq.
+
+        ``name`` is the run's model; it names the experiment of a run without any logged row.
+        """
+        last = self.events().groupBy("run_id").agg(F.max("seq").alias("_last"), F.min("experiment").alias("_known"))
+        place = F.row_number().over(Window.partitionBy("run_id").orderBy("kind", "key"))
+        rows = items.where("run_id is not null").dropDuplicates(["run_id", "kind", "key"]).join(last, "run_id", "left").select(
+            "run_id", F.coalesce("_known", F.concat(F.lit("/models/"), "name", F.lit("_experiment"))).alias("experiment"),
+            (F.coalesce("_last", F.lit(0)) + place).alias("seq"), "kind", "key", "metric", "tag",
+            F.lit(now_utc()).cast("timestamp").alias("logged_at"))
+        self.runs.append(materialize(rows))
+
     def set_stages(self, changes: DataFrame) -> None:
         """Write new stages (name, version, stage_after) to the version table as a new version."""
         v = registry.registered_versions(self.versions())
@@ -191,7 +204,7 @@ def train(spark: SparkSession, data_dir: str, store: Store, name: str = DEFAULT_
         ("metric", "training_precision_score", fit["weighted_precision"]),
         ("metric", "training_recall_score", fit["weighted_recall"]),
         ("metric", "training_f1_score", fit["weighted_f1"]),
-        ("metric", "best_cv_score", best_cv),
+        ("metric", "best_cv_score", best_cv), *registry.search_items(results),
         ("tag", "type", "random_forest"),
         ("tag", "train_dataset_version", train_v), ("tag", "test_dataset_version", test_v),
         ("tag", "fs_table_version", fs_version),
@@ -221,7 +234,35 @@ def job_train(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) ->
     return train(spark, data_dir, store, name).summary
 
 
-# -- validation and promotion ----------------------------------------------------------------------
+# -- registration, validation and promotion --------------------------------------------------------
+def register_runs(store: Store) -> DataFrame:
+    """Register every run that has no version yet, and append the new versions to the version table."""
+    new = materialize(registry.register_new_runs(store.events(), store.versions()))
+    ts, nothing = F.lit(now_utc()).cast("timestamp"), F.lit(None).cast("string")
+    store.registry.append(new.select(
+        "name", F.col("version").cast("string").alias("version"), "current_stage", "run_id", nothing.alias("source"),
+        F.lit("READY").alias("status"), ts.alias("creation_timestamp"), ts.alias("last_updated_timestamp"),
+        nothing.alias("description")))
+    return new
+
+
+def gate_versions(store: Store, key: str = "accuracy_TEST", threshold: float = 0.8) -> DataFrame:
+    """Gate each name's newest unstaged version on its logged metric; tag its run and stage what passed."""
+    gated = materialize(registry.validation_gate(store.versions(), store.events(), key, threshold))
+    store.log_items(gated.select(
+        "run_id", "name", F.lit("tag").alias("kind"), F.lit("validation").alias("key"),
+        F.lit(None).cast("double").alias("metric"), F.col("validation").alias("tag")))
+    store.set_stages(gated.where("validation = 'passed'").select("name", "version", F.col("new_stage").alias("stage_after")))
+    return gated
+
+
+def promote_versions(store: Store) -> DataFrame:
+    """Move each name's newest staged version to production in the version table; every version with both stages."""
+    stages = materialize(registry.promote(store.versions()))
+    store.set_stages(stages.where("not stage_before <=> stage_after"))
+    return stages
+
+
 def validate_and_promote(store: Store, test_rows: DataFrame, model, names: list[str] | None = None,
                          threshold: float = 0.8) -> DataFrame:
     """Gate each name's newest unstaged version on test accuracy, stage it, promote the newest staged.
@@ -251,20 +292,13 @@ def validate_and_promote(store: Store, test_rows: DataFrame, model, names: list[
         "name", F.col("version").alias("candidate_version"), "run_id",
         F.lit(acc).cast("double").alias("accuracy_test"), F.lit(verdict).alias("validation"),
     )
-    # the metric and the tag go to each candidate's run, after its last logged seq, in one append
-    last = store.events().groupBy("run_id").agg(F.max("seq").alias("_seq"), F.min("experiment").alias("_exp"))
-    base = gated.join(last, "run_id", "left").select(
-        "run_id", F.coalesce("_exp", F.concat(F.lit("/models/"), "name", F.lit("_experiment"))).alias("experiment"),
-        F.coalesce("_seq", F.lit(0)).alias("_seq"),
+    items = F.array(
+        F.struct(F.lit("metric").alias("kind"), F.lit("accuracy_TEST").alias("key"), F.lit(acc).cast("double").alias("metric"),
+                 F.lit(None).cast("string").alias("tag")),
+        F.struct(F.lit("tag").alias("kind"), F.lit("validation").alias("key"), F.lit(None).cast("double").alias("metric"),
+                 F.lit(verdict).alias("tag")),
     )
-    ts = F.lit(now_utc()).cast("timestamp")
-    metric_rows = base.select("run_id", "experiment", (F.col("_seq") + 1).alias("seq"), F.lit("metric").alias("kind"),
-                              F.lit("accuracy_TEST").alias("key"), F.lit(acc).cast("double").alias("metric"),
-                              F.lit(None).cast("string").alias("tag"), ts.alias("logged_at"))
-    tag_rows = base.select("run_id", "experiment", (F.col("_seq") + 2).alias("seq"), F.lit("tag").alias("kind"),
-                           F.lit("validation").alias("key"), F.lit(None).cast("double").alias("metric"),
-                           F.lit(verdict).alias("tag"), ts.alias("logged_at"))
-    store.runs.append(materialize(metric_rows.unionByName(tag_rows)))
+    store.log_items(gated.select("run_id", "name", F.inline(items)))
     staged = gated.where(F.col("validation") == "passed").select(
         "name", F.col("candidate_version").alias("version"), F.lit("Staging").alias("stage_after")
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from labelflow.config import new_work_dir
 from labelflow.operators import registry
+from labelflow.plans import jobs
 from labelflow.sources import documents
 from labelflow.sources.tables import read_table
-
-WRITABLE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+from labelflow.sources.versioned import VersionedTable
 
 
 def _events(spark, data_dir) -> DataFrame:
@@ -21,8 +21,15 @@ def _versions(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "model_versions")
 
 
+def _store(spark, data_dir, name) -> jobs.Store:
+    return jobs.Store(spark, new_work_dir(spark, name)).seed_from(data_dir)
+
+
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.run_table(_events(spark, data_dir))
+    """One row per run with its latest metrics, params and tags, from a run log that takes in the exported events."""
+    log = VersionedTable(spark, new_work_dir(spark, "run_log"))
+    log.append(_events(spark, data_dir))
+    return registry.run_table(log.read())
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +37,7 @@ def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.register_new_runs(_events(spark, data_dir), _versions(spark, data_dir))
+    return jobs.register_runs(_store(spark, data_dir, "register_version"))
 
 
 def list_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +55,11 @@ def latest_version_in_stage(spark: SparkSession, data_dir: str, stage: str = "St
 
 
 def validation_gate(spark: SparkSession, data_dir: str, key: str = "accuracy_TEST", threshold: float = 0.8) -> DataFrame:
-    return registry.validation_gate(_versions(spark, data_dir), _events(spark, data_dir), key, threshold)
+    return jobs.gate_versions(_store(spark, data_dir, "validation_gate"), key, threshold)
 
 
 def promote_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.promote(_versions(spark, data_dir))
+    return jobs.promote_versions(_store(spark, data_dir, "promote_version"))
 
 
 def best_run(spark: SparkSession, data_dir: str, key: str = "accuracy_TEST") -> DataFrame:
@@ -67,27 +74,22 @@ def job_config_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.job_settings(read_table(spark, data_dir, "job_configs"))
 
 
-def range_job(spark: SparkSession, output_path: str, output_format: str = "parquet", n: int = 1000) -> DataFrame:
-    """Write ids 0..n-1 in a format as the new version at a path; returns the read-back.
-
-    A new run replaces the output as the latest version; earlier runs stay readable and no file
-    is deleted.
-    """
-    from labelflow.sources.versioned import VersionedTable
-
-    table = VersionedTable(spark, output_path, fmt=output_format)
-    return table.read(table.overwrite(spark.range(n))).select(F.col("id").cast("bigint"))
-
-
-def sample_range_job(spark: SparkSession, data_dir: str, env: str = "dev", job: str = "ingest") -> DataFrame:
-    """Smoke job: read the configured output format, write ids 0..999 there.
+def range_job(spark: SparkSession, data_dir: str, output_format: str | None = None, output_path: str | None = None,
+              env: str = "dev", job: str = "ingest", n: int = 1000) -> DataFrame:
+    """Writes ids 0..n-1 in a format at a path and returns them read back.
 
-    The format comes from the job's configuration document; one this Spark cannot write (such as
-    a table format whose library is absent) falls back to Parquet, the default.
+    A setting that is not given comes from the configuration document of ``env`` and ``job``. The job raises
+    an error when the session can't write that format, and when the path exists: its owner clears earlier output.
     """
-    conf = job_config_parse(spark, data_dir).where((F.col("env") == env) & (F.col("job") == job) & F.col("parsed"))
-    row = conf.select("format").first()
-    fmt = (row["format"] if row is not None else None) or "parquet"
-    if fmt.lower() not in WRITABLE_FORMATS:
-        fmt = "parquet"
-    return range_job(spark, new_work_dir(spark, "sample_range_job"), fmt)
+    conf = job_config_parse(spark, data_dir).where((F.col("env") == env) & (F.col("job") == job)).first()
+    output_format = output_format or (conf and conf["format"])
+    output_path = output_path or (conf and conf["root"])
+    if not output_format or not output_path:
+        raise ValueError(f"no output format or path given, and none configured for {job!r} in {env!r}")
+    spark.range(n).write.format(output_format).save(output_path)
+    return spark.read.schema("id bigint").format(output_format).load(output_path)
+
+
+def sample_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoke job: writes ids 0 to 999 as Parquet in a fresh folder, whatever store is configured."""
+    return range_job(spark, data_dir, "parquet", new_work_dir(spark, "sample_range_job"))
