@@ -1,15 +1,16 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-A tree splits the vectors again and again at the median of their projections on a random direction.
-Vectors close to a split go to both sides, so near neighbours are rarely parted, and several trees make up
-for those that are. Vectors that share a leaf of any tree are compared in double precision, and links at
-the threshold or above are united to groups.
-
-The directions are random and the medians come from a sample of at most ``SAMPLE_ROWS`` vectors; every
-vector is then sent down every tree. A leaf with more than ``BLOCK_ROWS`` vectors is compared in blocks, pair by
-pair of blocks, so no task holds more than two of them. Equal vectors are one row from the start. A pair
-that meets in several leaves counts in the first one only, so a vector's links are sums over its
-leaves, and no table of pairs is ever written.
+A tree splits the vectors again and again by their projections on random directions. Vectors in a band
+around a split go to both sides. The band is as wide as two vectors at the threshold are apart, so it parts few
+linked vectors however dense they lie. Each node takes the direction and place that leave the smallest sides, and
+a group too dense to be split with profit stays whole. Trees are added until nearly all pairs at the threshold,
+made by turning vectors of the sample, share a leaf. Vectors that share a leaf of any tree are compared in double
+precision, and links at the threshold or above are united to groups.
+
+The splits come from a sample of at most ``SAMPLE_ROWS`` vectors; every vector is then sent down every tree. A leaf
+with more than ``BLOCK_ROWS`` vectors is compared in blocks, pair by pair of blocks, so no task holds more than two
+of them. Equal vectors are one row from the start. A pair that meets in several leaves counts in the first one
+only, so a vector's links are sums over its leaves, and no table of pairs is ever written.
 
 Vectors that are null, zero, hold null or non-finite components, or have another length than the
 sample's longest, link with nothing. Rows that repeat a vector count as other vectors.
@@ -25,43 +26,82 @@ from pyspark.sql import functions as F
 from labelflow.llm.graph import components
 from labelflow.llm.staging import staged
 
-TREES, SAMPLE_ROWS, LEAF_ROWS, BLOCK_ROWS = 8, 50_000, 1_000, 2_000
-#: Share of a node's vectors on either side of a split that go both ways.
-SPILL = 0.06
+SAMPLE_ROWS, LEAF_ROWS, BLOCK_ROWS = 50_000, 2_000, 2_000
+#: Share of the pairs at the threshold that must meet in a leaf; closer pairs meet more often.
+RECALL = 0.995
+#: Directions that the nodes of a tree choose from, and sampled vectors that a choice looks at.
+DIRECTIONS, LOOK = 16, 2_000
+#: A split must bring the pairs left to compare below this share.
+WORTH = 0.9
 
 
 class Forest:
-    """Trees of one depth: a direction for each level of a tree, and the spilled range of every node's split."""
-
-    def __init__(self, sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 11):
-        depth = int(max(0, np.ceil(np.log2(max(1, min(rows / LEAF_ROWS, len(sample) / 64))))))
-        self.depth = depth
-        self.directions = np.random.default_rng(seed).standard_normal((trees, depth, sample.shape[1]))
-        self.low = np.zeros((trees, 1 << depth))
-        self.high = np.zeros((trees, 1 << depth))
-        for t in range(trees):
-            members = {1: np.arange(len(sample))}
-            for level in range(depth):
-                below = {}
-                for node, at in members.items():
-                    value = sample[at] @ self.directions[t, level]
-                    low, high = np.quantile(value, [0.5 - SPILL, 0.5 + SPILL]) if len(at) else (0.0, 0.0)
-                    self.low[t, node], self.high[t, node] = low, high
-                    below[2 * node], below[2 * node + 1] = at[value <= high], at[value >= low]
-                members = below
+    """Trees over unit vectors: for each node a direction (-1 in a leaf), the band of its split and its first child."""
+
+    def __init__(self, sample: np.ndarray, rows: int, threshold: float, seed: int = 11):
+        self.rng = np.random.default_rng(seed)
+        self.band = float(np.sqrt(max(0.0, 2 - 2 * threshold)))
+        self.trees: list[tuple[np.ndarray, ...]] = []
+        near = sample[:LOOK]
+        aside = self.rng.standard_normal(near.shape)
+        aside -= (aside * near).sum(axis=1, keepdims=True) * near
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        turned = threshold * near + np.sqrt(max(0.0, 1 - threshold**2)) * aside
+        met = np.zeros(len(near), bool)
+        while not self.trees or met.sum() < RECALL * len(met):
+            self.trees.append(self._tree(sample, rows / max(1, len(sample))))
+            pairs = zip(self._leaves(near, len(self.trees) - 1), self._leaves(turned, len(self.trees) - 1), strict=True)
+            met |= [not set(a).isdisjoint(b) for a, b in pairs]
+
+    def _tree(self, sample: np.ndarray, weight: float) -> tuple[np.ndarray, ...]:
+        directions = self.rng.standard_normal((DIRECTIONS, sample.shape[1]))
+        values = sample @ directions.T
+        nodes, members = [], [np.arange(len(sample))]
+        for at in members:  # grows by the two sides of each split
+            node = (-1, 0.0, 0.0, 0)
+            if len(at) * weight > LEAF_ROWS and len(at) >= 128:
+                share, direction, low, high = self._split(values[at[:LOOK]])
+                if share < WORTH:
+                    node = (direction, low, high, len(members))
+                    value = values[at, direction]
+                    members += [at[value <= high], at[value >= low]]
+            nodes.append(node)
+        direction, low, high, child = zip(*nodes, strict=True)
+        return directions, np.array(direction), np.array(low), np.array(high), np.array(child)
+
+    def _split(self, values: np.ndarray) -> tuple[float, int, float, float]:
+        """The split that leaves the fewest pairs: their share, the direction and the band."""
+        places = np.quantile(values, np.linspace(0.1, 0.9, 17), axis=0)
+        low, high = places - self.band / 2, places + self.band / 2
+        left, right = (values <= high[:, None]).mean(axis=1), (values >= low[:, None]).mean(axis=1)
+        pairs = left**2 + right**2
+        best = np.unravel_index(pairs.argmin(), pairs.shape)
+        return float(pairs[best]), int(best[1]), float(low[best]), float(high[best])
+
+    def _leaves(self, vectors: np.ndarray, tree: int) -> list[list[int]]:
+        directions, direction, low, high, child = self.trees[tree]
+        values = vectors @ directions.T
+        out: list[list[int]] = [[] for _ in vectors]
+        row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        while len(row):
+            done = direction[node] < 0
+            for r, n in zip(row[done].tolist(), node[done].tolist(), strict=True):
+                out[r].append(n)
+            row, node = row[~done], node[~done]
+            value = values[row, direction[node]]
+            left, right = value <= high[node], value >= low[node]
+            row, node = np.concatenate([row[left], row[right]]), np.concatenate([child[node[left]], child[node[right]] + 1])
+        return out
 
     def leaves(self, vectors: np.ndarray) -> list[list[int]]:
         """All leaves of each vector, numbered through the trees in ascending order."""
         out: list[list[int]] = [[] for _ in vectors]
-        for t in range(len(self.directions)):
-            row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
-            for level in range(self.depth):
-                value = (vectors @ self.directions[t, level])[row]
-                left, right = value <= self.high[t, node], value >= self.low[t, node]
-                row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
-            for r, n in zip(row.tolist(), (node + (t << (self.depth + 1))).tolist()):
-                out[r].append(n)
-        return [sorted(x) for x in out]
+        first = 0
+        for t, tree in enumerate(self.trees):
+            for known, new in zip(out, self._leaves(vectors, t), strict=True):
+                known += sorted(first + n for n in new)
+            first += len(tree[1])
+        return out
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -78,7 +118,13 @@ def _links(threshold: float):
         linked = _unit(left.vector) @ _unit(right.vector).T >= threshold
         ids, other = left.cls.to_numpy(), right.cls.to_numpy()
         linked &= ids[:, None] != other[None, :]
-        earlier = sorted({k for ks in block.leaves for k in ks if k < leaf})
+        # most vectors have no link in a leaf: the rest of the work is for those that have
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left[rows], right[columns], linked[rows][:, columns]
+        if left.empty:
+            return pd.DataFrame({"cls": [], "links": [], "root": []}, dtype=np.int64)
+        ids, other = ids[rows], other[columns]
+        earlier = sorted({k for side in (left, right) for ks in side.leaves for k in ks if k < leaf})
         place = {k: n for n, k in enumerate(earlier)}
 
         def held(rows):
@@ -118,7 +164,7 @@ def similar_vectors(vectors: DataFrame, *, threshold: float = 0.9) -> DataFrame:
     sample = classes.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").toPandas().vector
     length = max(map(len, sample), default=0)
     sample = sample[sample.map(len) == length]
-    forest = Forest(_unit(sample) if len(sample) else np.zeros((0, 1)), classes.count())
+    forest = Forest(_unit(sample) if len(sample) else np.zeros((0, 1)), classes.count(), threshold)
 
     def send(batches):
         for batch in batches:

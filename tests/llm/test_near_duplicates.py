@@ -98,3 +98,18 @@ def test_vectors_match_brute_force(spark, monkeypatch, block):
     assert all(got[i].n_links <= near[i].sum() for i in range(len(rows)))
     assert sum(got[i].n_links for i in range(len(rows))) >= 0.97 * near.sum()
     assert np.mean([got[i].component_id == want[i] for i in range(len(rows))]) > 0.97
+
+
+@pytest.mark.parametrize("count", [5_000, 20_000, 60_000])
+def test_links_inside_a_hot_group_share_a_leaf(count):
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((count, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    hot = count // 3
+    rows[:hot] = np.sqrt(0.92) * rows[0] + np.sqrt(0.08) * rows[:hot]
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    a, b = rng.integers(0, hot, (2, 3000))
+    near = (rows[a] * rows[b]).sum(axis=1) >= 0.9
+    forest = vectors.Forest(rng.permutation(rows)[:20_000], count, 0.9)
+    met = [not set(x).isdisjoint(y) for x, y in zip(forest.leaves(rows[a[near]]), forest.leaves(rows[b[near]]), strict=True)]
+    assert np.mean(met) > 0.99
