@@ -83,6 +83,7 @@ _NUMBER = rf"(?:{'|'.join(DIGIT_WORDS)}|oh)"
 _SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_NUMBER}(?:(?:[ ,-]+| dot ){_NUMBER}){{2,}}\b", re.I)
 _SIGN = re.compile(r"\s*[(\[{<]\s*(at|dot)\s*[)\]}>]\s*", re.I)
 _WORDED = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\.)[A-Za-z])|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I)
+_AT = re.compile(r"\sat\s")
 _TOKEN = re.compile(rf"{_NUMBER}|plus|dot", re.I)
 #: What a run of spelled digits can't do without, in lower case; most texts have none of it.
 _SPELLED_HINT = re.compile(rf"[ ,-]{_NUMBER}[ ,-]")
@@ -146,7 +147,7 @@ def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[s
     lower = new.text.lower()
     if _SPELLED_HINT.search(lower):
         new.apply(_SPELLED, _digits)
-    if "dot" in lower or any(c in lower for c in "([{<"):
+    if "dot" in lower or any(c in lower for c in "([{<") or _AT.search(lower):
         new.apply(_SIGN, lambda m: "@" if m[1].lower() == "at" else ".")
         new.apply(_WORDED, lambda m: "@" if m[0].strip().lower() == "at" else ".")
     if not new.steps:

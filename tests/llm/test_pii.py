@@ -47,6 +47,9 @@ def test_plain_finds_equal_the_patterns():
 @pytest.mark.parametrize("text, kind, cut", [
     ("write to jo.ann (at) mail [dot] example {dot} org today", "email", "jo.ann (at) mail [dot] example {dot} org"),
     ("write to ann at example dot org today", "email", "ann at example dot org"),
+    ("write to ann at example.org today", "email", "ann at example.org"),
+    ("write to ann at example.org today (or later)", "email", "ann at example.org"),
+    ("write to ann\nat\texample.org today", "email", "ann\nat\texample.org"),
     ("é аnn＠example.org!", "email", "аnn＠example.org"),
     ("call plus one five five five two one two three four five six now", "phone",
      "plus one five five five two one two three four five six"),
