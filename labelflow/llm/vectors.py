@@ -7,13 +7,13 @@ a group too dense to be split with profit stays whole. Trees are added until nea
 made by turning vectors of the sample, share a leaf. Vectors that share a leaf of any tree are compared in double
 precision, and links at the threshold or above are united to groups.
 
-The splits come from a sample of at most ``SAMPLE_ROWS`` vectors; every vector is then sent down every tree. A leaf
+The splits come from a sample of at most ``SAMPLE_ROWS`` vectors of a length; every vector is then sent down every tree. A leaf
 with more than ``BLOCK_ROWS`` vectors is compared in blocks, pair by pair of blocks, so no task holds more than two
 of them. Equal vectors are one row from the start. A pair that meets in several leaves counts in the first one
 only, so a vector's links are sums over its leaves, and no table of pairs is ever written.
 
-Vectors that are null, zero, hold null or non-finite components, or have another length than the
-sample's longest, link with nothing. Rows that repeat a vector count as other vectors.
+Vectors that are null, zero, hold null or non-finite components, link with nothing.
+Vectors of different lengths never link; each length has trees of its own. Rows that repeat a vector count as other vectors.
 """
 
 from __future__ import annotations
@@ -109,6 +109,11 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _forest(vectors: DataFrame, rows: int, threshold: float) -> Forest:
+    sample = vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").toPandas().vector
+    return Forest(_unit(sample), rows, threshold)
+
+
 def _links(threshold: float):
     def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         leaf, i, j = key
@@ -161,16 +166,15 @@ def similar_vectors(vectors: DataFrame, *, threshold: float = 0.9) -> DataFrame:
     classes = staged(
         rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("size"))
         .withColumn("cls", F.monotonically_increasing_id()), "vectors")
-    sample = classes.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").toPandas().vector
-    length = max(map(len, sample), default=0)
-    sample = sample[sample.map(len) == length]
-    forest = Forest(_unit(sample) if len(sample) else np.zeros((0, 1)), classes.count(), threshold)
+    counts = classes.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).where(F.col("n") > LEAF_ROWS).collect()
+    forests = {r.length: _forest(classes.where(F.size("vector") == r.length), r.n, threshold) for r in counts}
 
     def send(batches):
         for batch in batches:
-            batch = batch[batch.vector.map(len) == length]
-            if len(batch):
-                yield batch.assign(leaves=forest.leaves(_unit(batch.vector)))
+            for length, rows in batch.groupby(batch.vector.map(len)):
+                # a length with few vectors is a single leaf
+                leaves = forests[length].leaves(_unit(rows.vector)) if length in forests else [[0]] * len(rows)
+                yield rows.assign(leaves=[[(length << 32) + n for n in x] for x in leaves])
 
     sent = staged(classes.select("cls", "size", "vector").mapInPandas(
         send, "cls bigint, size bigint, vector array<double>, leaves array<bigint>"), "sent")

@@ -113,3 +113,11 @@ def test_links_inside_a_hot_group_share_a_leaf(count):
     forest = vectors.Forest(rng.permutation(rows)[:20_000], count, 0.9)
     met = [not set(x).isdisjoint(y) for x, y in zip(forest.leaves(rows[a[near]]), forest.leaves(rows[b[near]]), strict=True)]
     assert np.mean(met) > 0.99
+
+
+def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 4)
+    rows = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [0.1, 1.0], [-1.0, 0.0], [1.0, 0.0, 0.0], [5.0, 0.1, 0.0], [0.0, 0.0, 0.0, 1.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(table).collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
