@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelflow.llm import bpe, minhash, mixing, pii, quality_rules
 from labelflow.llm.staging import staged
@@ -20,10 +21,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and every document without an id."""
-    kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(staged(kept, "kept"), "doc_id").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """Keeps one row of each group of near copies, whether or not its doc_id is null or repeated."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    kept = minhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("kept")
+    kept = staged(kept.select(F.col("doc_id").alias("_row")).distinct(), "kept")
+    return rows.join(kept, "_row").dropDuplicates(["_row", "doc_id"]).select(docs.columns)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
