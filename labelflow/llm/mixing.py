@@ -5,9 +5,10 @@
 2. ``slots``: the mix is a row of slots of equal length. Slot i has the point ``frac(i * golden ratio)``,
    and the cumulative shares map the point to a source, so every stretch of the mix, not only the whole,
    is close to the weights. A slot's rank among its source's slots numbers the blocks it takes.
-3. ``mix``: a source's documents in hashed order form one circular stream of words, cut into blocks of a
-   slot's length. Its k-th slot takes its k-th block, so what each document gives follows from its place
-   in the stream and the number of its source's slots.
+3. ``mix``: a source's documents in hashed order form one circular stream of words, of which the mix takes as
+   many as the target says. The stream is cut into blocks of a slot's length, and the k-th slot holds the k-th
+   block. The last slot is longer or shorter, so that the words equal the target; a source too small for a slot
+   of its own shares one.
 
 Places and ranks are running totals. They are taken inside small hashed buckets, with one total per
 bucket before them, so a source with most of the rows is spread over all tasks.
@@ -85,25 +86,20 @@ def with_sizes(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, mix_ratio: float = 1.5,
-        most_repeats: float = 2.0, ordered: bool = False) -> DataFrame:
+        most_repeats: float = 2.0, ordered: bool = False, whole: bool = False) -> DataFrame:
     """Adds ``source_size``, ``target`` and ``taken`` (words in the mix, repeats counted) to sized rows.
 
     ``docs`` comes from ``with_sizes``. With ``ordered``, ``slot`` is the document's first slot in the
-    mix, null if it gives nothing; sorting by it gives the mix its order.
+    mix, null if it gives nothing; sorting by it gives the mix its order. With ``whole``, the last document of a
+    source is taken whole or left, whichever is nearer to the target, but no source with a target is left empty.
     """
     docs = docs.withColumn("_part", F.shiftrightunsigned("_place", 64 - _part_bits(docs)))
     parts = staged(docs.groupBy("source", "_part").agg(F.sum("size").alias("n")), "mix-parts")
     shares = staged(targets(parts.groupBy("source").agg(F.sum("n").alias("source_size")), weights,
                             mix_ratio=mix_ratio, most_repeats=most_repeats), "mix-shares")
-    total = shares.agg(F.sum("target")).first()[0] or 0.0
-    length = min(SLOT_WORDS, max(1, int(total) // SMALL_MIX_SLOTS))
-    count = math.ceil(total / length)
-    schedule = staged(slots(shares, count), "mix-slots")
-    given = schedule.groupBy("k").agg(F.count("*").alias("slots"))
     cap = F.floor(F.col("source_size") * most_repeats)
-    shares = shares.join(given, "k", "left").select(
-        F.col("source").alias("_source"), "k", "source_size", "target",
-        F.least(cap, F.coalesce("slots", F.lit(0)) * length).alias("_given"))
+    shares = shares.select(F.col("source").alias("_source"), "k", "source_size", "target",
+                           F.least(cap, F.round("target").cast("bigint")).alias("_given"))
     before = _offsets(parts.withColumnRenamed("source", "_source"), "_source", "_part", "n").drop("n")
     known = before.join(shares, before["_source"].eqNullSafe(shares["_source"])).select(
         before["_source"], F.col("_part").alias("_p"), "before", "k", "source_size", "target", "_given")
@@ -117,28 +113,40 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, mix_ratio: flo
     rest = F.col("_given") - rounds * F.col("source_size") - F.col("_start")
     out = out.withColumn(
         "taken", (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("bigint"))
+    if whole:
+        first = (F.col("_start") == 0) & (F.col("taken") > 0)
+        copies = F.greatest(F.round(F.try_divide("taken", "size")), first.cast("int"))
+        out = out.withColumn("taken", F.coalesce(copies * F.col("size"), F.lit(0)).cast("bigint"))
     if ordered:
-        block = F.when(F.col("taken") > 0, F.floor(F.col("_start") / length))
-        first = schedule.select("slot", F.col("k").alias("_k"), F.col("rank").alias("_rank"))
-        out = out.withColumn("_block", block).join(
-            first, (F.col("k") == F.col("_k")) & (F.col("_block") == F.col("_rank")), "left").drop("_k", "_rank", "_block")
+        out = _with_slots(out, shares)
     return out.drop("_source", "_p", "_part", "_place", "before", "k", "_given", "_start")
 
 
+def _with_slots(taken: DataFrame, shares: DataFrame) -> DataFrame:
+    """Adds ``slot``, where the document's first block stands in the schedule."""
+    total = shares.agg(F.sum("target")).first()[0] or 0.0
+    length = min(SLOT_WORDS, max(1, int(total) // SMALL_MIX_SLOTS))
+    count = math.ceil(total / length)
+    schedule = staged(slots(shares, count), "mix-slots")
+    last = schedule.groupBy("k").agg(F.max("rank").alias("_last"))
+    last = staged(shares.select("k").join(last, "k", "left").select(F.col("k").alias("_k"), "_last"), "mix-last-slots")
+    first = schedule.select("slot", F.col("k").alias("_s"), F.col("rank").alias("_rank"))
+    block = F.when(F.col("taken") > 0, F.least(F.floor(F.col("_start") / length), F.col("_last")))
+    shared = F.when(F.col("taken") > 0, F.floor((F.col("k") + 1) * GOLDEN % 1 * count))
+    return (
+        taken.join(last, F.col("k") == F.col("_k")).withColumn("_block", block)
+        .join(first, (F.col("k") == F.col("_s")) & (F.col("_block") == F.col("_rank")), "left")
+        .withColumn("slot", F.coalesce("slot", shared)).drop("_k", "_last", "_s", "_rank", "_block")
+    )
+
+
 def _part_bits(docs: DataFrame) -> int:
     """Bits of the bucket number: about as many buckets as rows in each, 1,024 at least."""
     return max(10, math.ceil(math.log2(docs.count() + 1) / 2))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix as rows of ``docs``: each document as often as taken, the last time perhaps only its first words."""
-    taken = mix(with_sizes(docs, text), **options)
-    left = F.col("taken") - F.col("_round") * F.col("size")
-    pieces = F.split(F.col(text), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    part = F.when(left >= F.col("size"), F.col(text)).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), ""))
-    return (
-        taken.where("taken > 0")
-        .withColumn("_round", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-        .withColumn(text, part).select(*docs.columns)
-    )
+    """The mix as rows of ``docs``: each document as often as taken, always whole."""
+    taken = mix(with_sizes(docs, text), whole=True, **options)
+    copies = F.expr("sequence(1, cast(taken / size as int))")
+    return taken.where("taken > 0").withColumn("_round", F.explode(copies)).select(*docs.columns)

@@ -46,17 +46,32 @@ def test_mix_meets_its_targets(spark):
         target[r.source] = r.target
     want = fill(size)
     assert len(rows) == 604 and target == pytest.approx(want)
-    assert all(abs(taken[s] - want[s]) <= 10 for s in want)
+    assert all(abs(taken[s] - want[s]) <= 0.5 + 1e-6 for s in want)
     again = mixing.mix(docs.repartition(5), ordered=True).collect()
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
-def test_mixed_documents_hold_the_taken_words(spark):
+def test_small_sources_stay_in_a_mix_of_long_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SMALL_MIX_SLOTS", 8)
+    rows = [(i, "big", " w" * 50) for i in range(400)] + [(1000 + i, f"small {i}", " w" * (20 + i)) for i in range(9)]
+    docs = mixing.with_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    got = [r for r in mixing.mix(docs, ordered=True).collect() if r.source != "big"]
+    assert [r.taken for r in got] == [2 * r.size for r in got]
+    assert all(r.slot is not None for r in got)
+
+
+def test_mixed_documents_are_whole(spark):
     docs = documents(spark)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = sum(len((r.text or "").split()) for r in mixed.collect())
-    assert words == sum(r.taken for r in mixing.mix(mixing.with_sizes(docs)).collect())
+    rows, texts = mixed.collect(), {(r.doc_id, r.source, r.text) for r in docs.collect()}
+    assert all((r.doc_id, r.source, r.text) in texts for r in rows)
+    words, target = defaultdict(int), {}
+    for r in rows:
+        words[r.source] += len(r.text.split())
+    for r in mixing.mix(mixing.with_sizes(docs)).collect():
+        target[r.source] = r.target
+    assert all(abs(words[s] - target[s]) <= 30 for s in target)
 
 
 def test_corpora_without_words(spark):
