@@ -1,14 +1,15 @@
 """License texts in documents, found by MinHash bands over overlapping windows.
 
-Texts are runs of five-word shingles (lower-cased). A window is three neighbouring shingles, and one starts
+Texts are runs of five-word shingles (lower-cased, without the punctuation around words). A window is three neighbouring shingles, and one starts
 at every shingle. Each of ``ORDERS`` random orders gives two bands of a window: its smallest and its largest
 shingle. Where a window lies inside a template all bands agree. A statement of a single shingle lies in three
 windows and is missed by one order with a probability of 1/15, so three orders find it with more than 0.999.
 Templates that are met this way are then confirmed on whole texts: the document must contain at least
-``percent`` of the template's shingles.
+``percent`` of the template's shingles. Where two licenses share wording, as versions do, a match whose
+shingles all belong to a better match of another license is dropped.
 
 Everything runs as built-in expressions in one pass over the documents. The bands of the templates
-are one small array that every task compares with; its size is that of the template table.
+are one small array that every task compares with; a long template gives the ``PICKS`` smallest of its own.
 
 Null and empty texts, and texts of fewer than five words, match nothing; neither do such templates.
 Repeated rows match one by one. A document may match several templates.
@@ -21,9 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.text import words
-
-SHINGLE, ORDERS = 5, 3
+SHINGLE, ORDERS, PICKS = 5, 3, 24
+#: A word without punctuation at its ends.
+BARE_WORD = r"[^\x20\x09-\x0D\p{Punct}‘’“”«»][^\x20\x09-\x0D]*(?<![\p{Punct}‘’“”«»])"
 
 
 def _with_next(items: str, other: str, by: int, combine: Callable[[Column, Column], Column]) -> Column:
@@ -44,9 +45,10 @@ def _with_bands(texts: DataFrame, text: str) -> DataFrame:
     picks = {"low": lambda x, y: F.least(x, y), "high": lambda x, y: F.greatest(x, y)}
     pairs = {f"_{end}{k}": _with_next(f"_order{k}", f"_order{k}", 1, pick) for k in range(ORDERS) for end, pick in picks.items()}
     bands = [_with_next(f"_{end}{k}", f"_{end}{k}", 1, pick) for k in range(ORDERS) for end, pick in picks.items()]
+    bare = F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(BARE_WORD), F.lit(0))
     edge = F.array(F.lit(None).cast("bigint"), F.lit(None).cast("bigint"))
     return (
-        texts.withColumn("_words", F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)))
+        texts.withColumn("_words", F.transform(bare, lambda w: F.xxhash64(w)))
         .withColumn("_twos", _with_next("_words", "_words", 1, both))
         .withColumn("_fours", _with_next("_twos", "_twos", 2, both))
         .withColumn("_items", F.slice(_with_next("_fours", "_words", 4, both), F.lit(1),
@@ -65,12 +67,24 @@ def find_licenses(docs: DataFrame, templates: DataFrame, text: str = "text", *,
     ``templates`` has the columns license and text.
     """
     known = _with_bands(templates.select("license", F.col("text").alias("_text")), "_text").select(
-        "license", F.array_distinct("_items").alias("_wanted"), F.array_compact(F.array_distinct("_bands")).alias("_bands"))
-    bands = known.agg(F.array_distinct(F.flatten(F.collect_list("_bands")))).scalar()
+        "license", F.array_distinct("_items").alias("wanted"),
+        F.slice(F.array_sort(F.array_compact(F.array_distinct("_bands"))), 1, PICKS).alias("bands")).where(F.size("wanted") > 0)
+    bands = known.agg(F.array_distinct(F.flatten(F.collect_list("bands")))).scalar()
     seen = _with_bands(docs.select("doc_id", text), text).select("doc_id", "_items", F.array_intersect("_bands", bands).alias("_met"))
-    entries = known.select("license", "_wanted", F.explode("_bands").alias("_band"))
-    met = (
-        seen.withColumn("_row", F.monotonically_increasing_id()).withColumn("_band", F.explode("_met"))
-        .join(entries, "_band").withColumn("contained", 100 * F.size(F.array_intersect("_wanted", "_items")) / F.size("_wanted"))
+
+    def beaten(x):
+        def better(y):
+            more = (F.size(y.found) > F.size(x.found)) | (y.contained > x.contained)
+            return (y.license != x.license) & more & (F.size(F.array_except(x.found, y.found)) == 0)
+        return F.exists("_matches", better)
+
+    matches = (
+        seen.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(known), F.arrays_overlap("_met", "bands"))
+        .withColumn("found", F.array_intersect("wanted", "_items"))
+        .withColumn("contained", 100 * F.size("found") / F.size("wanted"))
+        .withColumn("_match", F.when(F.col("contained") >= percent, F.struct("license", "found", "contained")))
+        .groupBy("_row", "doc_id").agg(F.collect_list("_match").alias("_matches"))
     )
-    return met.where(F.col("contained") >= percent).groupBy("_row", "doc_id", "license").agg(F.max("contained").alias("contained")).drop("_row")
+    best = matches.select("_row", "doc_id", F.explode(F.filter("_matches", lambda x: ~beaten(x))).alias("_match"))
+    return best.groupBy("_row", "doc_id", F.col("_match.license").alias("license")).agg(
+        F.max("_match.contained").alias("contained")).drop("_row")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import bpe, chat, license_scan, minhash, mixing, pii, quality_model, quality_rules, url_filter, vectors
+from labelflow.llm import bpe, chat, license_scan, license_texts, minhash, mixing, pii, quality_model, quality_rules, url_filter, vectors
 from labelflow.llm.staging import staged
 
 
@@ -148,16 +148,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.similar_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
-#: Statements by which texts name their license.
-LICENSES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
-
-
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents hold which license statement."""
-    templates = spark.createDataFrame(LICENSES, "license string, text string")
+    """Which documents hold which license, by a statement or its full text."""
+    templates = spark.createDataFrame(license_texts.license_templates(), "license string, text string")
     return license_scan.find_licenses(_table(spark, data_dir, "documents"), templates)
