@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import bpe, chat, license_scan, license_texts, minhash, mixing, pii, quality_model, quality_rules, url_filter, vectors
+from labelflow.llm import bpe, chat, license_scan, license_texts, line_runs, minhash, mixing, pii, quality_model, quality_rules, url_filter, vectors
 from labelflow.llm.staging import staged
 
 
@@ -152,3 +152,9 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which license, by a statement or its full text."""
     templates = spark.createDataFrame(license_texts.license_templates(), "license string, text string")
     return license_scan.find_licenses(_table(spark, data_dir, "documents"), templates)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents share."""
+    rest = line_runs.drop_frequent_lines(_table(spark, data_dir, "documents"), min_documents=10, min_length=1)
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
