@@ -20,10 +20,7 @@ from pyspark.sql.types import StringType
 
 from labelflow.config import new_work_dir
 from labelflow.llm.staging import staged
-from labelflow.llm.text import lower_ascii
-
-#: What is stripped at both ends of a line: space, tab, line feed, vertical tab, form feed, return.
-BLANKS = " \t\n\x0b\x0c\r"
+from labelflow.llm.text import BLANKS, lower_ascii
 
 
 def line_keys(text: Column, min_length: int = 1) -> Column:

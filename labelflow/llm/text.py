@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Those characters.
+BLANKS = " \t\n\x0b\x0c\r"
 
 
 def words(text: Column) -> Column:
