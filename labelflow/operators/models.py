@@ -72,7 +72,7 @@ def pipeline(features: Sequence[str], rf: RandomForestClassifier) -> Pipeline:
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "target", max_depth: int = 10,
                num_trees: int = 30, impurity: str = "gini", seed: int = 21,
-               balanced: bool = False) -> PipelineModel:
+               balanced: bool = False, subset: str = "sqrt") -> PipelineModel:
     """Fit a multiclass random forest on the complete rows of ``train``.
 
     ``balanced`` weights each row by n / (k * n_class), so every class carries equal total weight.
@@ -85,7 +85,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "target",
     if balanced:
         data = with_class_weights(data, LABEL, "_weight")
         weight_col = "_weight"
-    return pipeline(features, forest(max_depth, num_trees, impurity, seed, weight_col=weight_col)).fit(data)
+    return pipeline(features, forest(max_depth, num_trees, impurity, seed, subset, weight_col)).fit(data)
 
 
 def predict(model: PipelineModel, df: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:

@@ -171,6 +171,19 @@ def run_lineage(versions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+#: Forest settings that training runs log, and what counts where a run logged none.
+FOREST_SETTINGS = {"max_depth": 10, "n_estimators": 30, "criterion": "gini", "max_features": "sqrt"}
+
+
+def forest_settings(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """Versions with the forest settings that their runs logged last, or the defaults."""
+    params = latest_items(events.where((F.col("kind") == "param") & F.col("key").isin(*FOREST_SETTINGS)))
+    wide = params.groupBy("run_id").pivot("key", list(FOREST_SETTINGS)).agg(F.first("tag"))
+    return versions.join(wide, "run_id", "left").withColumns({
+        key: F.coalesce(as_integer(key).cast("int") if isinstance(usual, int) else F.lower(F.trim(F.col(key))), F.lit(usual))
+        for key, usual in FOREST_SETTINGS.items()})
+
+
 def best_run(events: DataFrame, key: str = "accuracy_TEST") -> DataFrame:
     """Per experiment, the run with the largest latest value of a metric (ties to the smallest run_id)."""
     runs = events.groupBy("run_id").agg(F.min("experiment").alias("experiment"))

@@ -1,4 +1,4 @@
-"""End-to-end jobs of the lifecycle: ingest, data preparation, training, validation, scoring.
+"""End-to-end jobs of the lifecycle: ingest, data preparation, training, registration and gates.
 
 Each job writes into a store folder: versioned data sets, the feature table, a registry (version
 table), a run log and model packages. The registry and run log start as copies of the exported
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from labelflow.config import materialize, new_work_dir
 from labelflow.functions.columns import FEATURES, MEASURES, decode_label
-from labelflow.operators import drift, metrics, models, registry, splits
-from labelflow.operators import observations as obs
-from labelflow.operators.features import FeatureTable, feature_lookup, feature_rows, key_violations, keys_present
+from labelflow.operators import metrics, models, registry, splits
+from labelflow.operators.features import FeatureTable, feature_rows, key_violations, keys_present
 from labelflow.plans import specimen
 from labelflow.plans.features import DESCRIPTION
 from labelflow.sources.schemas import MODEL_VERSIONS
@@ -263,96 +262,6 @@ def promote_versions(store: Store) -> DataFrame:
     return stages
 
 
-def validate_and_promote(store: Store, test_rows: DataFrame, model, names: list[str] | None = None,
-                         threshold: float = 0.8) -> DataFrame:
-    """Gate each name's newest unstaged version on test accuracy, stage it, promote the newest staged.
-
-    ``model`` scores the test rows of every candidate's run (a package per run in a full
-    deployment); failed versions stay in None and the job still succeeds.
-    """
-    spark = store.spark
-    versions = store.versions()
-    if names:
-        versions = versions.where(F.col("name").isin(names))
-    cand = registry.latest_version(versions, "None").select("name", "version", "run_id")
-    scored = models.predict(model, test_rows, FEATURES)
-    cells = metrics.confusion_cells(scored, "target", "prediction")
-    acc_row = scored.agg(
-        F.try_divide(F.sum((F.col("prediction") == F.col("target")).cast("double")), F.count(F.lit(1)).cast("double")).alias("a")
-    ).first()
-    acc = acc_row["a"]
-    report = f"{store.root}/validation/{uuid.uuid4().hex[:8]}"
-    metrics.confusion_normalized(cells).select(
-        "true_class", decode_label("true_class").alias("true_species"),
-        "predicted_class", decode_label("predicted_class").alias("predicted_species"), "share",
-    ).write.mode("errorifexists").parquet(f"{report}/confusion_normalized")
-    passed = acc is not None and acc >= threshold
-    verdict = "passed" if passed else "failed"
-    gated = cand.select(
-        "name", F.col("version").alias("candidate_version"), "run_id",
-        F.lit(acc).cast("double").alias("accuracy_test"), F.lit(verdict).alias("validation"),
-    )
-    items = F.array(
-        F.struct(F.lit("metric").alias("kind"), F.lit("accuracy_TEST").alias("key"), F.lit(acc).cast("double").alias("metric"),
-                 F.lit(None).cast("string").alias("tag")),
-        F.struct(F.lit("tag").alias("kind"), F.lit("validation").alias("key"), F.lit(None).cast("double").alias("metric"),
-                 F.lit(verdict).alias("tag")),
-    )
-    store.log_items(gated.select("run_id", "name", F.inline(items)))
-    staged = gated.where(F.col("validation") == "passed").select(
-        "name", F.col("candidate_version").alias("version"), F.lit("Staging").alias("stage_after")
-    )
-    store.set_stages(staged)
-    promoted = registry.promote(store.versions())
-    newest = promoted.where(F.col("stage_after") == "Production").where(
-        F.col("stage_before") != F.col("stage_after")).select("name", F.col("version").alias("promoted_version"))
-    store.set_stages(promoted.where(F.col("stage_before") != F.col("stage_after")).select("name", "version", "stage_after"))
-    out = gated.join(newest, "name", "left")
-    stage_after = (
-        F.when((F.col("validation") == "passed") & (F.col("promoted_version") == F.col("candidate_version")), F.lit("Production"))
-        .when(F.col("validation") == "passed", F.lit("Staging"))
-        .otherwise(F.lit("None"))
-    )
-    return out.select(
-        "name", "candidate_version", "accuracy_test", "validation", stage_after.alias("stage_after"),
-        F.col("promoted_version").cast("bigint"),
-    )
-
-
-# -- scoring and monitoring ------------------------------------------------------------------------
-def resolve_model(store: Store, name: str, stage: str | None = None):
-    """The newest version of a name (optionally within a stage): (version row, model, spec)."""
-    top = registry.latest_version(store.versions().where(F.col("name") == name), stage).first()
-    if top is None:
-        raise ValueError(f"no registered version of {name!r}" + (f" in stage {stage!r}" if stage else ""))
-    model, spec = models.load_package(store.spark, top["source"])
-    return top, model, spec
-
-
-def score_and_monitor(store: Store, data_dir: str, name: str = DEFAULT_MODEL, stage: str | None = None) -> DataFrame:
-    """Score the latest labelled day and store a drift report against the model's training snapshot."""
-    spark = store.spark
-    top, model, spec = resolve_model(store, name, stage)
-    lineage = registry.run_lineage(store.versions().where(F.col("name") == name), store.events()).where(
-        F.col("version") == top["version"]).first()
-    if lineage is None or lineage["train_dataset_path"] is None:
-        raise ValueError(f"version {top['version']} of {name!r} has no recorded training snapshot")
-    snapshot = VersionedTable(spark, lineage["train_dataset_path"]).read(lineage["train_dataset_version"])
-    table = store.features().read()
-    j = specimen.labelled(spark, data_dir)
-    day = obs.latest_slice(j, latest=specimen.latest_date(spark, data_dir)).select("Id", "hour", "date", "batch_id", "target")
-    looked = feature_lookup(day, table, spec["features"])
-    scored = models.predict(model, looked, spec["features"]).select(
-        "Id", "hour", "date", "batch_id", "target", *FEATURES, "prediction"
-    )
-    scored_set = store.dataset("scored")
-    v = scored_set.overwrite(scored)
-    result = scored_set.read(v)
-    summary = drift.summarize(drift.drift_statistics(snapshot, result, FEATURES))
-    store.dataset("data_monitoring").overwrite(drift.report_row(summary).withColumn("model_version", F.lit(top["version"])))
-    return result
-
-
 # -- streaming -------------------------------------------------------------------------------------
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature table current from the raw log read as a stream."""

@@ -22,7 +22,12 @@ from labelflow.operators import models
 from labelflow.operators.features import FeatureTable, feature_rows
 
 #: The log of a scoring stream: one row per finished batch.
-WRITTEN = "batch bigint, folder string"
+WRITTEN = "batch bigint, attempt string"
+
+
+def scored_schema(features: Sequence[str] = FEATURES) -> str:
+    """Columns of the scored rows."""
+    return ", ".join(["Id string, hour int, date date, batch_id bigint", *[f"{name} double" for name in [*features, "prediction"]]])
 
 
 def _trigger(writer, once: bool, every: str):
@@ -69,7 +74,9 @@ def score_stream(
     """
     stream = read_log_stream(spark, source, schema)
     log = f"{output}/log"
+    # an empty first attempt, so that readers find both folders before the first batch
     spark.createDataFrame([], WRITTEN).coalesce(1).write.mode("append").parquet(log)
+    spark.createDataFrame([], scored_schema(features)).coalesce(1).write.mode("append").parquet(f"{output}/rows/attempt=none")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if spark.read.schema(WRITTEN).parquet(log).where(F.col("batch") == batch_id).count():
@@ -78,9 +85,9 @@ def score_stream(
         rows = batch.select(
             "Id", "hour", "date", "batch_id", *[scaled(m).alias(f) for m, f in zip(measures, features)]
         )
-        folder = f"rows/{batch_id}-{uuid.uuid4().hex[:12]}"
-        models.predict(model, rows, names).write.parquet(f"{output}/{folder}")
-        spark.createDataFrame([(batch_id, folder)], WRITTEN).coalesce(1).write.mode("append").parquet(log)
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        models.predict(model, rows, names).write.parquet(f"{output}/rows/attempt={attempt}")
+        spark.createDataFrame([(batch_id, attempt)], WRITTEN).coalesce(1).write.mode("append").parquet(log)
 
     query = _trigger(
         stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), once, every
@@ -115,7 +122,8 @@ def ingest_stream(
     ).start()
 
 
-def read_scored(spark: SparkSession, output: str) -> DataFrame:
-    """Everything that the scoring stream has written in full."""
-    written = spark.read.schema(WRITTEN).parquet(f"{output}/log").groupBy("batch").agg(F.min("folder").alias("folder"))
-    return spark.read.parquet(*[f"{output}/{r.folder}" for r in written.collect()])
+def read_scored(spark: SparkSession, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Everything that the scoring stream has written in full; no rows before its first batch."""
+    written = spark.read.schema(WRITTEN).parquet(f"{output}/log").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(f"{scored_schema(features)}, attempt string").parquet(f"{output}/rows")
+    return rows.join(written, "attempt", "left_semi").drop("attempt")

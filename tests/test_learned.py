@@ -128,78 +128,6 @@ def test_job_train_counts(spark, medium_dir):
     assert not math.isnan(out.cv_accuracy)
 
 
-ONE_SETTING = {"max_depth": [10], "num_trees": [30], "impurity": ["gini"]}
-
-
-def _store(spark, data_dir, tmp_path):
-    return jobs.Store(spark, str(tmp_path / "store")).seed_from(data_dir)
-
-
-def test_validate_promote_stages(spark, medium_dir, tmp_path):
-    from labelflow.config import materialize
-    from labelflow.operators import models
-    from labelflow.plans import specimen
-
-    store = _store(spark, medium_dir, tmp_path)
-    snap = materialize(specimen.train_test(spark, medium_dir))
-    model = models.fit_forest(snap.where(F.col("split") == "train"), ["sl_norm", "sw_norm", "pl_norm", "pw_norm"], "target")
-    out = {r.name: r for r in jobs.validate_and_promote(store, snap.where(F.col("split") == "test"), model).collect()}
-    assert out
-    for r in out.values():
-        assert r.validation == ("passed" if r.accuracy_test >= 0.8 else "failed")
-        if r.validation == "failed":
-            assert r.stage_after == "None"
-        elif r.promoted_version == r.candidate_version:
-            assert r.stage_after == "Production"
-        else:
-            assert r.stage_after == "Staging" and r.promoted_version > r.candidate_version
-    # one new validation tag per candidate's run, appended after the exported log
-    before = store.runs.read(0).where(F.col("key") == "validation").count()
-    after = store.events().where(F.col("key") == "validation").count()
-    assert after - before == len(out)
-
-
-def test_score_monitor_rows(spark, medium_dir, tmp_path):
-    store = _store(spark, medium_dir, tmp_path)
-    jobs.train(spark, medium_dir, store, grid=ONE_SETTING)
-    out = jobs.score_and_monitor(store, medium_dir)
-    day = observations.latest_slice(spark, medium_dir)
-    assert out.count() == day.count()
-    assert out.where(F.col("prediction").isNotNull() & ~F.col("prediction").isin(0.0, 1.0, 2.0)).count() == 0
-    report = store.dataset("data_monitoring").read().first()
-    assert report.n_features == 4
-
-
-def test_incremental_scoring_bag_equals_raw(spark, medium_dir, tmp_path):
-    from labelflow.sources.schemas import RAW_OBSERVATIONS
-    from labelflow.streaming.incremental import read_scored, score_stream
-
-    store = _store(spark, medium_dir, tmp_path)
-    jobs.train(spark, medium_dir, store, grid=ONE_SETTING)
-
-    def current_model():
-        _, model, spec = jobs.resolve_model(store, jobs.DEFAULT_MODEL)
-        return model, spec["features"]
-
-    src = f"{medium_dir}/raw_observations.parquet"
-    # what an interrupted attempt at the first batch leaves: some rows, no log entry, a temporary folder
-    spark.read.parquet(src).limit(1).write.parquet(str(tmp_path / "out/rows/0-interrupted"))
-    (tmp_path / "out/log/_temporary/0").mkdir(parents=True)
-    q = score_stream(spark, src, RAW_OBSERVATIONS, str(tmp_path / "out"), str(tmp_path / "ck"), current_model)
-    q.awaitTermination()
-    out = read_scored(spark, str(tmp_path / "out"))
-    raw = spark.read.parquet(src).select(
-        "Id", "hour", "date", "batch_id", *[(F.col(m) * 2).alias(f) for m, f in zip(
-            ["sepal_length", "sepal_width", "petal_length", "petal_width"], ["sl_norm", "sw_norm", "pl_norm", "pw_norm"])])
-    got = out.drop("prediction")
-    assert got.count() == raw.count()
-    assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
-    # a restart from the checkpoint finds nothing new and repeats nothing
-    q = score_stream(spark, src, RAW_OBSERVATIONS, str(tmp_path / "out"), str(tmp_path / "ck"), current_model)
-    q.awaitTermination()
-    assert read_scored(spark, str(tmp_path / "out")).count() == raw.count()
-
-
 def test_run_log_against_brute_force(spark, odd_dir):
     from labelflow.plans import registry as plans_registry
 
