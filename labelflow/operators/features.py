@@ -111,6 +111,27 @@ def merged_features(raw: DataFrame) -> DataFrame:
     return merge_latest(feature_rows(raw), KEYS, "batch_id")
 
 
+def merge_changes(rows: DataFrame, before: int, after: int, keys: Sequence[str] = KEYS, order: str = "batch_id",
+                  moved: Sequence[str] = ("date",), values: Sequence[str] = FEATURES) -> DataFrame:
+    """What the merge of all batches up to ``after`` changes in the merge of those up to ``before``.
+
+    One row per key that is new or whose columns differ (null equals null, NaN equals NaN). Both states of a key
+    come from one aggregate over the rows, so no table is built or read twice.
+    """
+    columns = [*moved, *values]
+
+    def state(last: int, name: str) -> list:
+        chosen = F.when(F.col(order) <= last, F.col(order))
+        return [F.max_by(F.col(c), chosen).alias(f"{name}_{c}") for c in columns] + [F.max(chosen).alias(f"batch_{name}")]
+
+    both = rows.where(keys_present(keys)).groupBy(*keys).agg(*state(before, "before"), *state(after, "after"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"before_{c}").eqNullSafe(F.col(f"after_{c}")), F.lit(c)) for c in columns]))
+    known = F.isnotnull("batch_before")
+    named = both.where(F.isnotnull("batch_after")).withColumn("changed_columns", F.when(known, differing).otherwise(F.array().cast("array<string>")))
+    change = F.when(~known, "added").when(F.arrays_overlap("changed_columns", F.array(*map(F.lit, values))), "changed").otherwise("moved")
+    return named.where(~known | (F.size("changed_columns") > 0)).select(*keys, change.alias("change"), "changed_columns", "batch_before", "batch_after")
+
+
 def key_violations(batch: DataFrame, keys: Sequence[str] = KEYS, values: Sequence[str] | None = None) -> DataFrame:
     """Keys that cannot be a primary key: a null part, or rows that differ in any value column.
 

@@ -36,6 +36,22 @@ def join_labels(
     return r.join(lab, keys, "inner")
 
 
+def label_mismatches(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels whose exact (Id, hour) no raw row has, each with the likeliest ``reason``.
+
+    'id_form': a raw row of that hour has the Id, but for case and surrounding spaces. 'other_hour': a raw row has
+    the Id in that sense, at another or no hour. 'no_raw_row': none does. Raw rows are first reduced to one row per
+    Id with the forms and hours that it occurs in, so a label meets one row at most and no pairs are formed.
+    """
+    plain = F.lower(F.trim("Id"))
+    forms = raw.groupBy(plain.alias("_plain")).agg(F.collect_set(F.struct("Id", "hour")).alias("_forms"))
+    met = labels.withColumn("_plain", plain).join(forms, "_plain", "left")
+    exact = F.exists("_forms", lambda f: (f.Id == F.col("Id")) & (f.hour == F.col("hour")))
+    same_hour = F.exists("_forms", lambda f: f.hour == F.col("hour"))
+    reason = F.when(same_hour, "id_form").when(F.isnotnull("_forms"), "other_hour").otherwise("no_raw_row")
+    return met.where(~F.coalesce(exact, F.lit(False))).select(*labels.columns, reason.alias("reason"))
+
+
 def latest_period(df: DataFrame, period: str = "date") -> Column:
     """The largest non-null period of a frame, as a scalar subquery column (null when none)."""
     return df.select(F.max(period)).scalar()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.config import new_work_dir
+from labelflow.config import materialize, new_work_dir
 from labelflow.functions.columns import FEATURES
+from labelflow.functions.prefix import dense_rank_values
 from labelflow.operators import observations as obs
-from labelflow.operators.features import FeatureTable, feature_lookup as _lookup, feature_rows
+from labelflow.operators.features import FeatureTable, feature_lookup as _lookup, feature_rows, merge_changes
 from labelflow.plans import specimen
 
 TABLE_COLUMNS = ["Id", "hour", "date", "batch_id", *FEATURES]
@@ -47,6 +48,22 @@ def feature_table_as_of(spark: SparkSession, data_dir: str, version: int | None
     return table.read(v).select(*TABLE_COLUMNS)
 
 
+def feature_table_diff(spark: SparkSession, data_dir: str, before: int | None = None, after: int | None = None) -> DataFrame:
+    """What changed in the feature table between two versions (default from half the latest to the latest).
+
+    Versions count the raw batches in order of their ids, from 0.
+    """
+    rows = feature_rows(specimen.raw(spark, data_dir))
+    ranks = materialize(dense_rank_values(rows, "batch_id"))
+    latest = ranks.agg(F.max("rank")).first()[0]
+    after = latest if after is None else after
+    before = after // 2 if before is None else before
+    if not 0 <= before <= after <= latest:
+        raise ValueError(f"versions {before} and {after}: expected an order within 0 to {latest}")
+    batch = {r["rank"]: r.batch_id for r in ranks.where(F.col("rank").isin(before, after)).collect()}
+    return merge_changes(rows, batch[before], batch[after])
+
+
 def feature_table_create(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Create the feature table from one batch (default the smallest) after the primary-key check.
 

@@ -8,6 +8,7 @@ can be replayed from tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from labelflow.config import materialize, new_work_dir
 from labelflow.functions.columns import FEATURES, MEASURES, decode_label
-from labelflow.operators import metrics, models, registry, splits
+from labelflow.operators import metrics, mixtures, models, registry, splits
 from labelflow.operators.features import FeatureTable, feature_rows, key_violations, keys_present
 from labelflow.plans import specimen
 from labelflow.plans.features import DESCRIPTION
-from labelflow.sources.schemas import MODEL_VERSIONS
+from labelflow.sources.schemas import MODEL_VERSIONS, RAW_OBSERVATIONS
 from labelflow.sources.tables import read_table
 from labelflow.sources.versioned import VersionedTable, now_utc
 
@@ -124,6 +125,35 @@ def job_ingest(spark: SparkSession, data_dir: str, batch_id: int | None = None)
     return table.read().select("Id", "hour", "date", *FEATURES)
 
 
+def generate_batch(store: Store, data_dir: str, n: int = 50, at: dt.datetime | None = None) -> DataFrame:
+    """Makes a labelled batch that resembles the catalogue, n rows per class, and ingests it.
+
+    The clock is read once, so a specimen has the same date and hour in both logs. The rows are stored before they are
+    used: their random ids and measurements are then the same in the logs, in the feature table and in the result.
+    The store's logs continue those of ``data_dir``, which stay as they are.
+    """
+    spark, at = store.spark, (at or now_utc()).astimezone(dt.timezone.utc)
+    logs = [specimen.raw(spark, data_dir)]
+    if store.dataset("raw_log").latest_version() is not None:
+        logs.append(store.dataset("raw_log").read())
+    newest = max(log.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0] for log in logs)
+    drawn = mixtures.synthesize(spark, specimen.catalog(spark, data_dir), n=n, seed=int(at.timestamp() * 1e6))
+    batches = store.dataset("generated")
+    version = batches.append(drawn.select(
+        F.uuid().alias("Id"), F.lit(at.date()).alias("date"), F.lit(at.hour).alias("hour"), F.lit(newest + 1).cast("bigint").alias("batch_id"),
+        *MEASURES, "target"))
+    batch = batches.read(version).where(F.col("batch_id") == newest + 1)
+    raw = batch.select(*[F.lit(at).cast("timestamp").alias(c) if c == "measured_at" else c for c in RAW_OBSERVATIONS.fieldNames()])
+    ingest_batch(store, raw, batch.select("Id", "hour", "target"))
+    table = store.features().read().select("Id", "hour", *FEATURES)
+    return batch.join(table, ["Id", "hour"]).select("Id", "date", "hour", "batch_id", *MEASURES, "target", *FEATURES)
+
+
+def job_generate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new batch like the catalogue, appended to both logs and upserted into the feature table."""
+    return generate_batch(Store(spark, new_work_dir(spark, "job_generate_batch")), data_dir)
+
+
 # -- data preparation ------------------------------------------------------------------------------
 def job_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named train, val and test data sets from the catalogue, stratified, with species names."""

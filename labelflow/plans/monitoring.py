@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.functions.columns import FEATURES
+from labelflow.functions.columns import FEATURES, MEASURES
 from labelflow.operators import drift
+from labelflow.operators.group_drift import drift_by_group
 from labelflow.plans import specimen
 
 
@@ -67,6 +68,14 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(store.overwrite(report))
 
 
+def drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each ingest batch by itself against the training rows, to catch a single bad batch early."""
+    reference, _ = specimen.drift_sides(spark, data_dir)
+    batches = specimen.raw(spark, data_dir).dropDuplicates(["Id", "batch_id"])
+    own = batches.select("batch_id", *[(F.col(m) * 2.0).alias(f) for m, f in zip(MEASURES, FEATURES)])
+    return drift_by_group(reference, own, FEATURES, "batch_id", weight="w").withColumnRenamed("group_drifted", "batch_drifted")
+
+
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate KS per feature (history against the latest day) from quantile sketches."""
     hist, day = specimen.own_feature_sides(spark, data_dir, weighted=False)

@@ -30,6 +30,11 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return specimen.labelled(spark, data_dir)
 
 
+def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that training and scoring lose because no raw row has their key, and why."""
+    return obs.label_mismatches(specimen.raw(spark, data_dir), specimen.labels(spark, data_dir))
+
+
 def max_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest date among labelled rows: the cut between history and the scoring day."""
     return spark.range(1).select(specimen.latest_date(spark, data_dir).alias("latest_date"))

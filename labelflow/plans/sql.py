@@ -160,6 +160,23 @@ rows_ AS (SELECT r.* FROM raw_observations r JOIN v USING (batch_id) WHERE v.ver
 feat AS (SELECT *, row_number() OVER (PARTITION BY Id, hour ORDER BY batch_id DESC) AS rn FROM rows_)
 SELECT Id, hour, date, batch_id, """ + ", ".join(f"{m} * 2 AS {f}" for m, f in PAIRS) + " FROM feat WHERE rn = 1"
 
+FEATURE_DIFF_SQL = """WITH v AS (SELECT batch_id, dense_rank() OVER (ORDER BY batch_id) - 1 AS version FROM (SELECT DISTINCT batch_id FROM raw_observations)),
+r AS (SELECT r.*, v.version FROM raw_observations r JOIN v USING (batch_id) WHERE Id IS NOT NULL AND hour IS NOT NULL),
+b AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY Id, hour ORDER BY batch_id DESC) = 1),
+a AS (SELECT * FROM r WHERE version <= (SELECT max(version) // 2 FROM v) QUALIFY row_number() OVER (PARTITION BY Id, hour ORDER BY batch_id DESC) = 1),
+d AS (SELECT b.Id, b.hour, a.batch_id AS batch_before, b.batch_id AS batch_after, list_filter([""" + ", ".join(
+    f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{name}' END" for c, name in [("date", "date"), *PAIRS]) + """], lambda x: x IS NOT NULL) AS c
+      FROM b LEFT JOIN a ON a.Id = b.Id AND a.hour = b.hour)
+SELECT Id, hour, CASE WHEN batch_before IS NULL THEN 'added' WHEN c = ['date'] THEN 'moved' ELSE 'changed' END AS change,
+       CASE WHEN batch_before IS NULL THEN []::VARCHAR[] ELSE c END AS changed_columns, batch_before, batch_after
+FROM d WHERE batch_before IS NULL OR len(c) > 0"""
+
+LABEL_MISMATCHES_SQL = """SELECT l.*, CASE
+    WHEN EXISTS (SELECT 1 FROM raw_observations r WHERE lower(trim(r.Id)) = lower(trim(l.Id)) AND r.hour = l.hour) THEN 'id_form'
+    WHEN EXISTS (SELECT 1 FROM raw_observations r WHERE lower(trim(r.Id)) = lower(trim(l.Id))) THEN 'other_hour'
+    ELSE 'no_raw_row' END AS reason
+FROM observation_labels l WHERE NOT EXISTS (SELECT 1 FROM raw_observations r WHERE r.Id = l.Id AND r.hour = l.hour)"""
+
 FEATURE_LATEST_VERSION_SQL = "SELECT (count(DISTINCT batch_id) - 1)::BIGINT AS version, max(batch_id) AS batch_id FROM raw_observations"
 
 FEATURE_TABLE_CREATE_SQL = """WITH b AS (SELECT * FROM raw_observations WHERE batch_id = (SELECT min(batch_id) FROM raw_observations)),
@@ -464,6 +481,33 @@ SELECT day AS date, feature, n_ref, n_cur, statistic,
 FROM x"""
 
 
+#: Shares of both sides up to each value that occurs anywhere, for every pair of a batch and a value.
+DRIFT_BY_BATCH_SQL = with_(J, LAST, FEATURE_TABLE, MODEL_ROWS, TRAIN_SIDE) + f""", own AS (
+    SELECT DISTINCT ON (Id, batch_id) batch_id, {", ".join(f"{m} * 2 AS {f}" for m, f in PAIRS)} FROM raw_observations),
+r AS (SELECT feature, value, count(*) AS n FROM (UNPIVOT (SELECT {", ".join(FEATURES)} FROM ref) ON {", ".join(FEATURES)} INTO NAME feature VALUE value)
+      WHERE NOT isnan(value) GROUP BY ALL),
+c AS (SELECT batch_id, feature, value, count(*) AS n FROM (UNPIVOT own ON {", ".join(FEATURES)} INTO NAME feature VALUE value)
+      WHERE NOT isnan(value) GROUP BY ALL),
+v AS (SELECT DISTINCT feature, value FROM (SELECT feature, value FROM r UNION ALL SELECT feature, value FROM c)),
+nr AS (SELECT feature, sum(n) AS n_ref, sqrt(sum(n * pow(value - m, 2)) / sum(n)) AS s
+       FROM r JOIN (SELECT feature, sum(n * value) / sum(n) AS m FROM r GROUP BY feature) USING (feature) GROUP BY feature),
+nc AS (SELECT batch_id, feature, sum(n) AS n_cur FROM c GROUP BY ALL),
+g AS (SELECT nc.batch_id, v.feature, v.value, sum(coalesce(r.n, 0)) OVER w / n_ref AS fr, sum(coalesce(c.n, 0)) OVER w / n_cur AS fc,
+             lead(v.value) OVER w - v.value AS step
+      FROM nc JOIN v USING (feature) JOIN nr USING (feature) LEFT JOIN r ON r.feature = v.feature AND r.value = v.value
+      LEFT JOIN c ON c.batch_id = nc.batch_id AND c.feature = v.feature AND c.value = v.value
+      WINDOW w AS (PARTITION BY nc.batch_id, v.feature ORDER BY v.value)),
+d AS (SELECT batch_id, feature, max(abs(fr - fc)) AS statistic, sum(abs(fr - fc) * coalesce(step, 0)) AS area FROM g GROUP BY ALL),
+t AS (SELECT b.batch_id, f.feature, coalesce(n_ref, 0)::BIGINT AS n_ref, coalesce(n_cur, 0)::BIGINT AS n_cur, statistic,
+             area / greatest(s, 0.001) AS normed, statistic * sqrt(n_ref * n_cur::DOUBLE / (n_ref + n_cur)) AS x
+      FROM (SELECT DISTINCT batch_id FROM raw_observations) b CROSS JOIN (SELECT unnest({FEATURES}) AS feature) f
+      LEFT JOIN nr USING (feature) LEFT JOIN nc USING (batch_id, feature) LEFT JOIN d USING (batch_id, feature)),
+p AS (SELECT *, CASE WHEN x IS NULL THEN NULL WHEN x < 0.2 THEN 1.0 ELSE least(1.0, greatest(0.0, 2 * list_sum(
+             list_transform(range(1, 101), lambda j: pow(-1, j - 1) * exp(-2 * j * j * x * x))))) END AS p_value FROM t),
+e AS (SELECT *, coalesce(p_value < 0.05 AND normed >= 0.1, false) AS drifted FROM p)
+SELECT batch_id, feature, n_ref, n_cur, statistic, p_value, normed, drifted, sum(drifted::INT) OVER (PARTITION BY batch_id) >= 2 AS batch_drifted FROM e"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -496,6 +540,9 @@ def oracle_statements() -> dict[str, str]:
         "incremental_ingest": FEATURE_TABLE_SQL,
         "job_ingest": JOB_INGEST_SQL,
         "feature_table_as_of": FEATURE_AS_OF_SQL,
+        "feature_table_diff": FEATURE_DIFF_SQL,
+        "label_mismatches": LABEL_MISMATCHES_SQL,
+        "drift_by_batch": DRIFT_BY_BATCH_SQL,
         "feature_latest_version": FEATURE_LATEST_VERSION_SQL,
         "feature_table_create": FEATURE_TABLE_CREATE_SQL,
         "feature_lookup": FEATURE_LOOKUP_SQL,

@@ -38,6 +38,9 @@ QUERIES = {
     "incremental_ingest": jobs.incremental_ingest,
     "job_ingest": jobs.job_ingest,
     "feature_table_as_of": features.feature_table_as_of,
+    "feature_table_diff": features.feature_table_diff,
+    "label_mismatches": observations.label_mismatches,
+    "drift_by_batch": monitoring.drift_by_batch,
     "feature_latest_version": features.feature_latest_version,
     "feature_table_create": features.feature_table_create,
     "feature_lookup": features.feature_lookup,
