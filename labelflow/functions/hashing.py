@@ -43,16 +43,15 @@ def fast_uniform(seed, *cols) -> Column:
     return (F.pmod(h, F.lit(HASH_RANGE)).cast("double") + F.lit(0.5)) / F.lit(float(HASH_RANGE))
 
 
-def hash_poisson1(seed, *cols, max_count: int = 12) -> Column:
-    """A Poisson(1) count by inverting its CDF at a hash uniform (bootstrap bag weights)."""
-    u = fast_uniform(seed, *cols)
-    cdf, term = 0.0, math.exp(-1.0)
-    expr = F.lit(max_count)
-    bounds = []
-    for k in range(max_count):
-        cdf += term
-        bounds.append((k, cdf))
-        term /= k + 1
-    for k, c in reversed(bounds):
-        expr = F.when(u <= F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
+def hash_poisson1(seed, *cols, steps: int = 4096) -> Column:
+    """A Poisson(1) count from the seed and columns (bootstrap bag weights), by a table of ``steps`` equally likely draws.
+
+    The table is one constant, so a row with many draws stays a short expression.
+    """
+    draws, k, below, term = [], 0, 0.0, math.exp(-1.0)
+    for step in range(steps):
+        while (step + 0.5) / steps > below + term:
+            k, below, term = k + 1, below + term, term / (k + 1)
+        draws.append(str(k))
+    table = F.split(F.lit(",".join(draws)), ",").cast("array<int>")
+    return F.get(table, F.pmod(F.xxhash64(F.lit(str(seed)), *cols), F.lit(steps)).cast("int"))

@@ -1,30 +1,22 @@
 """Running totals over an ordered column without putting a whole group into one task.
 
-A window partitioned by a class or a feature sends that whole group to one task, and one group can
-hold a third of all rows. Instead the ordered rows are cut into value buckets at approximate
-quantiles (per group), each bucket's total is computed by a partial aggregate, the totals are
-prefix-summed over the few buckets, and the window runs only inside a bucket. The result is exact:
-quantiles only decide where the cuts fall, and a value always lands in one bucket.
+A window partitioned by a class or a feature sends that whole group to one task, and one group can hold a third of
+all rows. Here the rows are first dealt to ranges of (group, order). Each range's total is a partial aggregate, the few
+totals are summed up in order, and the window only runs inside a range. The result is exact. Spark sizes
+the ranges by the data, so the number of tasks grows with the rows, whatever the groups' sizes.
 
-Rows must already be aggregated so that the order columns are unique within a group (the callers
-count per value first), otherwise ties would be summed in an arbitrary order.
+Rows must already be aggregated so that the order columns are unique within a group (the callers count per value
+first), otherwise ties would be summed in an arbitrary order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.functions.summaries import bounded_broadcast
-
-DEFAULT_BUCKETS = 64
-
-
-def _bucket_expr(value: Column, splits: Column) -> Column:
-    # Index of the bucket: how many cut points lie strictly below the value.
-    return F.size(F.filter(splits, lambda s: s < value))
+from labelflow.config import materialize
 
 
 def running_totals(
@@ -33,77 +25,44 @@ def running_totals(
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     *,
-    bucket_col: str | None = None,
     how: str = "sum",
     inclusive: bool = True,
     next_value: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    max_groups: int = 100_000,
 ) -> DataFrame:
     """Add ``cum_<v>`` for each value column: the running sum (or max) over ``order_cols``.
 
-    ``inclusive`` counts the row itself; otherwise only rows before it. ``bucket_col`` (default the
-    first order column) must be numeric and non-decreasing in the order. With ``next_value`` a
-    column ``next_<order>`` holds the next order value in the group (null on the last row).
+    ``inclusive`` counts the row itself; otherwise only rows before it. With ``next_value`` a column ``next_<order>``
+    holds the next value of the first order column in the group (null on the last row). Rows with a null in a group
+    column are left out.
     """
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    bucket_col = bucket_col or order_cols[0]
+    group, order = list(group_cols), list(order_cols)
     agg = {"sum": F.sum, "max": F.max}[how]
-    g = group_cols or ["_grp"]
-    data = df if group_cols else df.withColumn("_grp", F.lit(0))
-
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = F.percentile_approx(F.col(bucket_col).cast("double"), probs, 10_000)
-    value = F.col(bucket_col).cast("double")
-    if group_cols:
-        splits = data.groupBy(*g).agg(cuts.alias("_splits"))
-        tagged = data.join(bounded_broadcast(splits, max_groups, "quantile cuts per group"), g).withColumn(
-            "_b", _bucket_expr(value, F.col("_splits"))
-        ).drop("_splits")
-    else:
-        # one group: its buckets - 1 cut points are brought back as literals, no join at all
-        points = data.select(cuts).first()[0] or []
-        lits = F.array(*[F.lit(float(x)) for x in points]) if points else F.array().cast("array<double>")
-        tagged = data.withColumn("_b", _bucket_expr(value, lits))
-
-    totals = tagged.groupBy(*g, "_b").agg(
-        *[agg(v).alias(f"_t_{v}") for v in value_cols],
-        *([F.min(order_cols[0]).alias("_bmin")] if next_value else []),
-    )
-    wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offs = [agg(f"_t_{v}").over(wb).alias(f"_o_{v}") for v in value_cols]
-    if next_value:
-        wn = Window.partitionBy(*g).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-        offs.append(F.min("_bmin").over(wn).alias("_next_bucket_min"))
-    offsets = totals.select(*g, "_b", *offs)
-    joined = tagged.join(
-        bounded_broadcast(offsets, max_groups * buckets, "bucket offsets"), [*g, "_b"]
-    )
-
-    w = Window.partitionBy(*g, "_b").orderBy(*order_cols)
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    out = joined
-    for v in value_cols:
-        inner = agg(v).over(frame)
-        if how == "sum":
-            cum = F.coalesce(F.col(f"_o_{v}"), F.lit(0)) + F.coalesce(inner, F.lit(0))
-        else:
-            cum = F.greatest(F.col(f"_o_{v}"), inner)
-        out = out.withColumn(f"cum_{v}", cum)
-    if next_value:
-        o = order_cols[0]
-        out = out.withColumn(f"next_{o}", F.coalesce(F.lead(o).over(w), F.col("_next_bucket_min")))
-    drop = ["_b", *[f"_o_{v}" for v in value_cols]]
-    if next_value:
-        drop.append("_next_bucket_min")
-    if not group_cols:
-        drop.append("_grp")
-    return out.drop(*drop)
-
-
-def dense_rank_values(df: DataFrame, col: str, *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Distinct values of a numeric column with their 0-based rank in ascending order."""
+    for column in group:
+        df = df.where(F.col(column).isNotNull())
+    # stored once: a range's number holds only as long as the ranges aren't drawn anew
+    ranges = materialize(df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+
+    totals = ranges.groupBy(*group, "_range").agg(*[agg(v).alias(f"_t_{v}") for v in value_cols], F.min(order[0]).alias("_first"))
+    along = Window.partitionBy(*group).orderBy("_range")
+    before, after = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
+    offsets = totals.select(*group, "_range", *[agg(f"_t_{v}").over(before).alias(f"_o_{v}") for v in value_cols],
+                            F.min("_first").over(after).alias("_next"))
+
+    inside = Window.partitionBy(*group, "_range").orderBy(*order)
+    frame = inside.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    zero = F.lit(0)
+    cumulated = {
+        f"cum_{v}": F.coalesce(f"_o_{v}", zero) + F.coalesce(agg(v).over(frame), zero) if how == "sum"
+        else F.greatest(F.col(f"_o_{v}"), agg(v).over(frame))
+        for v in value_cols
+    }
+    following = {f"next_{order[0]}": F.coalesce(F.lead(order[0]).over(inside), F.col("_next"))} if next_value else {}
+    return ranges.join(offsets, [*group, "_range"]).withColumns(cumulated | following).drop(
+        "_range", "_next", *[f"_o_{v}" for v in value_cols])
+
+
+def dense_rank_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of a column with their 0-based rank in ascending order."""
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_one", F.lit(1))
-    ranked = running_totals(distinct, [], [col], ["_one"], buckets=buckets)
+    ranked = running_totals(distinct, [], [col], ["_one"])
     return ranked.select(col, (F.col("cum__one") - 1).cast("bigint").alias("rank"))

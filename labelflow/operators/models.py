@@ -99,7 +99,7 @@ def predict(model: PipelineModel, df: DataFrame, features: Sequence[str], name:
 def fold_column(df: DataFrame, label: str, row_id: Column, k: int = 5, seed="fold", name: str = "_fold") -> DataFrame:
     """Fold 0..k-1 dealt round-robin by seeded-hash rank within each class."""
     keyed = df.withColumn("_rid", row_id.cast("string")).withColumn("_g", seeded_hash(seed, "_rid")).withColumn("_one", F.lit(1))
-    ranked = running_totals(keyed, [label], ["_g", "_rid"], ["_one"], bucket_col="_g")
+    ranked = running_totals(keyed, [label], ["_g", "_rid"], ["_one"])
     return ranked.withColumn(name, F.pmod(F.col("cum__one") - 1, F.lit(k)).cast("int")).drop("_one", "_g", "cum__one", "_rid")
 
 
@@ -174,22 +174,21 @@ def oob_accuracy(train: DataFrame, features: Sequence[str], label: str, row_id:
     scored = vec
     for t, m in enumerate(models):
         scored = m.transform(scored).drop(f"_raw{t}", f"_prob{t}")
-    votes = F.filter(
-        F.array(*[F.when(F.col(f"_w{t}") == 0, F.col(f"_p{t}")) for t in range(num_trees)]), lambda x: x.isNotNull()
-    )
-    def votes_for(c: int) -> Column:
-        return F.size(F.filter(votes, lambda x: x == F.lit(float(c))))
-
-    counts = [votes_for(c) for c in CLASSES]
-    best = F.lit(float(CLASSES[0]))
-    best_n = counts[0]
-    for c, n in zip(CLASSES[1:], counts[1:]):
-        best = F.when(n > best_n, F.lit(float(c))).otherwise(best)
-        best_n = F.greatest(best_n, n)
-    voted = scored.select(F.size(votes).alias("_n"), best.alias("_vote"), F.col(LABEL))
-    return voted.where(F.col("_n") > 0).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_scored"),
-        F.try_divide(F.sum((F.col("_vote") == F.col(LABEL)).cast("double")), F.count(F.lit(1)).cast("double")).alias("oob_accuracy"),
+    # the votes of all classes are added up in one number, each class in bits of its own: one short term for a tree
+    bits = 63 // len(CLASSES)
+    ones = F.array(*[F.lit(1 << bits * place).cast("bigint") for place in range(len(CLASSES))])
+    votes = F.lit(0).cast("bigint")
+    for t in range(num_trees):
+        votes = votes + F.when(F.col(f"_w{t}") == 0, F.get(ones, F.col(f"_p{t}").cast("int"))).otherwise(0)
+    counts = scored.groupBy(votes.alias("_votes"), LABEL).agg(F.count("*").alias("n")).where("_votes > 0")
+    # the class with most votes, the lower one of equals
+    ranked = [F.struct(F.shiftright("_votes", bits * place).bitwiseAND((1 << bits) - 1).alias("n"), F.lit(-c).alias("c"))
+              for place, c in enumerate(CLASSES)]
+    voted = -F.greatest(*ranked).getField("c")
+    right = F.sum(F.when(voted == F.col(LABEL), F.col("n")).otherwise(0))
+    return counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_scored"),
+        F.try_divide(right.cast("double"), F.sum("n").cast("double")).alias("oob_accuracy"),
     )
 
 

@@ -143,7 +143,7 @@ def register_new_runs(events: DataFrame, versions: DataFrame) -> DataFrame:
     known = versions.select("run_id").distinct()
     new = runs.join(known, "run_id", "left_anti").withColumn("name", model_name_of(F.col("experiment")))
     top = registered_versions(versions).groupBy("name").agg(F.max("version").alias("_m"))
-    ranked = running_totals(new.withColumn("_one", F.lit(1)), ["name"], ["_first", "run_id"], ["_one"], bucket_col="_first")
+    ranked = running_totals(new.withColumn("_one", F.lit(1)), ["name"], ["_first", "run_id"], ["_one"])
     return ranked.join(top, "name", "left").select(
         "name",
         (F.coalesce(F.col("_m"), F.lit(0)) + F.col("cum__one")).cast("bigint").alias("version"),
@@ -207,7 +207,7 @@ def compare_runs(events: DataFrame, tolerance: float = 0.02, score_key: str = "b
         score.where(is_number("score")), "run_id"
     )
     ranked = running_totals(
-        kept, ["experiment", "branch"], ["_first", "run_id"], ["score"], bucket_col="_first", how="max", inclusive=False
+        kept, ["experiment", "branch"], ["_first", "run_id"], ["score"], how="max", inclusive=False
     )
     best = F.col("cum_score")
     return ranked.select(

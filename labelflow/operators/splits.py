@@ -28,7 +28,7 @@ def random_split(df: DataFrame, keys=("Id", "hour"), seed=123, share: int = 7000
 def rank_within(df: DataFrame, group: str, id_col: str, seed, name: str = "_rank") -> DataFrame:
     """1-based rank of each row within its group by (seeded hash of id, id)."""
     keyed = df.withColumn("_g", seeded_hash(seed, id_col)).withColumn("_one", F.lit(1))
-    ranked = running_totals(keyed, [group], ["_g", id_col], ["_one"], bucket_col="_g")
+    ranked = running_totals(keyed, [group], ["_g", id_col], ["_one"])
     return ranked.withColumnRenamed("cum__one", name).drop("_one", "_g")
 
 
@@ -89,7 +89,7 @@ def kfold_assign(df: DataFrame, label: str = "label", id_col: str = "specimen_id
 def shuffle_rows(df: DataFrame, id_col: str = "specimen_id", seed="123") -> DataFrame:
     """Position 0..n-1 in a seeded random order that does not depend on partitioning."""
     keyed = df.withColumn("_g", seeded_hash(seed, id_col)).withColumn("_one", F.lit(1))
-    ranked = running_totals(keyed, [], ["_g", id_col], ["_one"], bucket_col="_g")
+    ranked = running_totals(keyed, [], ["_g", id_col], ["_one"])
     return ranked.withColumn("position", (F.col("cum__one") - 1).cast("bigint")).drop("_one", "_g", "cum__one")
 
 

@@ -28,7 +28,7 @@ def test_running_totals_match_a_window(spark):
     # one hot group holding most rows, several small ones, ties broken by a unique id
     rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 4)}", i, rnd.randint(0, 50), rnd.random()) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, id int, k int, v double")
-    got = running_totals(df, ["g"], ["k", "id"], ["v"], bucket_col="k", buckets=16)
+    got = running_totals(df, ["g"], ["k", "id"], ["v"])
     w = Window.partitionBy("g").orderBy("k", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("want", F.sum("v").over(w))
     joined = got.join(want, ["g", "id"]).select(F.max(F.abs(F.col("cum_v") - F.col("want"))).alias("err")).first()
