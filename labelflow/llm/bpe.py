@@ -33,13 +33,17 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 #: Counted words to add to the lexicon, and words that a worker remembers besides.
 LEXICON_WORDS, MEMO_WORDS = 100_000, 400_000
+#: Texts whose ids are passed on at once, and words that a worker remembers meanwhile.
+PIECE_TEXTS, PIECE_WORDS = 256, 100_000
 #: Bytes of a word up to which a plain search for the next merge is faster than a queue.
 SHORT_WORD = 32
 
@@ -294,11 +298,26 @@ def share_codec(spark: SparkSession, data: bytes) -> str:
 
 
 def encode(docs: DataFrame, codec: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Adds the ids of each text."""
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared_codec(codec).encode(t) for t in texts], dtype=object)
+    """Adds the ids of each text.
 
-    return docs.withColumn(ids, F.pandas_udf(run, "array<int>")(F.col(text)))
+    Ids are passed on for a few texts at a time, and the worker soon forgets the words that it merged: workers live on
+    after this step, beside those of others.
+    """
+    docs = docs.drop(ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = shared_codec(codec)
+        for batch in batches:
+            for start in range(0, batch.num_rows, PIECE_TEXTS):
+                piece = batch.slice(start, PIECE_TEXTS)
+                found = [tokens.encode(t.as_py()) for t in piece.column(text)]
+                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                column = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32()))
+                yield pa.RecordBatch.from_arrays([*piece.columns, column], names=[*piece.schema.names, ids])
+                if len(tokens.memo) > PIECE_WORDS:
+                    tokens.memo.clear()
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
 
 
 def decode(docs: DataFrame, codec: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,18 @@ def components(edges: DataFrame) -> DataFrame:
         edges = staged(_star(_star(edges, True), False), "edges")
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.toDF("node", "component").union(roots.select("node", F.col("node").alias("component")))
+
+
+def block_roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest node that each node of a block reaches within it, for rows (``left``) and columns (``right``).
+
+    An edge from each node to it keeps the block's groups whole, with one edge for a node instead of all links.
+    """
+    top = np.iinfo(np.int64).max
+    rows, columns = left.copy(), right.copy()
+    while True:
+        columns = np.minimum(columns, np.where(linked, rows[:, None], top).min(axis=0, initial=top))
+        reached = np.minimum(rows, np.where(linked, columns[None, :], top).min(axis=1, initial=top))
+        if (reached == rows).all():
+            return rows, columns
+        rows = reached

@@ -30,13 +30,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.graph import components
+from labelflow.llm.graph import block_roots, components
 from labelflow.llm.staging import staged
 
 SHINGLE, PERCENT = 5, 80
 BANDS, BAND_ROWS = 30, 5
-#: Shingles in a block of sets that are compared at once.
-BLOCK_ITEMS = 300_000
+#: Shingles, and sets, in a block that is compared at once.
+BLOCK_ITEMS, BLOCK_SETS = 300_000, 3_000
 _ONE = np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -124,6 +124,7 @@ def _sketches(size: int):
                 rows.append((len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(), keys.view(np.int64)))
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
             out.insert(0, "doc_id", batch.doc_id.astype("Int64"))
+            out.insert(1, "content", batch.content)
             yield out
 
     return run
@@ -192,8 +193,9 @@ def _block_links(percent: int):
             return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
         common = _common(list(few["items"]), list(all_["items"]))
         either = few["items"].str.len().to_numpy()[:, None] + all_["items"].str.len().to_numpy()[None, :] - common
-        i, j = np.nonzero(100 * common >= percent * either)
-        return pd.DataFrame({"a": few.label.to_numpy()[i], "b": all_.label.to_numpy()[j]}).query("a != b").drop_duplicates()
+        ends = few.label.to_numpy(), all_.label.to_numpy()
+        roots = block_roots(100 * common >= percent * either, *ends)
+        return pd.DataFrame({"a": np.concatenate(ends), "b": np.concatenate(roots)}).query("a != b").drop_duplicates()
 
     return run
 
@@ -201,14 +203,17 @@ def _block_links(percent: int):
 def _by_blocks(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compares, in every open bucket, all that is outside its main component with all members; returns new labels.
 
-    A bucket is cut into blocks of at most about ``BLOCK_ITEMS`` shingles, and each task holds two of them.
+    A bucket is cut into blocks of at most about ``BLOCK_ITEMS`` shingles and ``BLOCK_SETS`` sets, and each task
+    holds two of them.
     """
     known = members.join(labels, "cls").join(sets.select("cls", F.size("items").cast("bigint").alias("n")), "cls")
-    parts = known.groupBy("key", "label").agg(F.sum("n").alias("n"))
+    # a set's part of a block, by its shingles or by its row
+    load = F.greatest(F.col("n") / BLOCK_ITEMS, F.lit(1 / BLOCK_SETS))
+    parts = known.groupBy("key", "label").agg(F.sum(load).alias("n"))
     buckets = parts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("most"),
                                        F.sum("n").alias("all"), F.count("*").alias("labels")).where("labels > 1")
-    buckets = staged(buckets.select("key", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK_ITEMS).alias("few_blocks"),
-                                    F.ceil(F.col("all") / BLOCK_ITEMS).alias("all_blocks")), "open")
+    buckets = staged(buckets.select("key", "main", F.greatest(F.ceil(F.col("all") - F.col("most")), F.lit(1)).alias("few_blocks"),
+                                    F.ceil("all").alias("all_blocks")), "open")
     rows = members.join(labels, "cls").join(buckets, "key")
 
     def block(count):
@@ -237,18 +242,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", *, shingle: int = SHING
 
     ``kept`` marks the document that names its group; rows without a doc_id are kept when their group has no doc_id.
     """
-    docs = docs.select("doc_id", F.col(text).alias("text"))
-    rows = staged(docs.mapInPandas(_sketches(shingle), "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"), "sketches")
+    docs = docs.select("doc_id", F.col(text).alias("text"), F.xxhash64(text).alias("content"))
+    rows = staged(docs.mapInPandas(_sketches(shingle), "doc_id bigint, content bigint, n_shingles bigint, digest binary, bands array<bigint>"), "sketches")
     classes = staged(
-        rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+        rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"),
+                                                              F.coalesce(F.min_by("content", "doc_id"), F.min("content")).alias("first_content"))
         .withColumn("cls", F.monotonically_increasing_id()), "classes")
     entries = classes.select("cls", F.explode("bands").alias("key"))
     # near copies meet in many bands: of the buckets with equal members one is enough
     filled = entries.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("cls")).alias("who")).where("n > 1")
     shared = staged(filled.groupBy("n", "who").agg(F.min("key").alias("key")).select("key"), "buckets")
     members = staged(entries.join(shared, "key", "left_semi"), "members")
-    wanted = staged(classes.join(members.select("cls").distinct(), "cls", "left_semi").select("cls", "digest", "first_id"), "wanted")
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("cls", "digest", "text")
+    wanted = staged(classes.join(members.select("cls").distinct(), "cls", "left_semi").select("cls", "digest", "first_id", "first_content"), "wanted")
+    # the text of one row of each class; by its content too, as doc_id may be missing or repeated
+    first = docs["doc_id"].eqNullSafe(wanted["first_id"]) & (docs["content"] == wanted["first_content"])
+    texts = docs.join(wanted, first).select("cls", "digest", "text")
     sets = staged(texts.mapInPandas(_sets(shingle), "cls bigint, items array<bigint>").dropDuplicates(["cls"]), "sets")
     labels = _resolve(members, sets, percent)
     named = classes.select("cls", "digest", "first_id").join(labels, "cls", "left").withColumn("label", F.coalesce("label", "cls"))

@@ -83,6 +83,12 @@ _NUMBER = rf"(?:{'|'.join(DIGIT_WORDS)}|oh)"
 _SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_NUMBER}(?:(?:[ ,-]+| dot ){_NUMBER}){{2,}}\b", re.I)
 _SIGN = re.compile(r"\s*[(\[{<]\s*(at|dot)\s*[)\]}>]\s*", re.I)
 _WORDED = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\.)[A-Za-z])|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I)
+#: A domain as written in running text; a sentence that starts right after a full stop has a capital letter.
+_WRITTEN_DOMAIN = re.compile(r"(?:[A-Za-z0-9-]+\.)+[a-z]{2,}(?![A-Za-z0-9])")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]+$")
+#: What announces an address, and words that stand there without being one: "contact us at example.org".
+_CUE = re.compile(r"\b(?:e-?mail|mail|write|contact|reach|address|message)\b[^.!?]*$", re.I)
+_NO_NAME = set("us me him her them you it we they is are was be now here online today directly anytime".split())
 _AT = re.compile(r"\sat\s")
 _TOKEN = re.compile(rf"{_NUMBER}|plus|dot", re.I)
 #: What a run of spelled digits can't do without, in lower case; most texts have none of it.
@@ -102,6 +108,18 @@ def _digits(m: re.Match) -> str:
     return "".join(value[t.lower()] for t in _TOKEN.findall(m[0]))
 
 
+def _joined(m: re.Match) -> str | None:
+    """The sign that a worded "at" or "dot" stands for; None for an ordinary "at", as in "available at example.org"."""
+    if m[0].strip().lower() == "dot":
+        return "."
+    if not _WRITTEN_DOMAIN.match(m.string, m.end()):
+        return "@" if re.match(r"[A-Za-z0-9-]+\s", m.string[m.end():m.end() + 80]) else None
+    before = m.string[max(0, m.start() - 80):m.start()]
+    name = _NAME.search(before)[0]
+    told = _CUE.search(before[:-len(name)]) and name.lower() not in _NO_NAME
+    return "@" if told or re.search("[0-9._]", name) else None
+
+
 class Rewritten:
     """A text after rewrites, with the source place of each of its characters."""
 
@@ -110,11 +128,13 @@ class Rewritten:
         self.steps: list[tuple[list[int], list[int], list[int], list[int]]] = []
 
     def apply(self, pattern: re.Pattern, to) -> None:
-        """Replaces every match by ``to(match)`` and notes where each piece came from."""
+        """Replaces every match by ``to(match)``, unless that is None, and notes where each piece came from."""
         out, at, length = [], 0, 0
         new_start, new_end, old_start, old_end = [], [], [], []
         for m in pattern.finditer(self.text):
             piece = to(m)
+            if piece is None:
+                continue
             length += m.start() - at
             out += [self.text[at:m.start()], piece]
             new_start.append(length)
@@ -149,7 +169,7 @@ def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[s
         new.apply(_SPELLED, _digits)
     if "dot" in lower or any(c in lower for c in "([{<") or _AT.search(lower):
         new.apply(_SIGN, lambda m: "@" if m[1].lower() == "at" else ".")
-        new.apply(_WORDED, lambda m: "@" if m[0].strip().lower() == "at" else ".")
+        new.apply(_WORDED, _joined)
     if not new.steps:
         return []
     found = []

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.graph import components
+from labelflow.llm.graph import block_roots, components
 from labelflow.llm.staging import staged
 
 SAMPLE_ROWS, LEAF_ROWS, BLOCK_ROWS = 50_000, 2_000, 2_000
@@ -139,22 +139,16 @@ def _links(threshold: float):
             return out
 
         new = linked & (held(left) @ held(right).T == 0)
-        out = [pd.DataFrame({"cls": ids, "links": new @ right["size"].to_numpy(), "root": _roots(linked, ids, other)})]
+        roots, other_roots = block_roots(linked, ids, other)
+        out = [pd.DataFrame({"cls": ids, "links": new @ right["size"].to_numpy(), "root": roots})]
         if i != j:
-            out.append(pd.DataFrame({"cls": other, "links": left["size"].to_numpy() @ new, "root": _roots(linked.T, other, ids)}))
+            out.append(pd.DataFrame({"cls": other, "links": left["size"].to_numpy() @ new, "root": other_roots}))
         found = pd.concat(out)
         return found[(found.links > 0) | (found.root != found.cls)]
 
     return run
 
 
-def _roots(linked: np.ndarray, ids: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each row the smallest vector that it or a linked one is linked to: edges that keep groups whole."""
-    top = np.iinfo(np.int64).max
-    reach = np.minimum(np.where(linked, ids[:, None], top).min(axis=0), other)
-    return np.minimum(np.where(linked, reach[None, :], top).min(axis=1), ids)
-
-
 def similar_vectors(vectors: DataFrame, *, threshold: float = 0.9) -> DataFrame:
     """One row per vector (vec_id, embedding): vec_id, n_links, component_id and kept.
 

@@ -121,3 +121,30 @@ def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(table).collect()}
     assert got == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
+
+
+def test_block_roots_keep_chains_whole():
+    from labelflow.llm.graph import block_roots
+
+    rng = np.random.default_rng(1)
+    chain = np.zeros((4, 4), bool)
+    for a, b in [(0, 1), (1, 2), (2, 3)]:
+        chain[a, b] = chain[b, a] = True
+    ids = np.array([1, 5, 6, 2])
+    assert block_roots(chain, ids, ids)[0].tolist() == [1, 1, 1, 1]
+    for _ in range(50):
+        linked = rng.random((12, 9)) < 0.12
+        left, right = np.split(rng.permutation(21), [12])
+        groups = {int(n): {int(n)} for n in (*left, *right)}
+        for i, j in zip(*np.nonzero(linked)):
+            joined = groups[int(left[i])] | groups[int(right[j])]
+            groups.update(dict.fromkeys(joined, joined))
+        rows, columns = block_roots(linked, left, right)
+        assert rows.tolist() == [min(groups[int(n)]) for n in left] and columns.tolist() == [min(groups[int(n)]) for n in right]
+
+
+def test_many_rows_without_ids_and_short_texts(spark):
+    # 3,000 short made-up texts without ids, in pairs of equal word sets
+    docs = spark.range(3000).selectExpr("cast(null as bigint) doc_id", "concat('w', id div 2, ' x') text")
+    out = minhash.near_duplicates(docs, shingle=2, percent=80)
+    assert out.count() == 3000 and out.where("component_id is not null").count() == 0

@@ -80,3 +80,47 @@ def test_columns(spark):
     assert [(r.doc_id, r.s) for r in found] == [(1, "email:5:20"), (None, ""), (2, ""), (1, "email:5:20")]
     assert [r.text for r in pii.mask_pii(docs).collect()] == ["mail [EMAIL] now", None, "", "mail [EMAIL] now"]
     assert pii.find_pii(docs.limit(0)).count() == 0
+
+
+CLEAN = """The code is available at github.com today
+Look at docs.python.org for more
+We arrived at noon.Then we left
+Contact us at example.org or call
+You can reach us at example.com any time
+Write to them at example.net if it fails
+The address is at example.org now
+Read more at en.example.org/wiki
+He works at example.com since May
+Our shop at example.co.uk is open
+The talk starts at ten.Please come
+Sold at auction.The buyer is unknown
+Meet at gate 4.It opens late
+See the map at maps.example.com
+Sign up at example.io today
+The files are hosted at files.example.net
+Prices start at 9.99 today
+Find recipes at cooking.example.org
+It was published at example.press
+The server at build.example.dev is down
+She looked at him.He smiled
+Good at maths.Bad at sports
+Listen at radio.example.fm
+Register at school.example.edu
+The menu is at cafe.example.fr
+Slides are at slides.example.org
+Not at all.But why
+Order at shop.example.de
+The team met at home.It was late
+Watch it at video.example.tv
+Questions are answered at forum.example.org
+At last.fm there is music""".split("\n")
+
+
+@pytest.mark.parametrize("text", CLEAN)
+def test_ordinary_sentences_hold_no_address(text):
+    assert pii.find_disguised(text, []) == []
+
+
+@pytest.mark.parametrize("text", ["ann.lee at example.org", "ann_7 at mail.example.org", "mail ann at example.org", "contact: ann at example.org"])
+def test_names_and_cues_tell_an_address(text):
+    assert [kind for kind, *_ in pii.find_disguised(text, [])] == ["email"]
