@@ -171,6 +171,22 @@ def run_lineage(versions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_TAGS = ["train_dataset_version", "test_dataset_version", "fs_table_version"]
+
+
+def train_history(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every run with its number within the experiment, its score, the data versions it used, and what it became."""
+    runs = events.groupBy("run_id").agg(F.min_by("experiment", "seq").alias("experiment"), F.min("logged_at").alias("started_at"))
+    numbered = running_totals(runs.withColumn("_one", F.lit(1)), ["experiment"], ["started_at", "run_id"], ["_one"])
+    items = events.groupBy("run_id").agg(
+        F.max_by("metric", F.when((F.col("kind") == "metric") & (F.col("key") == "best_cv_score"), F.col("seq"))).alias("cv_score"),
+        *[as_integer(F.max_by("tag", F.when((F.col("kind") == "tag") & (F.col("key") == key), F.col("seq")))).alias(key) for key in HISTORY_TAGS])
+    models = registered_versions(versions).groupBy("run_id").agg(F.sort_array(F.collect_set(F.struct("name", "version"))).alias("registered"))
+    return numbered.join(items, "run_id").join(models, "run_id", "left").select(
+        "run_id", "experiment", "started_at", F.col("cum__one").cast("bigint").alias("run_no"), "cv_score", *HISTORY_TAGS,
+        F.coalesce("registered", F.array().cast("array<struct<name:string,version:bigint>>")).alias("registered"))
+
+
 #: Forest settings that training runs log, and what counts where a run logged none.
 FOREST_SETTINGS = {"max_depth": 10, "n_estimators": 30, "criterion": "gini", "max_features": "sqrt"}
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +45,26 @@ def unit_anomalies(raw: DataFrame, measures=MEASURES, low: float = 5.0, high: fl
 def batch_unit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of the raw log that look recorded in millimetres, one row per batch."""
     return unit_anomalies(specimen.raw(spark, data_dir))
+
+
+def unit_scales(raw: DataFrame, measures=MEASURES) -> DataFrame:
+    """Per batch, how many times larger than the log's its measurements are; ``suspect`` if that is nearer to ten.
+
+    Ratios compare exact medians of positive values; ``scale`` is their geometric mean. A batch that was appended
+    twice counts once.
+    """
+    rows = raw.dropDuplicates(["Id", "batch_id"]).select("batch_id", *[_positive(m).alias(m) for m in measures])
+    medians = [F.percentile(m, F.lit(0.5)).alias(m) for m in measures]
+    usual = rows.agg(F.struct(*medians).alias("usual")).select("usual").scalar()
+    batches = rows.groupBy("batch_id").agg(F.count("*").alias("n_rows"), *medians)
+    names = [f"{m}_ratio" for m in measures]
+    out = batches.select("batch_id", "n_rows", *[(F.col(m) / usual.getField(m)).alias(name) for m, name in zip(measures, names)])
+    logs = reduce(add, [F.coalesce(F.log(name), F.lit(0.0)) for name in names])
+    known = reduce(add, [F.isnotnull(name).cast("int") for name in names])
+    out = out.withColumn("scale", F.exp(F.try_divide(logs, known)))
+    return out.withColumn("suspect", F.coalesce((F.col("scale") >= 10**0.5) & (F.col("scale") < 10**1.5), F.lit(False)))
+
+
+def unit_anomalies_by_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest batches whose measurements look ten times too large."""
+    return unit_scales(specimen.raw(spark, data_dir))

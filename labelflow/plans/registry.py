@@ -70,6 +70,11 @@ def compare_runs(spark: SparkSession, data_dir: str, tolerance: float = 0.02) ->
     return registry.compare_runs(_events(spark, data_dir), tolerance)
 
 
+def job_train_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All training runs over time, to audit retraining."""
+    return registry.train_history(_events(spark, data_dir), _versions(spark, data_dir))
+
+
 def job_config_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.job_settings(read_table(spark, data_dir, "job_configs"))
 

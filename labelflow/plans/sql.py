@@ -481,6 +481,22 @@ SELECT day AS date, feature, n_ref, n_cur, statistic,
 FROM x"""
 
 
+UNIT_SCALES_SQL = f"""WITH r AS (SELECT DISTINCT ON (Id, batch_id) * FROM raw_observations),
+v AS (SELECT batch_id, {", ".join(f"CASE WHEN {m} > 0 AND NOT isnan({m}) THEN {m} END AS {m}" for m in MEASURES)} FROM r),
+u AS (SELECT {", ".join(f"median({m}) AS {m}" for m in MEASURES)} FROM v),
+b AS (SELECT batch_id, count(*) AS n_rows, {", ".join(f"median({m}) / (SELECT {m} FROM u) AS {m}_ratio" for m in MEASURES)} FROM v GROUP BY batch_id),
+s AS (SELECT *, exp(list_avg(list_filter([{", ".join(f"ln({m}_ratio)" for m in MEASURES)}], lambda x: x IS NOT NULL))) AS scale FROM b)
+SELECT *, coalesce(scale >= sqrt(10) AND scale < 10 * sqrt(10), false) AS suspect FROM s"""
+
+TRAIN_HISTORY_SQL = """WITH l AS (SELECT * FROM run_events QUALIFY row_number() OVER (PARTITION BY run_id, kind, key ORDER BY seq DESC) = 1),
+r AS (SELECT run_id, arg_min(experiment, seq) AS experiment, min(logged_at) AS started_at FROM run_events GROUP BY run_id),
+m AS (SELECT run_id, list(DISTINCT {'name': name, 'version': TRY_CAST(version AS BIGINT)}) AS registered FROM model_versions GROUP BY run_id)
+SELECT r.*, row_number() OVER (PARTITION BY experiment ORDER BY started_at, r.run_id) AS run_no,
+       (SELECT metric FROM l WHERE l.run_id = r.run_id AND kind = 'metric' AND key = 'best_cv_score') AS cv_score, """ + ", ".join(
+    f"(SELECT TRY_CAST(trim(tag) AS BIGINT) FROM l WHERE l.run_id = r.run_id AND kind = 'tag' AND key = '{k}') AS {k}"
+    for k in ["train_dataset_version", "test_dataset_version", "fs_table_version"]) + """,
+       coalesce(list_sort(registered), []) AS registered FROM r LEFT JOIN m USING (run_id)"""
+
 #: Shares of both sides up to each value that occurs anywhere, for every pair of a batch and a value.
 DRIFT_BY_BATCH_SQL = with_(J, LAST, FEATURE_TABLE, MODEL_ROWS, TRAIN_SIDE) + f""", own AS (
     SELECT DISTINCT ON (Id, batch_id) batch_id, {", ".join(f"{m} * 2 AS {f}" for m, f in PAIRS)} FROM raw_observations),
@@ -540,6 +556,8 @@ def oracle_statements() -> dict[str, str]:
         "incremental_ingest": FEATURE_TABLE_SQL,
         "job_ingest": JOB_INGEST_SQL,
         "feature_table_as_of": FEATURE_AS_OF_SQL,
+        "unit_anomalies": UNIT_SCALES_SQL,
+        "job_train_history": TRAIN_HISTORY_SQL,
         "feature_table_diff": FEATURE_DIFF_SQL,
         "label_mismatches": LABEL_MISMATCHES_SQL,
         "drift_by_batch": DRIFT_BY_BATCH_SQL,

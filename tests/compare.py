@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import numpy as np
+from pyspark.sql import Row
 
 from tests.conftest import TABLES
 
@@ -35,6 +36,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, Row):
+        v = v.asDict()  # a struct, which DuckDB gives as a dict
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from labelflow.plans import catalog, evaluation, features, jobs, monitoring, observations, registry
+from labelflow.plans import catalog, evaluation, features, jobs, monitoring, observations, quality, registry
 from labelflow.plans.sql import oracle_statements
 from tests.compare import assert_same, duck
 
@@ -38,6 +38,8 @@ QUERIES = {
     "incremental_ingest": jobs.incremental_ingest,
     "job_ingest": jobs.job_ingest,
     "feature_table_as_of": features.feature_table_as_of,
+    "unit_anomalies": quality.unit_anomalies_by_scale,
+    "job_train_history": registry.job_train_history,
     "feature_table_diff": features.feature_table_diff,
     "label_mismatches": observations.label_mismatches,
     "drift_by_batch": monitoring.drift_by_batch,
