@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelflow.config import materialize, new_work_dir
 from labelflow.functions.columns import FEATURES
 from labelflow.functions.prefix import dense_rank_values
+from labelflow.operators import as_of
 from labelflow.operators import observations as obs
 from labelflow.operators.features import FeatureTable, feature_lookup as _lookup, feature_rows, merge_changes
 from labelflow.plans import specimen
@@ -87,3 +88,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = obs.history_slice(specimen.labelled(spark, data_dir), latest=specimen.latest_date(spark, data_dir)).select("Id", "hour", "target")
     out = _lookup(hist, specimen.features(spark, data_dir), FEATURES)
     return out.select("Id", "hour", *FEATURES, "target")
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label with the features known when it was written, so later corrections don't leak into training."""
+    return as_of.point_in_time_features(specimen.raw(spark, data_dir), specimen.labels(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.functions.columns import FEATURES, MEASURES
-from labelflow.operators import drift
+from labelflow.operators import drift, incidents
 from labelflow.operators.group_drift import drift_by_group
 from labelflow.plans import specimen
 
@@ -98,6 +98,13 @@ def monitoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.monitoring_history(read_table(spark, data_dir, "profile_reports"))
 
 
+def drift_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored drift reports as incidents: one row for each lasting drift of a model."""
+    from labelflow.sources.tables import read_table
+
+    return incidents.drift_incidents(read_table(spark, data_dir, "profile_reports"))
+
+
 def profile_reports_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per stored report and feature."""
     from labelflow.sources import documents

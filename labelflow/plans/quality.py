@@ -8,7 +8,12 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.functions.columns import MEASURES
+from labelflow.config import new_work_dir
+from labelflow.functions.columns import CLASSES, FEATURES, MEASURES
+from labelflow.operators import models
+from labelflow.operators.features import feature_lookup
+from labelflow.operators.inspection import held_out_opinions
+from labelflow.operators.log_repair import repaired_log
 from labelflow.plans import specimen
 
 
@@ -68,3 +73,21 @@ def unit_scales(raw: DataFrame, measures=MEASURES) -> DataFrame:
 def unit_anomalies_by_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest batches whose measurements look ten times too large."""
     return unit_scales(specimen.raw(spark, data_dir))
+
+
+def job_repair_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Writes a repaired copy of the measurement log to a table of its own and returns it; the log stays as it is."""
+    raw = specimen.raw(spark, data_dir)
+    repaired = repaired_log(raw, unit_scales(raw))
+    path = path or new_work_dir(spark, "repaired_log")
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
+def job_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels with the opinion of a forest that never saw their specimen; ``suspect`` ones are for people to check."""
+    labels = specimen.labels(spark, data_dir).where(F.col("target").isin(CLASSES)).dropDuplicates(["Id", "hour", "labelled_at"])
+    known = feature_lookup(labels.select("Id", "hour", "labelled_at", "target"), specimen.features(spark, data_dir))
+    judged = held_out_opinions(known.where(models.complete(FEATURES)), FEATURES, "target", "Id")
+    return judged.select("Id", "hour", "labelled_at", "target", "prediction", "p_target",
+                         (F.col("prediction") != F.col("target")).alias("suspect"))

@@ -488,6 +488,42 @@ b AS (SELECT batch_id, count(*) AS n_rows, {", ".join(f"median({m}) / (SELECT {m
 s AS (SELECT *, exp(list_avg(list_filter([{", ".join(f"ln({m}_ratio)" for m in MEASURES)}], lambda x: x IS NOT NULL))) AS scale FROM b)
 SELECT *, coalesce(scale >= sqrt(10) AND scale < 10 * sqrt(10), false) AS suspect FROM s"""
 
+#: Reports with a verdict, numbered by the calm reports before them; each number holds one incident at most.
+DRIFT_INCIDENTS_SQL = f"""
+WITH {VALID_REPORTS}, v AS (
+    SELECT report_id, model_name, created_at, TRY_CAST(json_extract(body, '$.data_drift.data.metrics.dataset_drift') AS BOOLEAN) AS bad FROM pr),
+s AS (SELECT *, count(*) FILTER (WHERE NOT bad) OVER (PARTITION BY model_name ORDER BY created_at, report_id) AS calm,
+             lead(created_at) OVER (PARTITION BY model_name ORDER BY created_at, report_id) AS following FROM v WHERE bad IS NOT NULL),
+f AS ({PROFILE_ROWS_SQL}),
+n AS (SELECT model_name, calm, list_sort(list(DISTINCT feature)) AS features
+      FROM s JOIN (SELECT report_id, feature FROM f WHERE drift_detected) USING (report_id) WHERE bad GROUP BY ALL)
+SELECT i.*, coalesce(features, []) AS features
+FROM (SELECT arg_min(report_id, (created_at, report_id)) AS first_report_id, model_name, min(created_at) AS started_at, max(created_at) AS last_at,
+             last(following ORDER BY created_at, report_id) AS ended_at, count(*) AS n_reports, calm FROM s WHERE bad GROUP BY model_name, calm) i
+LEFT JOIN n USING (model_name, calm)"""
+DRIFT_INCIDENTS_SQL = f"SELECT * EXCLUDE (calm) FROM ({DRIFT_INCIDENTS_SQL})"
+
+POINT_IN_TIME_SQL = with_(FEATURE_TABLE) + f""", l AS (SELECT DISTINCT ON (Id, hour, labelled_at) * FROM observation_labels),
+k AS (SELECT l.Id, l.hour, l.labelled_at, l.target, r.batch_id, {", ".join(f"r.{m} * 2 AS {f}" for m, f in PAIRS)}
+      FROM l LEFT JOIN raw_observations r ON r.Id = l.Id AND r.hour = l.hour
+           AND epoch_us(r.date::TIMESTAMP) + r.hour * 3600000000 <= epoch_us(l.labelled_at)
+      QUALIFY row_number() OVER (PARTITION BY l.Id, l.hour, l.labelled_at ORDER BY r.batch_id DESC NULLS LAST) = 1)
+SELECT k.*, feat.batch_id IS NOT NULL AND feat.batch_id IS DISTINCT FROM k.batch_id AS superseded
+FROM k LEFT JOIN feat ON k.Id = feat.Id AND k.hour = feat.hour"""
+
+SOUND = {m: f"CASE WHEN {m} > 0 AND NOT isnan({m}) THEN {m} END" for m in MEASURES}
+REPAIR_LOG_SQL = f"""WITH a AS ({UNIT_SCALES_SQL}),
+b AS (SELECT batch_id, min(date) AS d1, max(date) AS d2, min(hour) AS h1, max(hour) AS h2 FROM raw_observations GROUP BY batch_id),
+r AS (SELECT lower(trim(Id)) AS new_id, coalesce(hour, CASE WHEN h1 = h2 THEN h1 END) AS new_hour,
+             coalesce(date, CASE WHEN d1 = d2 THEN d1 END) AS new_date, suspect, r.*
+      FROM raw_observations r JOIN b USING (batch_id) JOIN a USING (batch_id)),
+n AS (SELECT * FROM r WHERE new_hour IS NOT NULL QUALIFY row_number() OVER (PARTITION BY new_id, new_hour ORDER BY batch_id DESC, Id DESC) = 1)
+SELECT new_id, new_hour, new_date, batch_id, {", ".join(f"{c} / CASE WHEN suspect THEN 10 ELSE 1 END AS {m}" for m, c in SOUND.items())}, measured_at,
+       list_filter([CASE WHEN new_id <> Id THEN 'id' END, CASE WHEN new_hour IS DISTINCT FROM hour OR new_date IS DISTINCT FROM date THEN 'period' END,
+                    CASE WHEN {" OR ".join(f"({m} IS NOT NULL AND ({c}) IS NULL)" for m, c in SOUND.items())} THEN 'measure' END,
+                    CASE WHEN suspect AND coalesce({", ".join(SOUND.values())}) IS NOT NULL THEN 'unit' END], lambda x: x IS NOT NULL) AS repairs
+FROM n"""
+
 TRAIN_HISTORY_SQL = """WITH l AS (SELECT * FROM run_events QUALIFY row_number() OVER (PARTITION BY run_id, kind, key ORDER BY seq DESC) = 1),
 r AS (SELECT run_id, arg_min(experiment, seq) AS experiment, min(logged_at) AS started_at FROM run_events GROUP BY run_id),
 m AS (SELECT run_id, list(DISTINCT {'name': name, 'version': TRY_CAST(version AS BIGINT)}) AS registered FROM model_versions GROUP BY run_id)
@@ -561,6 +597,9 @@ def oracle_statements() -> dict[str, str]:
         "feature_table_diff": FEATURE_DIFF_SQL,
         "label_mismatches": LABEL_MISMATCHES_SQL,
         "drift_by_batch": DRIFT_BY_BATCH_SQL,
+        "drift_incidents": DRIFT_INCIDENTS_SQL,
+        "point_in_time_features": POINT_IN_TIME_SQL,
+        "job_repair_log": REPAIR_LOG_SQL,
         "feature_latest_version": FEATURE_LATEST_VERSION_SQL,
         "feature_table_create": FEATURE_TABLE_CREATE_SQL,
         "feature_lookup": FEATURE_LOOKUP_SQL,

@@ -43,6 +43,9 @@ QUERIES = {
     "feature_table_diff": features.feature_table_diff,
     "label_mismatches": observations.label_mismatches,
     "drift_by_batch": monitoring.drift_by_batch,
+    "drift_incidents": monitoring.drift_incidents,
+    "point_in_time_features": features.point_in_time_features,
+    "job_repair_log": quality.job_repair_log,
     "feature_latest_version": features.feature_latest_version,
     "feature_table_create": features.feature_table_create,
     "feature_lookup": features.feature_lookup,
