@@ -5,10 +5,10 @@
 2. ``slots``: the mix is a row of slots of equal length. Slot i has the point ``frac(i * golden ratio)``,
    and the cumulative shares map the point to a source, so every stretch of the mix, not only the whole,
    is close to the weights. A slot's rank among its source's slots numbers the blocks it takes.
-3. ``mix``: a source's documents in hashed order form one circular stream of words, of which the mix takes as
-   many as the target says. The stream is cut into blocks of a slot's length, and the k-th slot holds the k-th
-   block. The last slot is longer or shorter, so that the words equal the target; a source too small for a slot
-   of its own shares one.
+3. ``mix``: a source's documents in hashed order form one circular stream of words, cut into blocks of a
+   slot's length. The k-th block is joined to the source's k-th slot, and a document gives the words that it
+   has in joined blocks. The last block ends at the source's target, so it is longer or shorter than the others; a
+   source too small for a slot of its own shares one.
 
 Places and ranks are running totals. They are taken inside small hashed buckets, with one total per
 bucket before them, so a source with most of the rows is spread over all tasks.
@@ -85,68 +85,86 @@ def with_sizes(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({"size": word_count(F.col(text)), "_place": F.xxhash64("doc_id", text)})
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, mix_ratio: float = 1.5,
-        most_repeats: float = 2.0, ordered: bool = False, whole: bool = False) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``taken`` (words in the mix, repeats counted) to sized rows.
+def _part_bits(docs: DataFrame) -> int:
+    """Bits of the bucket number: about as many buckets as rows in each, 1,024 at least."""
+    return max(10, math.ceil(math.log2(docs.count() + 1) / 2))
 
-    ``docs`` comes from ``with_sizes``. With ``ordered``, ``slot`` is the document's first slot in the
-    mix, null if it gives nothing; sorting by it gives the mix its order. With ``whole``, the last document of a
-    source is taken whole or left, whichever is nearer to the target, but no source with a target is left empty.
-    """
+
+def _streams(docs: DataFrame, weights: Sequence[float], mix_ratio: float, most_repeats: float) -> tuple[DataFrame, DataFrame]:
+    """The rows with their places ``_start`` in the streams, and each source's share of the mix."""
     docs = docs.withColumn("_part", F.shiftrightunsigned("_place", 64 - _part_bits(docs)))
     parts = staged(docs.groupBy("source", "_part").agg(F.sum("size").alias("n")), "mix-parts")
-    shares = staged(targets(parts.groupBy("source").agg(F.sum("n").alias("source_size")), weights,
-                            mix_ratio=mix_ratio, most_repeats=most_repeats), "mix-shares")
-    cap = F.floor(F.col("source_size") * most_repeats)
-    shares = shares.select(F.col("source").alias("_source"), "k", "source_size", "target",
-                           F.least(cap, F.round("target").cast("bigint")).alias("_given"))
+    shares = targets(parts.groupBy("source").agg(F.sum("n").alias("source_size")), weights,
+                     mix_ratio=mix_ratio, most_repeats=most_repeats)
+    given = F.least(F.floor(F.col("source_size") * most_repeats), F.round("target").cast("bigint"))
+    shares = staged(shares.withColumnRenamed("source", "_source").withColumn("_given", given), "mix-shares")
     before = _offsets(parts.withColumnRenamed("source", "_source"), "_source", "_part", "n").drop("n")
     known = before.join(shares, before["_source"].eqNullSafe(shares["_source"])).select(
-        before["_source"], F.col("_part").alias("_p"), "before", "k", "source_size", "target", "_given")
+        before["_source"], F.col("_part").alias("_p"), "before", "k", "source_size", "target")
     known = staged(known, "mix-places")
     inside = Window.partitionBy("source", "_part").orderBy("_place", "doc_id", "size")
     inside = inside.rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum("size").over(inside) - F.col("size") + F.col("before")
-    out = docs.join(known, docs["source"].eqNullSafe(known["_source"]) & (F.col("_part") == F.col("_p")))
-    out = out.withColumn("_start", start)
-    rounds = F.coalesce(F.floor(F.try_divide("_given", "source_size")), F.lit(0))
-    rest = F.col("_given") - rounds * F.col("source_size") - F.col("_start")
-    out = out.withColumn(
-        "taken", (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("bigint"))
-    if whole:
-        first = (F.col("_start") == 0) & (F.col("taken") > 0)
-        copies = F.greatest(F.round(F.try_divide("taken", "size")), first.cast("int"))
-        out = out.withColumn("taken", F.coalesce(copies * F.col("size"), F.lit(0)).cast("bigint"))
-    if ordered:
-        out = _with_slots(out, shares)
-    return out.drop("_source", "_p", "_part", "_place", "before", "k", "_given", "_start")
-
-
-def _with_slots(taken: DataFrame, shares: DataFrame) -> DataFrame:
-    """Adds ``slot``, where the document's first block stands in the schedule."""
+    placed = docs.join(known, docs["source"].eqNullSafe(known["_source"]) & (F.col("_part") == F.col("_p")))
+    placed = placed.withColumns({"_start": start, "_row": F.monotonically_increasing_id()})
+    return staged(placed.drop("_source", "_p", "_part", "before"), "mix-streams"), shares
+
+
+def _blocks(shares: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The blocks that the schedule takes (_k, _rank, slot, _begin, _end), each source's last one, and a block's length."""
     total = shares.agg(F.sum("target")).first()[0] or 0.0
     length = min(SLOT_WORDS, max(1, int(total) // SMALL_MIX_SLOTS))
     count = math.ceil(total / length)
     schedule = staged(slots(shares, count), "mix-slots")
-    last = schedule.groupBy("k").agg(F.max("rank").alias("_last"))
-    last = staged(shares.select("k").join(last, "k", "left").select(F.col("k").alias("_k"), "_last"), "mix-last-slots")
-    first = schedule.select("slot", F.col("k").alias("_s"), F.col("rank").alias("_rank"))
-    block = F.when(F.col("taken") > 0, F.least(F.floor(F.col("_start") / length), F.col("_last")))
-    shared = F.when(F.col("taken") > 0, F.floor((F.col("k") + 1) * GOLDEN % 1 * count))
-    return (
-        taken.join(last, F.col("k") == F.col("_k")).withColumn("_block", block)
-        .join(first, (F.col("k") == F.col("_s")) & (F.col("_block") == F.col("_rank")), "left")
-        .withColumn("slot", F.coalesce("slot", shared)).drop("_k", "_last", "_s", "_rank", "_block")
-    )
-
-
-def _part_bits(docs: DataFrame) -> int:
-    """Bits of the bucket number: about as many buckets as rows in each, 1,024 at least."""
-    return max(10, math.ceil(math.log2(docs.count() + 1) / 2))
+    ranks = schedule.groupBy("k").agg(F.max("rank").alias("most"))
+    last = F.least(F.coalesce("most", F.lit(0)), F.ceil(F.col("_given") / length) - 1)
+    ends = staged(shares.where("_given > 0").join(ranks, "k", "left").select(
+        F.col("k").alias("_k"), "_given", last.alias("_last"), F.isnull("most").alias("_shares")), "mix-ends")
+    shared = ends.where("_shares").select(
+        F.floor((F.col("_k") + 1) * GOLDEN % 1 * count).alias("slot"), F.col("_k").alias("k"), F.lit(0).cast("bigint").alias("rank"))
+    taken = schedule.select("slot", "k", "rank").union(shared).join(ends, F.col("k") == F.col("_k")).where("rank <= _last")
+    end = F.when(F.col("rank") == F.col("_last"), F.col("_given")).otherwise((F.col("rank") + 1) * length)
+    return taken.select("_k", F.col("rank").alias("_rank"), "slot", (F.col("rank") * length).alias("_begin"), end.alias("_end")), ends, length
+
+
+def _taken(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), *, mix_ratio: float = 1.5, most_repeats: float = 2.0) -> DataFrame:
+    placed, shares = _streams(docs, weights, mix_ratio, most_repeats)
+    blocks, ends, length = _blocks(shares)
+    # where a document stands in each round of its source's stream, as far as the mix takes it
+    rounds = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most_repeats) - 1)))
+    stands = placed.where("size > 0").select("_row", "k", "source_size", "_start", "size", rounds.alias("_round"))
+    stands = stands.select("_row", "k", (F.col("_start") + F.col("_round") * F.col("source_size")).alias("_from"), "size")
+    stands = stands.join(ends, F.col("k") == F.col("_k")).where("_from < _given").withColumn("_to", F.least(F.col("_from") + F.col("size"), "_given"))
+
+    def block(word):
+        return F.least(F.floor(word / length), F.col("_last"))
+
+    pieces = stands.select("_row", "k", "_from", "_to", F.explode(F.sequence(block(F.col("_from")), block(F.col("_to") - 1))).alias("_block"))
+    joined = pieces.join(blocks, (F.col("k") == F.col("_k")) & (F.col("_block") == F.col("_rank")))
+    words = F.least("_to", "_end") - F.greatest("_from", "_begin")
+    sums = joined.groupBy("_row").agg(F.sum(words).alias("taken"), F.min_by("slot", "_from").alias("slot"))
+    return placed.join(sums, "_row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("bigint"))
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), **options) -> DataFrame:
+    """Adds ``source_size``, ``target``, ``taken`` (words in the mix, repeats counted) and ``slot`` to sized rows.
+
+    ``docs`` comes from ``with_sizes``; the options are those of ``targets``. ``slot`` is where the document first stands in
+    the mix, null if it gives nothing; sorting by it gives the mix its order.
+    """
+    return _taken(docs, weights, **options).drop("_row", "_place", "_start", "k")
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix as rows of ``docs``: each document as often as taken, always whole."""
-    taken = mix(with_sizes(docs, text), whole=True, **options)
-    copies = F.expr("sequence(1, cast(taken / size as int))")
-    return taken.where("taken > 0").withColumn("_round", F.explode(copies)).select(*docs.columns)
+    """The mix as rows of ``docs``: each document as often as the mix takes it, always whole.
+
+    The last document of a source is taken whole or left, whichever is nearer to the target, but no source with a target is
+    left empty. Rows with equal doc_id, text and source are taken equally often.
+    """
+    sized = staged(with_sizes(docs.select("doc_id", "source", F.col(text).alias("_text")), "_text").drop("_text"), "mix-sizes")
+    taken = _taken(sized, **options).where("taken > 0")
+    copies = F.greatest(F.round(F.col("taken") / F.col("size")), (F.col("_start") == 0).cast("int"))
+    often = taken.groupBy(F.col("source").alias("_source"), F.col("_place").alias("_at")).agg(F.round(F.avg(copies)).cast("int").alias("_copies"))
+    often = staged(often.where("_copies > 0"), "mix-copies")
+    rows = docs.join(often, docs["source"].eqNullSafe(often["_source"]) & (F.xxhash64(docs["doc_id"], docs[text]) == often["_at"]))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

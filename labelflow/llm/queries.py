@@ -28,7 +28,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix that holds its sources in the proportions 3, 1, 2."""
     docs = mixing.with_sizes(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return mixing.mix(staged(docs.drop("text"), "mix-sizes"), ordered=True).select(
+    return mixing.mix(staged(docs.drop("text"), "mix-sizes")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "slot")
 
 

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelflow.llm import mixing, url_filter
 
@@ -36,7 +37,7 @@ def documents(spark):
 
 def test_mix_meets_its_targets(spark):
     docs = mixing.with_sizes(documents(spark))
-    rows = mixing.mix(docs, ordered=True).collect()
+    rows = mixing.mix(docs).collect()
     size, taken, target = defaultdict(int), defaultdict(int), {}
     for r in rows:
         assert 0 <= r.taken <= 2 * r.size
@@ -47,7 +48,7 @@ def test_mix_meets_its_targets(spark):
     want = fill(size)
     assert len(rows) == 604 and target == pytest.approx(want)
     assert all(abs(taken[s] - want[s]) <= 0.5 + 1e-6 for s in want)
-    again = mixing.mix(docs.repartition(5), ordered=True).collect()
+    again = mixing.mix(docs.repartition(5)).collect()
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
@@ -55,11 +56,20 @@ def test_small_sources_stay_in_a_mix_of_long_slots(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SMALL_MIX_SLOTS", 8)
     rows = [(i, "big", " w" * 50) for i in range(400)] + [(1000 + i, f"small {i}", " w" * (20 + i)) for i in range(9)]
     docs = mixing.with_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string"))
-    got = [r for r in mixing.mix(docs, ordered=True).collect() if r.source != "big"]
+    got = [r for r in mixing.mix(docs).collect() if r.source != "big"]
     assert [r.taken for r in got] == [2 * r.size for r in got]
     assert all(r.slot is not None for r in got)
 
 
+def test_documents_give_only_what_the_schedule_takes(spark, monkeypatch):
+    docs = mixing.with_sizes(documents(spark))
+    whole = {r.source: r.n for r in mixing.mix(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    every_slot = mixing.slots
+    monkeypatch.setattr(mixing, "slots", lambda shares, count: every_slot(shares, count).where("rank % 3 != 1"))
+    part = {r.source: r.n for r in mixing.mix(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    assert all(abs(part[s] - whole[s] * 2 / 3) <= 3 for s in whole)
+
+
 def test_mixed_documents_are_whole(spark):
     docs = documents(spark)
     mixed = mixing.mixed_documents(docs)
@@ -74,9 +84,16 @@ def test_mixed_documents_are_whole(spark):
     assert all(abs(words[s] - target[s]) <= 30 for s in target)
 
 
+def test_mixed_documents_keep_columns_with_names_of_their_own(spark):
+    docs = documents(spark).withColumns({"size": F.lit("big"), "taken": F.lit(-1), "k": F.lit(None).cast("int")})
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {(r.size, r.taken, r.k) for r in mixed.collect()} == {("big", -1, None)}
+
+
 def test_corpora_without_words(spark):
     docs = spark.createDataFrame([(1, "a", None), (2, None, " ")], "doc_id long, source string, text string")
-    assert [r.taken for r in mixing.mix(mixing.with_sizes(docs), ordered=True).collect()] == [0, 0]
+    assert [r.taken for r in mixing.mix(mixing.with_sizes(docs)).collect()] == [0, 0]
     assert mixing.mix(mixing.with_sizes(docs.limit(0))).count() == 0
     assert mixing.mixed_documents(docs).count() == 0
 
