@@ -143,6 +143,22 @@ def _sets(size: int):
     return run
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows that no wanted class names, so that few texts are shuffled to find the others.
+
+    Each wanted row sets one of 2**24 bits, kept as at most 2**18 numbers whatever the corpus' size. Rows that meet a
+    bit by chance stay; the exact join drops them.
+    """
+    def place(doc_id, content):
+        key = F.xxhash64(F.col(doc_id).cast("bigint"), content)
+        return F.shiftrightunsigned(key, 46), F.element_at(F.lit([1 << i if i < 63 else -1 << 63 for i in range(64)]), (F.pmod(key, F.lit(64)) + 1).cast("int"))
+
+    number, bit = place("first_id", "first_content")
+    marks = staged(wanted.groupBy(number.alias("_number")).agg(F.bit_or(bit).alias("_bits")), "marks")
+    number, bit = place("doc_id", "content")
+    return docs.join(F.broadcast(marks), number == F.col("_number")).where(F.col("_bits").bitwiseAND(bit) != 0).select(docs.columns)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     a, b = (sets.select(F.col("cls").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
@@ -255,8 +271,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", *, shingle: int = SHING
     members = staged(entries.join(shared, "key", "left_semi"), "members")
     wanted = staged(classes.join(members.select("cls").distinct(), "cls", "left_semi").select("cls", "digest", "first_id", "first_content"), "wanted")
     # the text of one row of each class; by its content too, as doc_id may be missing or repeated
-    first = docs["doc_id"].eqNullSafe(wanted["first_id"]) & (docs["content"] == wanted["first_content"])
-    texts = docs.join(wanted, first).select("cls", "digest", "text")
+    likely = _likely(docs, wanted)
+    first = likely["doc_id"].eqNullSafe(wanted["first_id"]) & (likely["content"] == wanted["first_content"])
+    texts = likely.join(wanted, first).select("cls", "digest", "text")
     sets = staged(texts.mapInPandas(_sets(shingle), "cls bigint, items array<bigint>").dropDuplicates(["cls"]), "sets")
     labels = _resolve(members, sets, percent)
     named = classes.select("cls", "digest", "first_id").join(labels, "cls", "left").withColumn("label", F.coalesce("label", "cls"))
