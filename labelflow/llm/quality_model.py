@@ -5,9 +5,9 @@ Bradley-Terry: a document that is labelled good should beat one that is labelled
 regression without intercept on differences of measures. The cut between good and bad lies at the
 quantile of the training scores that equals the share of bad labels, and is where the score is 0.5.
 
-``score_documents`` measures each text once. The model is fitted on a repeatable sample of at most
-``max_rows`` labelled rows. Null and empty texts are measured as texts without words and get a score as
-well. Labels that are null count as missing. Without both good and bad labels every score is 0.5.
+``score_documents`` measures each text once. The model and the cut are fitted on all labelled rows. Null and
+empty texts are measured as texts without words and get a score as well. Labels that are null count as missing.
+Without both good and bad labels every score is 0.5.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from labelflow.llm.quality_rules import STOP_WORDS, SYMBOLS
 from labelflow.llm.staging import staged
 from labelflow.llm.text import words
 
-#: Labelled rows that a fit may use.
-MAX_ROWS = 20_000
-
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``x``, the measures that a score is made of, each roughly between 0 and 1."""
@@ -60,27 +57,27 @@ def _raw(weights: list[float]) -> Column:
     return sum((F.get("x", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(0.0))
 
 
-def fit_preferences(measured: DataFrame, *, max_rows: int = MAX_ROWS) -> tuple[list[float], float]:
+def fit_preferences(measured: DataFrame) -> tuple[list[float], float]:
     """Weights of the measures and the cut, from rows with doc_id, ``x`` and ``quality`` (0 or 1)."""
     size = len(measured.select("x").first()["x"]) if measured.limit(1).count() else 0
-    sample = staged(measured.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labelled")
-    good, bad = (sample.where(f"quality = {q}").count() for q in (1, 0))
+    labelled = staged(measured.where("quality in (0, 1)").select("doc_id", "x", "quality"), "labelled")
+    good, bad = (labelled.where(f"quality = {q}").count() for q in (1, 0))
     if not good or not bad:
         return [0.0] * size, 0.0
-    model = LogisticRegression(fitIntercept=False, regParam=1e-3).fit(preference_pairs(sample))
+    model = LogisticRegression(fitIntercept=False, regParam=1e-3).fit(preference_pairs(labelled))
     weights = [float(w) for w in model.coefficients]
-    last = max(1, good + bad - 1)
-    edges = F.percentile(_raw(weights), F.array(F.lit((bad - 1) / last), F.lit(bad / last)))
-    low, high = sample.agg(edges).first()[0]
+    # the scores on both sides of the cut: as many rows lie below it as are labelled bad
+    sides = F.percentile_approx(_raw(weights), [(bad - 0.5) / (good + bad), (bad + 0.5) / (good + bad)], 100_000)
+    low, high = labelled.agg(sides).first()[0]
     return weights, (low + high) / 2
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text", *, max_rows: int = MAX_ROWS) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to doc_id.
 
     ``labels`` holds the rows to learn from: doc_id and quality.
     """
     measured = staged(text_measures(docs.select("doc_id", text), text).drop(text), "measures")
-    weights, cut = fit_preferences(measured.join(labels.select("doc_id", "quality"), "doc_id"), max_rows=max_rows)
+    weights, cut = fit_preferences(measured.join(labels.select("doc_id", "quality"), "doc_id"))
     score = 1 / (1 + F.exp(-(_raw(weights) - cut)))
     return measured.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from labelflow.llm import quality_model
 
 
@@ -26,3 +28,11 @@ def test_odd_tables(spark):
     labels = spark.createDataFrame([(1, None), (2, 1)], "doc_id long, quality int")
     assert {r.score for r in quality_model.score_documents(docs, labels).collect()} == {0.5}
     assert quality_model.score_documents(docs.limit(0), labels).count() == 0
+
+
+def test_all_labelled_rows_decide_the_cut(spark):
+    # measures made up for the test: x grows with the id, and half of the lowest 3,000 of 30,000 rows are bad
+    bad = (F.col("id") < 3_000) & (F.col("id") % 2 == 0)
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.array(F.col("id") / 30_000).alias("x"), F.when(bad, 0).otherwise(1).alias("quality"))
+    (weight,), cut = quality_model.fit_preferences(rows)
+    assert weight > 0 and abs(cut / weight * 30_000 - 1_499.5) < 1
