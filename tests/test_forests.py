@@ -40,3 +40,8 @@ def test_search_and_bags_on_summed_rows(points, monkeypatch):
     bags = models.oob_accuracy(points, ["x", "y"], "target", F.col("id"), num_trees=6, max_depth=5).first()
     # a Poisson(1) bag leaves a row out with probability 1/e: about 6 % of the rows are in all six bags
     assert 5_400 < bags.n_scored < 5_850 and bags.oob_accuracy > 0.9
+
+
+def test_trees_split_bins_in_their_order(points):
+    model = models.fit_forest(points, ["x"], max_depth=2, num_trees=3)
+    assert all("not in" not in tree.toDebugString and "<=" in tree.toDebugString for tree in model.stages[-1].trees)
