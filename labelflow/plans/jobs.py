@@ -19,6 +19,7 @@ from labelflow.config import materialize, new_work_dir
 from labelflow.functions.columns import FEATURES, MEASURES, decode_label
 from labelflow.operators import metrics, mixtures, models, registry, splits
 from labelflow.operators.features import FeatureTable, feature_rows, key_violations, keys_present
+from labelflow.operators.observations import joined_periods
 from labelflow.plans import specimen
 from labelflow.plans.features import DESCRIPTION
 from labelflow.sources.schemas import MODEL_VERSIONS, RAW_OBSERVATIONS
@@ -192,11 +193,10 @@ def train(spark: SparkSession, data_dir: str, store: Store, name: str = DEFAULT_
         feats.apply_batches(feature_rows(specimen.raw(spark, data_dir)))
     fs_version = feats.latest_version()
     table = feats.read()
-    j = specimen.labelled(spark, data_dir)
-    dated = j.where(F.col("date").isNotNull()).agg(F.countDistinct("date")).first()[0]
-    if dated < 2:
+    dates = joined_periods(specimen.raw(spark, data_dir), specimen.labels(spark, data_dir)).first()
+    if dates.earliest == dates.latest:
         raise ValueError("a single labelled date leaves no history to train on")
-    rows = materialize(specimen.model_rows(j, table, latest=specimen.latest_date(spark, data_dir)))
+    rows = materialize(specimen.model_rows(specimen.labelled(spark, data_dir), table, latest=F.lit(dates.latest)))
     counts = rows.agg(
         F.sum(F.when(F.col("usable") & (F.col("split") == "train"), 1).otherwise(0)).alias("train"),
         F.sum(F.when(F.col("usable") & (F.col("split") == "test"), 1).otherwise(0)).alias("test"),

@@ -45,3 +45,15 @@ def test_search_and_bags_on_summed_rows(points, monkeypatch):
 def test_trees_split_bins_in_their_order(points):
     model = models.fit_forest(points, ["x"], max_depth=2, num_trees=3)
     assert all("not in" not in tree.toDebugString and "<=" in tree.toDebugString for tree in model.stages[-1].trees)
+
+
+def test_folds_are_dealt_evenly_within_each_class(points):
+    bins = models.feature_bins(points, ["x", "y"])
+    rows = models.in_bins(points.withColumn(models.LABEL, F.col("target").cast("double")), bins)
+    keys = [*bins.getOutputCols(), models.LABEL]
+    held = [f"_held{fold}" for fold in range(5)]
+    dealt = models.examples(rows, keys, folds=5)
+    assert dealt.where(F.abs(sum(F.col(h) for h in held) - F.col(models.WEIGHT)) > 1e-9).count() == 0
+    for row in dealt.groupBy(models.LABEL).agg(*[F.sum(h).alias(h) for h in held]).collect():
+        sizes = [round(row[h], 6) for h in held]
+        assert max(sizes) - min(sizes) <= 1
