@@ -57,6 +57,11 @@ class RegisteredModels:
         """Training and test rows of a model without data sets of its own."""
         return materialize(specimen.train_test(self.store.spark, self.data_dir))
 
+    @cached_property
+    def learning_table(self) -> tuple[list, DataFrame]:
+        """What those models learn from; one table for the forests of all settings."""
+        return models.learning_table(self.snapshot.where(F.col("split") == "train"), FEATURES, "target")
+
     def find(self, name: str, stage: str | None = None, version: int | None = None, other_than: int | None = None) -> Row | None:
         """The newest version of a name, in a stage if one is given; or a certain version; or any but one."""
         rows = self.store.versions().where(F.col("name") == name)
@@ -88,9 +93,9 @@ class RegisteredModels:
             return LoadedModel(model, spec["features"], train, test)
         train, test = (self.snapshot.where(F.col("split") == side) for side in ("train", "test"))
         if version.forest not in self._forests:
-            self._forests[version.forest] = models.fit_forest(
-                train, FEATURES, "target", version.max_depth, version.n_estimators, version.criterion, self.seed,
-                subset=version.max_features)
+            stages, rows = self.learning_table
+            grown = models.forest(version.max_depth, version.n_estimators, version.criterion, self.seed, version.max_features).fit(rows)
+            self._forests[version.forest] = PipelineModel([*stages, grown])
         return LoadedModel(self._forests[version.forest], FEATURES, train, test)
 
 
@@ -132,7 +137,7 @@ def validate_and_promote(store: jobs.Store, data_dir: str, names: list[str] | No
     candidates = materialize(known.described(registry.latest_version(chosen(), "None")))
     forests = candidates.dropDuplicates(["forest"]).collect()  # one row per model to fit or load
     if any(row.package is None for row in forests):
-        known.snapshot.count()  # once, before several fits share it
+        known.learning_table  # made once, before several fits share it
     with ThreadPoolExecutor(4) as pool:
         counts = dict(zip([row.forest for row in forests], pool.map(lambda row: _class_counts(known.load(row)), forests)))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelflow.functions.columns import FEATURES, MEASURES
-from labelflow.operators import registry
+from labelflow.operators import models, registry
 from labelflow.plans import jobs, observations, scoring
 from labelflow.sources.schemas import RAW_OBSERVATIONS
 from labelflow.streaming.incremental import read_scored, score_stream
@@ -38,6 +38,14 @@ def test_versions_get_the_forests_that_their_runs_logged(store, medium_dir):
     assert len(forests[0].trees) == shallow.n_estimators
 
 
+def test_rebuilt_forests_learn_from_one_table(store, medium_dir, monkeypatch):
+    made, make = [], models.learning_table
+    monkeypatch.setattr(models, "learning_table", lambda *args: made.append(args) or make(*args))
+    known = scoring.RegisteredModels(store, medium_dir)
+    rows = known.described(registry.registered_versions(store.versions())).dropDuplicates(["forest"]).limit(2).collect()
+    assert len({known.load(row).model.uid for row in rows}) == 2 and len(made) == 1
+
+
 def test_validation_scores_each_candidate_with_its_own_model(store, medium_dir):
     before = store.versions().count()
     out = {r.name: r for r in scoring.validate_and_promote(store, medium_dir).collect()}
