@@ -57,3 +57,12 @@ def test_folds_are_dealt_evenly_within_each_class(points):
     for row in dealt.groupBy(models.LABEL).agg(*[F.sum(h).alias(h) for h in held]).collect():
         sizes = [round(row[h], 6) for h in held]
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_votes_are_the_same_in_any_number_of_blocks(points, monkeypatch):
+    def score():
+        return models.oob_accuracy(points, ["x", "y"], "target", F.col("id"), num_trees=6, max_depth=3).first()
+
+    whole = score()
+    monkeypatch.setattr(models, "BLOCK", 4)
+    assert score() == whole
