@@ -42,6 +42,19 @@ def test_search_and_bags_on_summed_rows(points, monkeypatch):
     assert 5_400 < bags.n_scored < 5_850 and bags.oob_accuracy > 0.9
 
 
+def test_search_grows_each_tree_of_a_fold_once(points, monkeypatch):
+    grown, make = [], models.forest
+    monkeypatch.setattr(models, "forest", lambda *args: grown.append(args[:3]) or make(*args))
+    grid = {"max_depth": [1, 4], "num_trees": [5, 3], "impurity": ["gini"]}
+    results, model, best = models.grid_search(points, ["x", "y"], "target", F.col("id"), grid, folds=2)
+    rows = results.collect()
+    assert [(r.max_depth, r.num_trees) for r in rows] == [(1, 5), (1, 3), (4, 5), (4, 3)]
+    assert all(r.cv_accuracy > 0.9 for r in rows if r.max_depth == 4) and all(r.cv_accuracy < 0.9 for r in rows if r.max_depth == 1)
+    assert best[0] == 4 and len(model.stages[-1].trees) == best[1]
+    # five trees for each depth and fold, not eight, and the refitted best forest
+    assert sum(trees for _, trees, _ in grown) == 2 * 2 * 5 + best[1]
+
+
 def test_trees_split_bins_in_their_order(points):
     model = models.fit_forest(points, ["x"], max_depth=2, num_trees=3)
     assert all("not in" not in tree.toDebugString and "<=" in tree.toDebugString for tree in model.stages[-1].trees)
