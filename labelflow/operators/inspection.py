@@ -53,19 +53,32 @@ def held_out_opinions(rows: DataFrame, features: Sequence[str], label: str, grou
 
     Groups are dealt to folds by a seeded hash, and each fold is judged by a forest fitted on the others. Where those hold one
     class only, that class is the prediction; where they hold no rows, both columns are null. Features must be complete.
+    The rows are summed up once for all folds: an example weighs as much in a fold's forest as its rows of the other folds. Only
+    the cuts between bins, which know no labels, come from all rows.
     """
     dealt = materialize(rows.withColumn("_fold", F.pmod(seeded_hash(seed, group), F.lit(folds))))
+    present = dealt.groupBy("_fold").agg(F.min(label).alias("low"), F.max(label).alias("top")).collect()
+    classes = [{c for r in present if r["_fold"] != fold for c in (r.low, r.top)} for fold in range(folds)]
+
+    def opinions(scored: DataFrame, prediction: Column, p_target: Column) -> DataFrame:
+        return scored.select(*rows.columns, prediction.cast("int").alias("prediction"), p_target.cast("double").alias("p_target"))
+
+    if any(len(known) > 1 for known in classes):
+        data = models.fit_rows(dealt, features, label)
+        bins = models.feature_bins(data, features)
+        others = {f"_others{fold}": (F.col("_fold") != fold).cast("double") for fold in range(folds)}
+        vectors = models.assembler(bins)
+        examples = vectors.transform(models.examples(models.in_bins(data, bins), [*bins.getOutputCols(), models.LABEL], others))
 
     def judged(fold: int) -> DataFrame:
-        others, own = dealt.where(F.col("_fold") != fold), dealt.where(F.col("_fold") == fold)
-        low, top = others.agg(F.min(label), F.max(label)).first()
-        if low == top:
-            guess = F.lit(top).cast("int")
-            return own.select(*rows.columns, guess.alias("prediction"), (guess == F.col(label)).cast("double").alias("p_target"))
-        model = models.fit_forest(others, features, label, **forest)
+        own = dealt.where(F.col("_fold") == fold)
+        if len(classes[fold]) < 2:
+            guess = F.lit(next(iter(classes[fold]), None)).cast("int")
+            return opinions(own, guess, guess == F.col(label))
+        train = examples.withColumn(models.WEIGHT, F.col(f"_others{fold}")).where(F.col(models.WEIGHT) > 0)
+        model = PipelineModel([bins, vectors, models.forest(**forest).fit(train)])
         chances = F.get(vector_to_array("probability"), F.col(label))
-        return model.transform(own).select(
-            *rows.columns, F.col("prediction").cast("int").alias("prediction"), F.coalesce(chances, F.lit(0.0)).alias("p_target"))
+        return opinions(model.transform(own), F.col("prediction"), F.coalesce(chances, F.lit(0.0)))
 
     with ThreadPoolExecutor(parallelism) as pool:
         return reduce(DataFrame.unionByName, pool.map(judged, range(folds)))

@@ -56,6 +56,18 @@ def test_planted_wrong_labels_are_contradicted(points):
     assert {r.id for r in judged if r.prediction != r.target} == {i for i in range(600) if i % 50 == 7}
 
 
+def test_rows_are_summed_up_once_for_all_folds(points, monkeypatch):
+    summed, learnt = [], []
+    make, grow = models.examples, models.forest
+    monkeypatch.setattr(models, "examples", lambda *args, **more: summed.append(make(*args, **more)) or summed[-1])
+    monkeypatch.setattr(models, "forest", lambda **more: learnt.append(more) or grow(**more))
+    judged = held_out_opinions(points, ["useful"], "target", "specimen", folds=3, num_trees=3, subset="all")
+    assert judged.count() == 600 and len(summed) == 1 and len(learnt) == 3
+    # each row is in the forests of the two folds that don't judge it
+    weights = summed[0].agg(*[F.sum(f"_others{fold}") for fold in range(3)]).first()
+    assert abs(sum(weights) - 2 * 600) < 1e-6 and max(weights) < 600
+
+
 def test_opinions_without_other_specimens_or_classes(points):
     alone = held_out_opinions(points.where("specimen = 's3'"), ["useful"], "target", "specimen").collect()
     assert len(alone) == 4 and all(r.prediction is None and r.p_target is None for r in alone)
