@@ -6,9 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from labelflow.functions.columns import FEATURES, MEASURES
+from labelflow.operators import models
 from labelflow.operators.features import FeatureTable, feature_rows
 from labelflow.operators.group_drift import drift_by_group
 from labelflow.plans import backtest, features, jobs
@@ -35,6 +37,26 @@ def test_backtest_of_one_class_and_of_nothing(spark):
     assert backtest.walk_forward(frame.limit(0), ["x"]).count() == 0
 
 
+def test_weekly_fits_read_small_partitions_of_any_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "EXAMPLES", 400)
+    monkeypatch.setattr(models, "PARTITION", 200)
+    largest, fit = [], RandomForestClassifier.fit
+
+    def watched(self, rows):
+        largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return fit(self, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    for n in (4_000, 40_000):
+        # made up for the test: two weeks of rows, labelled on their day
+        day = F.date_add(F.lit(dt.date(2026, 1, 5)), (F.col("id") % 14).cast("int"))
+        x = F.pmod(F.xxhash64("id"), F.lit(1_000)) / 100.0
+        rows = spark.range(n).select(day.alias("date"), day.cast("timestamp").alias("labelled_at"), (x > 5).cast("int").alias("target"), x.alias("x"))
+        got = backtest.walk_forward(rows, ["x"], num_trees=3, max_depth=3).collect()
+        assert len(got) == 7 and sum(r.scored_rows for r in got) + got[0].train_rows == n and all(r.accuracy > 0.9 for r in got)
+    assert len(largest) == 2 and max(largest) < 300
+
+
 def test_generated_batches_reach_both_logs_and_the_feature_table(spark, medium_dir, tmp_path):
     store = jobs.Store(spark, str(tmp_path))
     at = dt.datetime(2026, 4, 1, 1, 30, tzinfo=dt.timezone(dt.timedelta(hours=2)))  # still March in UTC
